@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeway.functions.logistic import linear_margin, sigmoid
+from ridgeway.functions.logistic import MARGIN_CLIP, linear_margin, sigmoid
 
 
 @dataclass(frozen=True)
@@ -50,22 +50,49 @@ def predict(
     return scored.withColumn("prediction", F.when(hit, 1).otherwise(0))
 
 
-def mean_gradient(
-    df: DataFrame, features: Sequence[str], label: str, weights: Sequence[float]
-) -> list[float]:
-    """Mean over rows of ``(sigmoid(w . x) - y) x``, the logistic-loss gradient.
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _array_literal(values: Sequence[float]) -> str:
+    return "array(" + ", ".join(f"{float(v)!r}D" for v in values) + ")"
+
+
+def packed(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Rows reduced to ``x`` (the features as ``array<double>``) and ``y`` (the label as double)."""
+    return df.select(
+        F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
+        F.col(label).cast("double").alias("y"),
+    )
 
-    The residual is computed once per row; the feature sums are combined per task
-    before anything leaves the executors, so only one number per feature reaches
-    the driver.
+
+def packed_gradient(rows: DataFrame, weights: Sequence[float]) -> list[float]:
+    """Mean of ``(sigmoid(w . x) - y) x`` over rows of a :func:`packed` frame.
+
+    The weights enter as one array constant, which generated code refers to
+    instead of inlining, so successive steps reuse the same compiled code.  The
+    margin is computed once per row, then the residual, then one average per
+    feature, combined per task before anything leaves the executors; only one
+    number per feature reaches the driver.  Each stage is a single SQL text, so
+    building a step costs three calls into the JVM however many features there are.
     """
-    resid = sigmoid(linear_margin(list(features), list(weights))) - F.col(label).cast("double")
+    n = len(weights)
+    z = f"aggregate(zip_with(x, {_array_literal(weights)}, (a, b) -> a * b), 0D, (s, v) -> s + v)"
+    clipped = f"CASE WHEN _z > {MARGIN_CLIP}D THEN {MARGIN_CLIP}D WHEN _z < -{MARGIN_CLIP}D THEN -{MARGIN_CLIP}D ELSE _z END"
     r = (
-        df.select(resid.alias("_r"), *features)
-        .agg(*[F.avg(F.col("_r") * F.col(c)).alias(c) for c in features])
-        .first()
+        rows.selectExpr(f"{z} AS _z", "x", "y")
+        .selectExpr(f"1.0D / (1.0D + exp(-({clipped}))) - y AS _r", "x")
+        .selectExpr(*[f"avg(_r * x[{j}]) AS g{j}" for j in range(n)])
+        .collect()[0]
     )
-    return [float(r[c]) if r[c] is not None else 0.0 for c in features]
+    return [float(r[j]) if r[j] is not None else 0.0 for j in range(n)]
+
+
+def mean_gradient(
+    df: DataFrame, features: Sequence[str], label: str, weights: Sequence[float]
+) -> list[float]:
+    """Mean over rows of ``(sigmoid(w . x) - y) x``, the logistic-loss gradient."""
+    return packed_gradient(packed(df, features, label), weights)
 
 
 def gradient_frame(
@@ -96,15 +123,14 @@ def fit_gradient_descent(
     """Logistic weights by full-batch gradient descent from zero, no intercept.
 
     ``w <- w - rate * mean gradient`` exactly ``iterations`` times, with no scaling,
-    penalty or early stop.  The training rows are persisted once; each step is one
-    aggregate over them whose plan does not grow (the weights enter as literals).
+    penalty or early stop.  The training rows are packed and persisted once; each
+    step is one aggregate over them whose plan does not grow.
     """
-    base = df.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias(label))
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    base = packed(df, features, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         w = [0.0] * len(features)
         for _ in range(iterations):
-            g = mean_gradient(base, features, label, w)
+            g = packed_gradient(base, w)
             w = [wi - learning_rate * gi for wi, gi in zip(w, g)]
     finally:
         base.unpersist()

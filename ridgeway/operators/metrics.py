@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeway.operators.running import cumulative_by_value
+from ridgeway.operators.running import bucket_count, cumulative_by_value
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -63,13 +63,15 @@ def score_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     is absent).
     """
     y = F.col(label)
+    rows = df.filter(y.isin(0, 1))
     counted = cumulative_by_value(
-        df.filter(y.isin(0, 1)),
+        rows,
         score,
         {
             "pos": F.when(y == 1, 1).otherwise(0).cast("long"),
             "neg": F.when(y == 0, 1).otherwise(0).cast("long"),
         },
+        buckets=bucket_count(rows.count()),
     )
     below = F.col("cum_neg") - F.col("neg")
     pairs = counted.agg(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeway.operators.running import cumulative_by_value
+from ridgeway.operators.running import ROWS_PER_BUCKET, bucket_count, cumulative_by_value
 
 
 def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -22,7 +22,11 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75)
+    df: DataFrame,
+    columns: Sequence[str],
+    probs: Sequence[float] = (0.25, 0.5, 0.75),
+    rows: int | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Linearly interpolated quantiles, as NumPy's default percentile.
 
@@ -32,12 +36,20 @@ def exact_quantiles(
 
     Values are never gathered in one place: a distributed running count over the
     distinct values (see :mod:`ridgeway.operators.running`) tells which value holds
-    each needed rank, and only those few rows are kept.  Returns
-    ``(column, p, value, n)``, one row per column with at least one value and p.
+    each needed rank, and only those few rows are kept.  ``rows`` (counted when
+    not given) bounds the distinct values per column and sets how many value
+    ranges share that work.  Returns ``(column, p, value, n)``, one row per column
+    with at least one value and p.
     """
     probs = [float(p) for p in probs]
+    n_rows = df.count() if rows is None else rows
     counted = cumulative_by_value(
-        _long_values(df, columns), "value", {"cnt": F.lit(1).cast("long")}, by=["column"]
+        _long_values(df, columns),
+        "value",
+        {"cnt": F.lit(1).cast("long")},
+        by=["column"],
+        buckets=bucket_count(n_rows, rows_per_bucket),
+        groups_bound=len(columns),
     )
 
     def rank_bounds(p: float) -> tuple[Column, Column, Column]:

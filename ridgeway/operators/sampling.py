@@ -10,6 +10,7 @@ recomputed partition draws the same numbers again.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,11 +22,18 @@ from ridgeway.session import join_small
 ROWS_PER_BUCKET = 1_000_000
 
 
+def salted_seed(seed: int, salt: str) -> int:
+    """A generator seed derived from the user's seed and the operator's salt, so two
+    operators given the same seed still draw independent numbers."""
+    return zlib.crc32(f"{salt}:{int(seed)}".encode()) & 0x7FFFFFFF
+
+
 def uniform(seed: int, salt: str, key: Sequence[str] | None) -> Column:
-    """A per-row uniform number in [0, 1): keyed hash when ``key`` is given, else ``rand(seed)``."""
+    """A per-row uniform number in [0, 1): keyed hash when ``key`` is given, else
+    Spark's generator with a salted seed."""
     if key:
         return seeded_uniform(seed, salt, *key)
-    return F.rand(seed)
+    return F.rand(salted_seed(seed, salt))
 
 
 def bernoulli_sample(
@@ -34,9 +42,7 @@ def bernoulli_sample(
     """Keep each row independently with probability ``fraction`` (no replacement)."""
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    if key:
-        return df.filter(uniform(seed, "bernoulli", key) < F.lit(fraction))
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return df.filter(uniform(seed, "bernoulli", key) < F.lit(fraction))
 
 
 def class_balance_fraction(df: DataFrame, label: str) -> tuple[int, int, float]:

@@ -19,11 +19,10 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridgeway.operators.running import ROWS_PER_BUCKET, cumulative_by_value
-from ridgeway.session import checkpointed
+from ridgeway.operators.running import ROWS_PER_BUCKET, bucket_count, cumulative_by_value
 
 # Candidate scores closer than this relative amount count as equal; the lowest
 # feature position, then the lowest threshold, wins among equals.
@@ -141,7 +140,7 @@ def split_candidates(
     min_instances: int = 1,
     node: str | None = None,
     centers: Mapping[int, float] | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Every legal split of every node, with side sizes and weighted variance.
 
@@ -153,7 +152,9 @@ def split_candidates(
     from its own mean.
 
     Label sums are taken about a per-node centre (the node mean when given), which
-    keeps the sums of squares free of cancellation at any row count.
+    keeps the sums of squares free of cancellation at any row count.  ``buckets``
+    sets how many value ranges share each (node, feature) running total; by
+    default it follows the row count.
 
     Returns ``node, feature, position (1-based), threshold, left_rows, right_rows,
     score, left_mean, right_mean``; ``node`` is 1 when no node column is given.
@@ -165,6 +166,8 @@ def split_candidates(
         *[F.struct(F.lit(i + 1).alias("position"), F.col(f).cast("double").alias("value")) for i, f in enumerate(features)]
     )
     exploded = rows.select(node_col.alias("node"), y.alias("_y"), F.inline(pairs))
+    if buckets is None:
+        buckets = bucket_count(rows.count())
     totals = cumulative_by_value(
         exploded,
         "value",
@@ -174,14 +177,16 @@ def split_candidates(
             "s2": F.col("_y") * F.col("_y"),
         },
         by=["node", "position"],
-        rows_per_bucket=rows_per_bucket,
+        buckets=buckets,
+        groups_bound=max(1, len(centers or {})) * len(features),
     )
     nl = F.col("cum_cnt")
     nr = F.col("tot_cnt") - F.col("cum_cnt")
     sl = F.col("cum_s")
     sr = F.col("tot_s") - F.col("cum_s")
-    ss_left = F.col("cum_s2") - sl * sl / nl
-    ss_right = (F.col("tot_s2") - F.col("cum_s2")) - sr * sr / nr
+    # Divisions are null-safe: the optimizer may evaluate them before the side-size filter.
+    ss_left = F.col("cum_s2") - F.try_divide(sl * sl, nl)
+    ss_right = (F.col("tot_s2") - F.col("cum_s2")) - F.try_divide(sr * sr, nr)
     mid = (F.col("value") + F.col("next_value")) / 2.0
     threshold = F.when(mid >= F.col("next_value"), F.col("value")).otherwise(mid)
     centre_value = _by_node(F.col("node"), centers or {}, 0.0)
@@ -195,18 +200,17 @@ def split_candidates(
         threshold.alias("threshold"),
         nl.cast("long").alias("left_rows"),
         nr.cast("long").alias("right_rows"),
-        ((ss_left + ss_right) / F.col("tot_cnt")).alias("score"),
-        (centre_value + sl / nl).alias("left_mean"),
-        (centre_value + sr / nr).alias("right_mean"),
+        F.try_divide(ss_left + ss_right, F.col("tot_cnt")).alias("score"),
+        (centre_value + F.try_divide(sl, nl)).alias("left_mean"),
+        (centre_value + F.try_divide(sr, nr)).alias("right_mean"),
     )
 
 
 def best_splits(candidates: DataFrame, tolerance: float = TIE_TOLERANCE) -> DataFrame:
     """Per node, the candidate of least score; near-equal scores go to the lowest
     feature position, then the lowest threshold."""
-    best = candidates.groupBy("node").agg(F.min("score").alias("_best"))
-    # One row per node of a level: a bounded side.
-    tied = candidates.join(F.broadcast(best), "node").filter(
+    best = F.min("score").over(Window.partitionBy("node"))
+    tied = candidates.withColumn("_best", best).filter(
         F.col("score") <= F.col("_best") + F.lit(tolerance) * F.abs(F.col("_best"))
     )
     cols = ["position", "threshold", "feature", "left_rows", "right_rows", "score", "left_mean", "right_mean"]
@@ -214,6 +218,16 @@ def best_splits(candidates: DataFrame, tolerance: float = TIE_TOLERANCE) -> Data
     return win.select("node", *[F.col(f"w.{c}").alias(c) for c in cols])
 
 
+def _route(splits: Mapping[int, tuple[str, float]], node_id: int = 1) -> Column:
+    """Node reached by a row when following ``splits`` from ``node_id``."""
+    if node_id not in splits:
+        return F.lit(node_id).cast("long")
+    feature, threshold = splits[node_id]
+    return F.when(F.col(feature) <= F.lit(threshold), _route(splits, 2 * node_id)).otherwise(
+        _route(splits, 2 * node_id + 1)
+    )
+
+
 def fit_exact_tree(
     df: DataFrame,
     features: Sequence[str],
@@ -227,72 +241,74 @@ def fit_exact_tree(
     A node becomes a leaf at ``max_depth``, when its labels are all equal, or when
     no split leaves ``min_instances`` rows on each side; otherwise it takes the
     best split even when the gain is zero.  Leaves predict their rows' mean label.
-    Feature values must not be null.  Each level's rows are checkpointed, so a
-    lost executor never replays earlier levels.
+    Feature values must not be null.
+
+    The training rows are persisted once.  Each level routes them with an
+    expression built from the splits chosen so far, computes the statistics of
+    the level's nodes (one small collect) and searches all its open nodes in one
+    distributed pass (one collect of a winner per node).  The rows' lineage is a
+    scan and filters, so recomputing a lost partition is cheap.
     """
     min_instances = max(1, int(min_instances))
     features = list(features)
-    level = df.select(
+    base = df.select(
         *[F.col(f).cast("double").alias(f) for f in features],
         F.col(label).cast("double").alias("_label"),
-        F.lit(1).cast("long").alias("_node"),
-    )
-    level = checkpointed(level)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     nodes: list[TreeNode] = []
+    splits: dict[int, tuple[str, float]] = {}
+    frontier = [1]
     depth = 0
-    while True:
-        stats = {
-            int(r["_node"]): r
-            for r in level.groupBy("_node")
-            .agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.avg("_label").alias("mean"),
-                F.min("_label").alias("lo"),
-                F.max("_label").alias("hi"),
-                F.var_pop("_label").alias("var"),
-            )
-            .collect()
-        }
-        open_ids = [i for i, r in stats.items() if depth < max_depth and r["lo"] != r["hi"]]
-        winners = {}
-        if open_ids:
-            centres = {i: float(stats[i]["mean"]) for i in open_ids}
-            cands = split_candidates(
-                level.filter(F.col("_node").isin(open_ids)),
-                features,
-                "_label",
-                min_instances,
-                node="_node",
-                centers=centres,
-                rows_per_bucket=rows_per_bucket,
-            )
-            winners = {int(r["node"]): r for r in best_splits(cands).collect()}
-        for i, r in sorted(stats.items()):
-            w = winners.get(i)
-            nodes.append(
-                TreeNode(
-                    node_id=i,
-                    depth=depth,
-                    is_leaf=w is None,
-                    feature=None if w is None else w["feature"],
-                    position=None if w is None else int(w["position"]),
-                    threshold=None if w is None else float(w["threshold"]),
-                    rows=int(r["rows"]),
-                    prediction=float(r["mean"]),
-                    sse=float(r["var"] or 0.0) * int(r["rows"]),
+    try:
+        while frontier:
+            level = base.withColumn("_node", _route(splits)).filter(F.col("_node").isin(frontier))
+            stats = {
+                int(r["_node"]): r
+                for r in level.groupBy("_node")
+                .agg(
+                    F.count(F.lit(1)).alias("rows"),
+                    F.avg("_label").alias("mean"),
+                    F.min("_label").alias("lo"),
+                    F.max("_label").alias("hi"),
+                    F.var_pop("_label").alias("var"),
                 )
-            )
-        if not winners:
-            break
-        route = F.lit(None).cast("long")
-        for i, w in winners.items():
-            go_left = F.col(w["feature"]) <= F.lit(float(w["threshold"]))
-            route = F.when(
-                F.col("_node") == F.lit(i),
-                F.when(go_left, F.lit(2 * i)).otherwise(F.lit(2 * i + 1)),
-            ).otherwise(route)
-        level = checkpointed(level.filter(F.col("_node").isin(list(winners))).withColumn("_node", route))
-        depth += 1
+                .collect()
+            }
+            open_ids = [i for i, r in stats.items() if depth < max_depth and r["lo"] != r["hi"]]
+            winners = {}
+            if open_ids:
+                largest = max(int(stats[i]["rows"]) for i in open_ids)
+                cands = split_candidates(
+                    level.filter(F.col("_node").isin(open_ids)),
+                    features,
+                    "_label",
+                    min_instances,
+                    node="_node",
+                    centers={i: float(stats[i]["mean"]) for i in open_ids},
+                    buckets=bucket_count(largest, rows_per_bucket),
+                )
+                winners = {int(r["node"]): r for r in best_splits(cands).collect()}
+            for i, r in sorted(stats.items()):
+                w = winners.get(i)
+                nodes.append(
+                    TreeNode(
+                        node_id=i,
+                        depth=depth,
+                        is_leaf=w is None,
+                        feature=None if w is None else w["feature"],
+                        position=None if w is None else int(w["position"]),
+                        threshold=None if w is None else float(w["threshold"]),
+                        rows=int(r["rows"]),
+                        prediction=float(r["mean"]),
+                        sse=float(r["var"] or 0.0) * int(r["rows"]),
+                    )
+                )
+            for i, w in winners.items():
+                splits[i] = (w["feature"], float(w["threshold"]))
+            frontier = sorted(c for i in winners for c in (2 * i, 2 * i + 1))
+            depth += 1
+    finally:
+        base.unpersist()
     params = {"max_depth": max_depth, "min_instances": min_instances, "kind": "exact"}
     return RegressionTree(tuple(features), tuple(nodes), params)
 

@@ -36,14 +36,20 @@ def without_trailing_cr(c: Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
-def mark_header_copies(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Each file's line 0: ``(source_file, line)``."""
+    return lines.filter(F.col("line_no") == 0).select("source_file", "line")
+
+
+def mark_header_copies(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Add ``is_header``: the line equals its file's line 0 (line 0 itself included).
 
-    The lookup side holds one row per file.  The join key is the file name *and*
-    the line text, so data lines of one very large file spread over many tasks
-    instead of meeting on one file key.
+    ``headers`` holds ``(source_file, line)`` of each file's line 0; by default it
+    is taken from ``lines`` itself.  The lookup side holds one row per file.  The
+    join key is the file name *and* the line text, so data lines of one very
+    large file spread over many tasks instead of meeting on one file key.
     """
-    headers = lines.filter(F.col("line_no") == 0).select(
+    headers = (headers if headers is not None else file_headers(lines)).select(
         F.col("source_file").alias("_h_file"),
         without_trailing_cr(F.col("line")).alias("_h_text"),
         F.lit(True).alias("_h_match"),
@@ -106,7 +112,7 @@ def _field_count_check(parsed: Column, n_fields: int) -> tuple[Column, str]:
     return (parsed.isNotNull() & parsed[_CORRUPT].isNull(), f"field count is not {n_fields}")
 
 
-def card_line_records(lines: DataFrame) -> DataFrame:
+def card_line_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Card export lines judged as records.
 
     Layout: 31 fields, Time, V1..V28, Amount, Class (quoted).  Valid when fields
@@ -121,7 +127,7 @@ def card_line_records(lines: DataFrame) -> DataFrame:
     checks = [_field_count_check(parsed, n)]
     checks += [(values[i - 2].isNotNull(), f"field {i} is not a number") for i in range(2, n + 1)]
     checks.append((label.isin(0.0, 1.0), "class is not 0 or 1"))
-    body = mark_header_copies(lines).filter(~F.col("is_header"))
+    body = mark_header_copies(lines, headers).filter(~F.col("is_header"))
     return body.select(
         *LINE_KEYS,
         "line",
@@ -164,7 +170,7 @@ def _trip_output(parsed, ts, passengers, coords) -> list[Column]:
     ]
 
 
-def trip_line_records(lines: DataFrame) -> DataFrame:
+def trip_line_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Training-layout trip lines judged as records (files named ``train-...``).
 
     Layout: id, vendor_id, pickup_datetime, dropoff_datetime, passenger_count, four
@@ -179,7 +185,7 @@ def trip_line_records(lines: DataFrame) -> DataFrame:
     duration = decimal_value(parsed["f11"])
     checks = [_field_count_check(parsed, n), *checks, (duration.isNotNull(), "field 11 is not a number")]
     head, tail = _trip_output(parsed, ts, passengers, coords)
-    body = mark_header_copies(lines).filter(~F.col("is_header"))
+    body = mark_header_copies(lines, headers).filter(~F.col("is_header"))
     return body.select(
         *LINE_KEYS,
         "line",
@@ -190,7 +196,7 @@ def trip_line_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def trip_request_line_records(lines: DataFrame) -> DataFrame:
+def trip_request_line_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Scoring-layout trip lines judged as records (files named ``test-...``).
 
     Layout: id, vendor_id, pickup_datetime, passenger_count, four coordinates,
@@ -202,7 +208,7 @@ def trip_request_line_records(lines: DataFrame) -> DataFrame:
     ts, passengers, coords, checks = _trip_common(parsed, 3, 4, 5)
     checks = [_field_count_check(parsed, n), *checks]
     head, tail = _trip_output(parsed, ts, passengers, coords)
-    body = mark_header_copies(lines).filter(~F.col("is_header"))
+    body = mark_header_copies(lines, headers).filter(~F.col("is_header"))
     return body.select(
         *LINE_KEYS,
         "line",

@@ -34,3 +34,19 @@ def read_table(
     """
     df = spark.read.parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
+
+
+# Declared layouts of the tables, for streaming reads (which do not infer).
+TAXI_TRIPS_SCHEMA = (
+    "id string, vendor_id int, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
+    "passenger_count int, pickup_longitude double, pickup_latitude double, "
+    "dropoff_longitude double, dropoff_latitude double, store_and_fwd_flag string, trip_duration int"
+)
+TRIP_REQUESTS_SCHEMA = (
+    "id string, vendor_id int, pickup_datetime timestamp_ntz, passenger_count int, "
+    "pickup_longitude double, pickup_latitude double, dropoff_longitude double, "
+    "dropoff_latitude double, store_and_fwd_flag string"
+)
+CARD_TRANSACTIONS_SCHEMA = ", ".join(f"{c} double" for c in CARD_FEATURES) + ", Class int"
+CSV_LINES_SCHEMA = "source_file string, line_no bigint, line string"
+

@@ -62,7 +62,7 @@ class RegressionTree:
         return {n.node_id: n for n in self.nodes}
 
     def expression(self, columns: Mapping[str, Column] | None = None) -> Column:
-        """The tree as a nested ``CASE WHEN``; null when any used feature is null."""
+        """The tree as a nested ``CASE WHEN``; null when any of the model's features is null."""
         cols = {f: (columns[f] if columns and f in columns else F.col(f)) for f in self.features}
         by_id = self._by_id()
 
@@ -74,12 +74,9 @@ class RegressionTree:
                 build(2 * i + 1)
             )
 
-        used = sorted({n.feature for n in self.nodes if not n.is_leaf})
         expr = build(1)
-        if not used:
-            return expr
         any_null = None
-        for f in used:
+        for f in self.features:
             test = cols[f].isNull()
             any_null = test if any_null is None else any_null | test
         return F.when(any_null, F.lit(None).cast("double")).otherwise(expr)
@@ -133,6 +130,82 @@ def _by_node(node: Column, values: Mapping[int, float], default: float = 0.0) ->
     return expr
 
 
+def _node_value_totals(
+    rows: DataFrame,
+    columns: Sequence[Column],
+    first_position: int,
+    label: str,
+    node: str | None,
+    centers: Mapping[int, float] | None,
+    buckets: int | None,
+) -> DataFrame:
+    """Running label sums over the sorted distinct values of each column, per node."""
+    node_col = F.col(node) if node else F.lit(1).cast("long")
+    centre = _by_node(node_col, centers or {}, 0.0)
+    y = F.col(label).cast("double") - centre
+    pairs = F.array(
+        *[F.struct(F.lit(first_position + i).alias("position"), c.alias("value")) for i, c in enumerate(columns)]
+    )
+    exploded = rows.select(node_col.alias("node"), y.alias("_y"), F.inline(pairs))
+    if buckets is None:
+        buckets = bucket_count(rows.count())
+    return cumulative_by_value(
+        exploded,
+        "value",
+        {"cnt": F.lit(1).cast("long"), "s": F.col("_y"), "s2": F.col("_y") * F.col("_y")},
+        by=["node", "position"],
+        buckets=buckets,
+        groups_bound=max(1, len(centers or {})) * len(columns),
+    )
+
+
+def _candidate_columns(features: Sequence[str], centers: Mapping[int, float] | None) -> dict[str, Column]:
+    """Split statistics of a running-totals row, taken as the boundary after its value."""
+    nl = F.col("cum_cnt")
+    nr = F.col("tot_cnt") - F.col("cum_cnt")
+    sl = F.col("cum_s")
+    sr = F.col("tot_s") - F.col("cum_s")
+    # Divisions are null-safe: the optimizer may evaluate them before the side-size filter.
+    ss_left = F.col("cum_s2") - F.try_divide(sl * sl, nl)
+    ss_right = (F.col("tot_s2") - F.col("cum_s2")) - F.try_divide(sr * sr, nr)
+    mid = (F.col("value") + F.col("next_value")) / 2.0
+    centre = _by_node(F.col("node"), centers or {}, 0.0)
+    return {
+        "node": F.col("node").cast("long"),
+        "feature": F.when(
+            F.col("position") > 0, F.element_at(F.array(*[F.lit(f) for f in features]), F.col("position"))
+        ),
+        "position": F.col("position").cast("int"),
+        "threshold": F.when(mid >= F.col("next_value"), F.col("value")).otherwise(mid),
+        "left_rows": nl.cast("long"),
+        "right_rows": nr.cast("long"),
+        "score": F.try_divide(ss_left + ss_right, F.col("tot_cnt")),
+        "left_mean": centre + F.try_divide(sl, nl),
+        "right_mean": centre + F.try_divide(sr, nr),
+        "left_sse": ss_left,
+        "right_sse": ss_right,
+    }
+
+
+def _legal(min_instances: int) -> Column:
+    nr = F.col("tot_cnt") - F.col("cum_cnt")
+    return F.col("next_value").isNotNull() & (F.col("cum_cnt") >= min_instances) & (nr >= min_instances)
+
+
+WINNER_FIELDS = [
+    "position",
+    "threshold",
+    "feature",
+    "left_rows",
+    "right_rows",
+    "score",
+    "left_mean",
+    "right_mean",
+    "left_sse",
+    "right_sse",
+]
+
+
 def split_candidates(
     rows: DataFrame,
     features: Sequence[str],
@@ -157,53 +230,14 @@ def split_candidates(
     default it follows the row count.
 
     Returns ``node, feature, position (1-based), threshold, left_rows, right_rows,
-    score, left_mean, right_mean``; ``node`` is 1 when no node column is given.
+    score, left_mean, right_mean, left_sse, right_sse``; ``node`` is 1 when no node
+    column is given.
     """
-    node_col = F.col(node) if node else F.lit(1).cast("long")
-    centre = _by_node(node_col, centers or {}, 0.0)
-    y = F.col(label).cast("double") - centre
-    pairs = F.array(
-        *[F.struct(F.lit(i + 1).alias("position"), F.col(f).cast("double").alias("value")) for i, f in enumerate(features)]
-    )
-    exploded = rows.select(node_col.alias("node"), y.alias("_y"), F.inline(pairs))
-    if buckets is None:
-        buckets = bucket_count(rows.count())
-    totals = cumulative_by_value(
-        exploded,
-        "value",
-        {
-            "cnt": F.lit(1).cast("long"),
-            "s": F.col("_y"),
-            "s2": F.col("_y") * F.col("_y"),
-        },
-        by=["node", "position"],
-        buckets=buckets,
-        groups_bound=max(1, len(centers or {})) * len(features),
-    )
-    nl = F.col("cum_cnt")
-    nr = F.col("tot_cnt") - F.col("cum_cnt")
-    sl = F.col("cum_s")
-    sr = F.col("tot_s") - F.col("cum_s")
-    # Divisions are null-safe: the optimizer may evaluate them before the side-size filter.
-    ss_left = F.col("cum_s2") - F.try_divide(sl * sl, nl)
-    ss_right = (F.col("tot_s2") - F.col("cum_s2")) - F.try_divide(sr * sr, nr)
-    mid = (F.col("value") + F.col("next_value")) / 2.0
-    threshold = F.when(mid >= F.col("next_value"), F.col("value")).otherwise(mid)
-    centre_value = _by_node(F.col("node"), centers or {}, 0.0)
-    names = F.element_at(F.array(*[F.lit(f) for f in features]), F.col("position"))
-    return totals.filter(
-        F.col("next_value").isNotNull() & (nl >= min_instances) & (nr >= min_instances)
-    ).select(
-        F.col("node").cast("long").alias("node"),
-        names.alias("feature"),
-        F.col("position").cast("int").alias("position"),
-        threshold.alias("threshold"),
-        nl.cast("long").alias("left_rows"),
-        nr.cast("long").alias("right_rows"),
-        F.try_divide(ss_left + ss_right, F.col("tot_cnt")).alias("score"),
-        (centre_value + F.try_divide(sl, nl)).alias("left_mean"),
-        (centre_value + F.try_divide(sr, nr)).alias("right_mean"),
+    totals = _node_value_totals(
+        rows, [F.col(f).cast("double") for f in features], 1, label, node, centers, buckets
     )
+    cols = _candidate_columns(features, centers)
+    return totals.filter(_legal(min_instances)).select(*[c.alias(n) for n, c in cols.items()])
 
 
 def best_splits(candidates: DataFrame, tolerance: float = TIE_TOLERANCE) -> DataFrame:
@@ -213,9 +247,65 @@ def best_splits(candidates: DataFrame, tolerance: float = TIE_TOLERANCE) -> Data
     tied = candidates.withColumn("_best", best).filter(
         F.col("score") <= F.col("_best") + F.lit(tolerance) * F.abs(F.col("_best"))
     )
-    cols = ["position", "threshold", "feature", "left_rows", "right_rows", "score", "left_mean", "right_mean"]
-    win = tied.groupBy("node").agg(F.min(F.struct(*cols)).alias("w"))
-    return win.select("node", *[F.col(f"w.{c}").alias(c) for c in cols])
+    win = tied.groupBy("node").agg(F.min(F.struct(*WINNER_FIELDS)).alias("w"))
+    return win.select("node", *[F.col(f"w.{c}").alias(c) for c in WINNER_FIELDS])
+
+
+def search_level(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    min_instances: int,
+    node: str,
+    centers: Mapping[int, float],
+    buckets: int,
+    tolerance: float = TIE_TOLERANCE,
+) -> DataFrame:
+    """One pass over a tree level: per node, its statistics and its best split.
+
+    The label is sorted alongside the features (as position 0), so the same
+    running totals give each node's exact number of distinct labels (purity), row
+    count, mean and sum of squared deviations.  Returns one row per node:
+    ``node, labels, rows, mean, sse`` and the winner's fields (null when the node
+    has no legal split).
+    """
+    columns = [F.col(label).cast("double")] + [F.col(f).cast("double") for f in features]
+    totals = _node_value_totals(rows, columns, 0, label, node, centers, buckets)
+    cand = _candidate_columns(features, centers)
+    legal = (F.col("position") > 0) & _legal(min_instances)
+    scored = totals.filter((F.col("position") == 0) | legal).select(
+        *[c.alias(n) for n, c in cand.items()],
+        legal.alias("_legal"),
+        F.col("tot_cnt"),
+        F.col("tot_s"),
+        F.col("tot_s2"),
+    )
+    best = F.min(F.when(F.col("_legal"), F.col("score"))).over(Window.partitionBy("node"))
+    keep = (F.col("position") == 0) | (
+        F.col("_legal") & (F.col("score") <= F.col("_best") + F.lit(tolerance) * F.abs(F.col("_best")))
+    )
+    is_label = F.col("position") == 0
+    grouped = (
+        scored.withColumn("_best", best)
+        .filter(keep)
+        .groupBy("node")
+        .agg(
+            F.min(F.when(F.col("_legal"), F.struct(*WINNER_FIELDS))).alias("w"),
+            F.count(F.when(is_label, 1)).alias("labels"),
+            F.max(F.when(is_label, F.col("tot_cnt"))).alias("rows"),
+            F.max(F.when(is_label, F.col("tot_s"))).alias("_s"),
+            F.max(F.when(is_label, F.col("tot_s2"))).alias("_s2"),
+        )
+    )
+    centre = _by_node(F.col("node"), centers, 0.0)
+    return grouped.select(
+        "node",
+        "labels",
+        "rows",
+        (centre + F.col("_s") / F.col("rows")).alias("mean"),
+        (F.col("_s2") - F.col("_s") * F.col("_s") / F.col("rows")).alias("sse"),
+        *[F.col(f"w.{c}").alias(c) for c in WINNER_FIELDS],
+    )
 
 
 def _route(splits: Mapping[int, tuple[str, float]], node_id: int = 1) -> Column:
@@ -244,10 +334,12 @@ def fit_exact_tree(
     Feature values must not be null.
 
     The training rows are persisted once.  Each level routes them with an
-    expression built from the splits chosen so far, computes the statistics of
-    the level's nodes (one small collect) and searches all its open nodes in one
-    distributed pass (one collect of a winner per node).  The rows' lineage is a
-    scan and filters, so recomputing a lost partition is cheap.
+    expression built from the splits chosen so far and, in one distributed pass,
+    both measures the level's nodes (the label rides along as one more sorted
+    column, giving exact distinct-label counts, sizes and sums) and finds every
+    open node's best split; only one row per node reaches the driver.  Nodes at
+    the maximum depth take their sizes and sums from their parent's split.  The
+    rows' lineage is a scan and filters, so recomputing a lost partition is cheap.
     """
     min_instances = max(1, int(min_instances))
     features = list(features)
@@ -257,39 +349,36 @@ def fit_exact_tree(
     ).persist(StorageLevel.MEMORY_AND_DISK)
     nodes: list[TreeNode] = []
     splits: dict[int, tuple[str, float]] = {}
-    frontier = [1]
-    depth = 0
     try:
+        root = base.agg(F.count(F.lit(1)).alias("rows"), F.avg("_label").alias("mean")).first()
+        if not root["rows"]:
+            raise ValueError("cannot grow a tree on no rows")
+        centres = {1: float(root["mean"])}
+        known: dict[int, tuple[int, float, float]] = {}
+        frontier = [1]
+        depth = 0
+        largest = int(root["rows"])
         while frontier:
+            if depth >= max_depth:
+                for i in frontier:
+                    rows, mean, sse = known[i]
+                    nodes.append(TreeNode(i, depth, True, None, None, None, rows, mean, sse))
+                break
             level = base.withColumn("_node", _route(splits)).filter(F.col("_node").isin(frontier))
-            stats = {
-                int(r["_node"]): r
-                for r in level.groupBy("_node")
-                .agg(
-                    F.count(F.lit(1)).alias("rows"),
-                    F.avg("_label").alias("mean"),
-                    F.min("_label").alias("lo"),
-                    F.max("_label").alias("hi"),
-                    F.var_pop("_label").alias("var"),
-                )
-                .collect()
-            }
-            open_ids = [i for i, r in stats.items() if depth < max_depth and r["lo"] != r["hi"]]
-            winners = {}
-            if open_ids:
-                largest = max(int(stats[i]["rows"]) for i in open_ids)
-                cands = split_candidates(
-                    level.filter(F.col("_node").isin(open_ids)),
-                    features,
-                    "_label",
-                    min_instances,
-                    node="_node",
-                    centers={i: float(stats[i]["mean"]) for i in open_ids},
-                    buckets=bucket_count(largest, rows_per_bucket),
-                )
-                winners = {int(r["node"]): r for r in best_splits(cands).collect()}
-            for i, r in sorted(stats.items()):
-                w = winners.get(i)
+            found = search_level(
+                level,
+                features,
+                "_label",
+                min_instances,
+                node="_node",
+                centers=centres,
+                buckets=bucket_count(largest, rows_per_bucket),
+            ).collect()
+            node_stats = {int(r["node"]): r for r in found}
+            next_frontier = []
+            for i in sorted(node_stats):
+                st = node_stats[i]
+                w = st if st["labels"] > 1 and st["position"] is not None else None
                 nodes.append(
                     TreeNode(
                         node_id=i,
@@ -298,14 +387,20 @@ def fit_exact_tree(
                         feature=None if w is None else w["feature"],
                         position=None if w is None else int(w["position"]),
                         threshold=None if w is None else float(w["threshold"]),
-                        rows=int(r["rows"]),
-                        prediction=float(r["mean"]),
-                        sse=float(r["var"] or 0.0) * int(r["rows"]),
+                        rows=int(st["rows"]),
+                        prediction=float(st["mean"]),
+                        sse=max(float(st["sse"]), 0.0),
                     )
                 )
-            for i, w in winners.items():
+                if w is None:
+                    continue
                 splits[i] = (w["feature"], float(w["threshold"]))
-            frontier = sorted(c for i in winners for c in (2 * i, 2 * i + 1))
+                for child, side in ((2 * i, "left"), (2 * i + 1, "right")):
+                    centres[child] = float(w[f"{side}_mean"])
+                    known[child] = (int(w[f"{side}_rows"]), float(w[f"{side}_mean"]), max(float(w[f"{side}_sse"]), 0.0))
+                    next_frontier.append(child)
+            frontier = sorted(next_frontier)
+            largest = max((known[c][0] for c in frontier), default=0)
             depth += 1
     finally:
         base.unpersist()

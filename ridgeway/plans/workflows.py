@@ -358,3 +358,55 @@ def trip_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "variant string, validation_rows bigint, rmse double, mae double, r2 double"
     )
+
+
+# ---------------------------------------------------------------------------
+# Model diagnostics of the workflows
+# ---------------------------------------------------------------------------
+
+
+def trip_cv_model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importance of each feature in the cross-validated binned tree, with the
+    tree's depth, node count and the chosen parameters on every row."""
+    run = trip_cv_run(spark, data_dir)
+    s = run.extra["summary"]
+    p = run.extra["params"]
+    imp = run.model.importances()
+    rows = [
+        (f, i + 1, float(v), s["depth"], s["nodes"], int(p["max_depth"]), int(p["min_instances"]))
+        for i, (f, v) in enumerate(zip(run.model.features, imp))
+    ]
+    return spark.createDataFrame(
+        rows,
+        "feature string, position int, importance double, depth int, nodes bigint, "
+        "max_depth int, min_instances int",
+    )
+
+
+def trip_cv_split_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and validation RMSE, MSE, MAE and R2 of the cross-validated binned tree
+    (in-sample: the refit model has seen every training row)."""
+    return trip_cv_run(spark, data_dir).metrics.select("split", "rows", "rmse", "mse", "mae", "r2")
+
+
+def trip_binned_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and validation metrics of the binned tree fitted on a random 80% of the
+    cleaned trips parsed from raw CSV lines."""
+    return trip_binned_run(spark, data_dir).metrics.select("split", "rows", "rmse", "mse", "mae", "r2")
+
+
+def trip_exact_tree_lines_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten held-out trips of the raw-line exact-tree model, with features, actual
+    duration and prediction."""
+    return trip_exact_run(spark, data_dir).extra["preview"]
+
+
+def fraud_logistic_ml_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted pieces of the balanced fraud classifier: Amount mean and sample
+    deviation, then the intercept and 30 coefficients, as ``(term, value)``."""
+    run = fraud_logistic_run(cards(spark, data_dir))
+    rows = [("amount_mean", float(run.scaler.mean)), ("amount_stddev", float(run.scaler.stddev))]
+    rows += [("intercept", float(run.model.intercept))]
+    rows += [(f, float(w)) for f, w in zip(run.model.features, run.model.weights)]
+    return spark.createDataFrame(rows, "term string, value double")
+

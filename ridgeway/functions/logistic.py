@@ -30,14 +30,6 @@ def linear_margin(features: Sequence, weights: Sequence[float], intercept: float
     return total
 
 
-def array_margin(features: Column, weights: Sequence[float], intercept: float = 0.0) -> Column:
-    """The same margin for an ``array<double>`` feature column."""
-    total = F.lit(float(intercept))
-    for j, w in enumerate(weights):
-        total = total + features[j] * F.lit(float(w))
-    return total
-
-
 def clip_margin(z: Column, bound: float = MARGIN_CLIP) -> Column:
     """``z`` clipped to ``[-bound, bound]``; null stays null."""
     return F.when(z > bound, F.lit(bound)).when(z < -bound, F.lit(-bound)).otherwise(z)

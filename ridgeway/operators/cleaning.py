@@ -38,6 +38,11 @@ def keep_positive(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.filter(cond)
 
 
+def filter_class(df: DataFrame, label: str, value) -> DataFrame:
+    """Rows of one class; rows labelled otherwise (or null) fall out."""
+    return df.filter(F.col(label) == F.lit(value))
+
+
 @dataclass(frozen=True)
 class Fence:
     """One interquartile fence: ``lower <= value <= upper``."""

@@ -35,6 +35,39 @@ CV_FEATURES = [
 ]
 
 
+def select_features(
+    columns,
+    label: str | None = None,
+    prefix: str | None = None,
+    include=(),
+    exclude=(),
+) -> list[str]:
+    """Feature column names, in table order.
+
+    ``columns`` is a DataFrame or a list of names.  With ``prefix`` only names
+    starting with it are taken; otherwise every column but ``label``.  ``include``
+    adds names (kept in table order), ``exclude`` removes them.
+    """
+    names = list(columns.columns) if isinstance(columns, DataFrame) else list(columns)
+    if prefix is not None:
+        picked = [c for c in names if c.startswith(prefix)]
+    else:
+        picked = [c for c in names if c != label]
+    extra = set(include)
+    picked = [c for c in names if c in set(picked) | extra]
+    return [c for c in picked if c not in set(exclude)]
+
+
+def calendar_features(df: DataFrame, ts: str = "pickup_datetime", weekday: str = "monday0") -> DataFrame:
+    """Add ``hour, weekday, month, day_of_year`` of the wall-clock time column ``ts``."""
+    return df.withColumns(calendar_columns(F.col(ts), weekday))
+
+
+def assemble_features(df: DataFrame, columns, output: str = "features") -> DataFrame:
+    """Add ``output``: the given numeric columns, in order, as one ``array<double>``."""
+    return df.withColumn(output, F.array(*[F.col(c).cast("double") for c in columns]))
+
+
 def with_distance(df: DataFrame, output: str = "distance_km") -> DataFrame:
     return df.withColumn(output, haversine_km(*TRIP_COORDINATES))
 

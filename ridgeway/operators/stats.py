@@ -81,3 +81,21 @@ def label_stats(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
         F.avg(label).alias("mean"),
         F.var_pop(label).alias("variance"),
     )
+
+
+def standardize(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, Standardizer]]:
+    """Fit and apply a z-score to each of ``columns`` (one aggregate pass for all).
+
+    Sample deviation; a constant column becomes 0.  Returns the transformed frame
+    and the fitted standardisers, so the same scaling can be applied to other rows.
+    """
+    aggs = []
+    for c in columns:
+        aggs += [F.count(F.col(c)).alias(f"{c}__n"), F.avg(c).alias(f"{c}__m"), F.stddev_samp(c).alias(f"{c}__s")]
+    r = df.agg(*aggs).first()
+    fitted = {c: Standardizer(c, int(r[f"{c}__n"]), r[f"{c}__m"], r[f"{c}__s"]) for c in columns}
+    out = df
+    for s in fitted.values():
+        out = s.transform(out)
+    return out, fitted
+

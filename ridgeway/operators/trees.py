@@ -117,6 +117,40 @@ class RegressionTree:
         }
 
 
+def score_by_id(
+    df: DataFrame,
+    tree: RegressionTree,
+    id_col: str = "id",
+    output: str = "trip_duration",
+    columns: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """One ``(id, prediction)`` row per input row; no row is filtered, and a row
+    with a missing feature gets a null prediction."""
+    return tree.predict(df, output, columns).select(id_col, output)
+
+
+def preview_predictions(
+    df: DataFrame,
+    tree: RegressionTree,
+    label: str,
+    n: int = 10,
+    order_by: Sequence[str] | None = None,
+    id_col: str = "id",
+) -> DataFrame:
+    """The first ``n`` rows by ``order_by`` (default the id) with their features as
+    an array, the actual label and the tree's prediction, for inspection.  Only the
+    top ``n`` rows of each task are kept before the final merge."""
+    keys = list(order_by) if order_by else [id_col]
+    feats = F.array(*[F.col(f).cast("double") for f in tree.features]).alias("features")
+    return (
+        tree.predict(df)
+        .select(id_col, feats, F.col(label).cast("double").alias("actual"), "prediction", *[k for k in keys if k != id_col])
+        .orderBy(*keys)
+        .limit(n)
+        .select(id_col, "features", "actual", "prediction")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Exact split search
 # ---------------------------------------------------------------------------

@@ -24,6 +24,8 @@ from ridgeway.operators.trees import (
     best_splits,
     fit_binned_tree,
     fit_exact_tree,
+    preview_predictions,
+    score_by_id,
     split_candidates,
 )
 from ridgeway.operators.tuning import cross_validate_tree
@@ -282,12 +284,7 @@ def holdout_tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Regress
 def trip_prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten held-out trips with features, actual duration and the exact tree's prediction."""
     rows, tree = holdout_tree(spark, data_dir)
-    held = tree.predict(rows.filter(F.col("split") == "validation"))
-    return (
-        held.select("id", feature_vector(TREE_FEATURES), F.col(LABEL).cast("double").alias("actual"), "prediction")
-        .orderBy("id", "actual")
-        .limit(10)
-    )
+    return preview_predictions(rows.filter(F.col("split") == "validation"), tree, LABEL, 10, ["id", LABEL])
 
 
 def trip_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,8 +296,8 @@ def trip_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests(df: DataFrame, tree: RegressionTree, weekday_coding: str = "monday0") -> DataFrame:
-    """One prediction per request, none filtered; null when a used feature is null."""
-    return tree.predict(with_trip_features(df, weekday_coding), output=LABEL).select("id", LABEL)
+    """One prediction per request, none filtered; null when a feature is missing."""
+    return score_by_id(with_trip_features(df, weekday_coding), tree, "id", LABEL)
 
 
 def trip_request_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,14 +15,19 @@ from ridgeway.operators.features import (
     CV_FEATURES,
     TREE_FEATURES,
     complete_trips,
-    feature_vector,
     with_trip_features,
 )
 from ridgeway.operators.logistic import LinearModel, fit_gradient_descent, fit_logistic, predict
 from ridgeway.operators.metrics import classification_metrics, regression_metrics, score_auc
 from ridgeway.operators.sampling import random_split, undersample
 from ridgeway.operators.stats import Standardizer, fit_standardizer
-from ridgeway.operators.trees import RegressionTree, fit_binned_tree, fit_exact_tree
+from ridgeway.operators.trees import (
+    RegressionTree,
+    fit_binned_tree,
+    fit_exact_tree,
+    preview_predictions,
+    score_by_id,
+)
 from ridgeway.operators.tuning import cross_validate_tree
 from ridgeway.plans.card import GD_FEATURES, cards, labelled_cards
 from ridgeway.plans.lines import (
@@ -283,7 +288,7 @@ def trip_binned_run(spark: SparkSession, data_dir: str, output: str | None = Non
     tree = fit_binned_tree(split.filter(F.col("split") == "train"), BINNED_FEATURES, LABEL, MAX_DEPTH, MIN_INSTANCES, MAX_BINS)
     metrics = regression_metrics(tree.predict(split), LABEL, "prediction", by=["split"]).persist()
     metrics.count()
-    scored = tree.predict(test_rows, output=LABEL).select("id", LABEL)
+    scored = score_by_id(test_rows, tree, "id", LABEL)
     out = output or fresh_path(spark, "trip-binned-predictions")
     write_predictions(scored, out, "id", LABEL, single_file=True, mode="overwrite")
     written = spark.read.schema("id string, trip_duration double").option("header", True).csv(out)
@@ -311,11 +316,7 @@ def trip_exact_run(spark: SparkSession, data_dir: str) -> TripRun:
     metrics.count()
     for frame in held:
         frame.unpersist()
-    preview = (
-        test.select("id", feature_vector(TREE_FEATURES), F.col(LABEL).alias("actual"), "prediction")
-        .orderBy(*LINE_KEYS)
-        .limit(10)
-    )
+    preview = preview_predictions(split.filter(F.col("split") == "test"), tree, LABEL, 10, LINE_KEYS)
     extra = {"quarantine": quarantine, "preview": preview, "nodes": tree.as_frame(spark)}
     return TripRun(tree, fences, metrics, None, extra)
 

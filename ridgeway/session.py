@@ -43,16 +43,6 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Used between the passes of iterative jobs so that a lost executor re-reads a
-    written table instead of replaying the whole history.
-    """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def join_small(
     big: DataFrame,
     small: DataFrame,

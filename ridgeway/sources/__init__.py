@@ -3,6 +3,7 @@
 from ridgeway.sources.csv_files import read_csv, read_data_lines, write_predictions
 from ridgeway.sources.csv_lines import (
     card_line_records,
+    labeled_line_records,
     mark_header_copies,
     quarantined_records,
     strip_header_copies,
@@ -22,6 +23,7 @@ __all__ = [
     "CARD_FEATURES",
     "TRIP_COORDINATES",
     "card_line_records",
+    "labeled_line_records",
     "mark_header_copies",
     "quarantined_records",
     "read_csv",

@@ -112,21 +112,21 @@ def _field_count_check(parsed: Column, n_fields: int) -> tuple[Column, str]:
     return (parsed.isNotNull() & parsed[_CORRUPT].isNull(), f"field count is not {n_fields}")
 
 
-def card_line_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Card export lines judged as records.
-
-    Layout: 31 fields, Time, V1..V28, Amount, Class (quoted).  Valid when fields
-    2-31 are decimal numbers and the class is 0 or 1; Time is not read.  Returns
-    every line that is not a header copy with ``source_file, line_no, line,
-    reason`` (null when valid), ``label`` and ``features`` (V1..V28 and raw Amount).
+def labeled_line_records(lines: DataFrame, n_fields: int, headers: DataFrame | None = None) -> DataFrame:
+    """Lines of a labelled numeric export judged as records.
+
+    Layout: ``n_fields`` fields; the first is skipped, the last is the 0/1 label
+    and the ones between are features.  Valid when fields 2..n are decimal numbers
+    and the label is 0 or 1.  Returns every line that is not a header copy with
+    ``source_file, line_no, line, reason`` (null when valid), ``label`` and
+    ``features`` (fields 2..n-1 as doubles, in file order).
     """
-    n = 31
-    parsed = split_fields(F.col("line"), n)
-    values = [decimal_value(parsed[f"f{i}"]) for i in range(2, n + 1)]
+    parsed = split_fields(F.col("line"), n_fields)
+    values = [decimal_value(parsed[f"f{i}"]) for i in range(2, n_fields + 1)]
     label = values[-1]
-    checks = [_field_count_check(parsed, n)]
-    checks += [(values[i - 2].isNotNull(), f"field {i} is not a number") for i in range(2, n + 1)]
-    checks.append((label.isin(0.0, 1.0), "class is not 0 or 1"))
+    checks = [_field_count_check(parsed, n_fields)]
+    checks += [(values[i - 2].isNotNull(), f"field {i} is not a number") for i in range(2, n_fields + 1)]
+    checks.append((label.isin(0.0, 1.0), "label is not 0 or 1"))
     body = mark_header_copies(lines, headers).filter(~F.col("is_header"))
     return body.select(
         *LINE_KEYS,
@@ -137,6 +137,12 @@ def card_line_records(lines: DataFrame, headers: DataFrame | None = None) -> Dat
     )
 
 
+def card_line_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Card export lines judged as records: 31 fields, Time, V1..V28, Amount and the
+    quoted class; Time is not read, so ``features`` are V1..V28 and the raw Amount."""
+    return labeled_line_records(lines, 31, headers)
+
+
 def _trip_common(parsed: Column, ts_field: int, passengers_field: int, first_coord: int):
     ts = timestamp_value(parsed[f"f{ts_field}"])
     passengers = integer_value(parsed[f"f{passengers_field}"])

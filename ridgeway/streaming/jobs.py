@@ -23,7 +23,6 @@ from ridgeway.plans.lines import TRIP_PARSED_COLUMNS, TRAIN_PREFIX
 from ridgeway.plans.trip import cleaned_trip_rows, exact_tree, score_requests
 from ridgeway.session import fresh_path, join_small
 from ridgeway.sources.csv_lines import (
-    LINE_KEYS,
     card_line_records,
     file_headers,
     quarantined_records,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeway.operators.running import bucket_count, cumulative_by_value
+from ridgeway.operators.running import ROWS_PER_BUCKET, bucket_count, cumulative_by_value
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -53,7 +53,7 @@ def classification_metrics(df: DataFrame, label: str, prediction: str) -> DataFr
     )
 
 
-def score_auc(df: DataFrame, label: str, score: str) -> DataFrame:
+def score_auc(df: DataFrame, label: str, score: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Exact area under the ROC curve of a continuous score; ties earn half credit.
 
     ``auc = sum over scores s of pos(s) * (neg(< s) + neg(s) / 2) / (P * N)``, the
@@ -71,7 +71,7 @@ def score_auc(df: DataFrame, label: str, score: str) -> DataFrame:
             "pos": F.when(y == 1, 1).otherwise(0).cast("long"),
             "neg": F.when(y == 0, 1).otherwise(0).cast("long"),
         },
-        buckets=bucket_count(rows.count()),
+        buckets=bucket_count(rows.count(), rows_per_bucket),
     )
     below = F.col("cum_neg") - F.col("neg")
     pairs = counted.agg(

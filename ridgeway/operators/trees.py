@@ -19,10 +19,11 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeway.operators.running import ROWS_PER_BUCKET, bucket_count, cumulative_by_value
+from ridgeway.session import BROADCAST_ROW_LIMIT, join_small
 
 # Candidate scores closer than this relative amount count as equal; the lowest
 # feature position, then the lowest threshold, wins among equals.
@@ -274,11 +275,27 @@ def split_candidates(
     return totals.filter(_legal(min_instances)).select(*[c.alias(n) for n, c in cols.items()])
 
 
-def best_splits(candidates: DataFrame, tolerance: float = TIE_TOLERANCE) -> DataFrame:
+def _node_minimum(rows: DataFrame, score: Column, nodes_bound: int | None) -> DataFrame:
+    """Add ``_best``, the least ``score`` of the row's node.
+
+    A grouped minimum (one row per node) joined back, rather than a window: a
+    level with a single node would otherwise become one unpartitioned window over
+    every candidate.  The per-node table is broadcast when its bound is known to
+    be small, else after counting it.
+    """
+    best = rows.groupBy("node").agg(F.min(score).alias("_best"))
+    if nodes_bound is not None and nodes_bound <= BROADCAST_ROW_LIMIT:
+        return rows.join(F.broadcast(best), "node")
+    return join_small(rows, best, "node")
+
+
+def best_splits(
+    candidates: DataFrame, tolerance: float = TIE_TOLERANCE, nodes_bound: int | None = None
+) -> DataFrame:
     """Per node, the candidate of least score; near-equal scores go to the lowest
-    feature position, then the lowest threshold."""
-    best = F.min("score").over(Window.partitionBy("node"))
-    tied = candidates.withColumn("_best", best).filter(
+    feature position, then the lowest threshold.  ``nodes_bound`` bounds the
+    number of nodes when known."""
+    tied = _node_minimum(candidates, F.col("score"), nodes_bound).filter(
         F.col("score") <= F.col("_best") + F.lit(tolerance) * F.abs(F.col("_best"))
     )
     win = tied.groupBy("node").agg(F.min(F.struct(*WINNER_FIELDS)).alias("w"))
@@ -314,13 +331,12 @@ def search_level(
         F.col("tot_s"),
         F.col("tot_s2"),
     )
-    best = F.min(F.when(F.col("_legal"), F.col("score"))).over(Window.partitionBy("node"))
     keep = (F.col("position") == 0) | (
         F.col("_legal") & (F.col("score") <= F.col("_best") + F.lit(tolerance) * F.abs(F.col("_best")))
     )
     is_label = F.col("position") == 0
     grouped = (
-        scored.withColumn("_best", best)
+        _node_minimum(scored, F.when(F.col("_legal"), F.col("score")), len(centers))
         .filter(keep)
         .groupBy("node")
         .agg(

@@ -196,7 +196,7 @@ def trip_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_best_root_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best exact root split of the cleaned trips."""
-    return best_splits(root_candidates(spark, data_dir)).select(
+    return best_splits(root_candidates(spark, data_dir), nodes_bound=1).select(
         "feature", "position", "threshold", "left_rows", "right_rows", "score", "left_mean", "right_mean"
     )
 

@@ -268,7 +268,7 @@ def trip_duration_cross_validated(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def parsed_trip_lines(spark: SparkSession, data_dir: str):
-    """Judged training and test lines (persisted: the fences and the fit re-read
+    """Checked training and test lines (persisted: the fences and the fit re-read
     them), with the valid rows of each and the quarantined lines of both."""
     lines = line_table(spark, data_dir, TRIP_LINES_TABLE)
     train = trip_line_records(training_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)

@@ -113,7 +113,7 @@ def _field_count_check(parsed: Column, n_fields: int) -> tuple[Column, str]:
 
 
 def labeled_line_records(lines: DataFrame, n_fields: int, headers: DataFrame | None = None) -> DataFrame:
-    """Lines of a labelled numeric export judged as records.
+    """Lines of a labelled numeric export checked as records.
 
     Layout: ``n_fields`` fields; the first is skipped, the last is the 0/1 label
     and the ones between are features.  Valid when fields 2..n are decimal numbers
@@ -138,7 +138,7 @@ def labeled_line_records(lines: DataFrame, n_fields: int, headers: DataFrame | N
 
 
 def card_line_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Card export lines judged as records: 31 fields, Time, V1..V28, Amount and the
+    """Card export lines checked as records: 31 fields, Time, V1..V28, Amount and the
     quoted class; Time is not read, so ``features`` are V1..V28 and the raw Amount."""
     return labeled_line_records(lines, 31, headers)
 
@@ -177,7 +177,7 @@ def _trip_output(parsed, ts, passengers, coords) -> list[Column]:
 
 
 def trip_line_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Training-layout trip lines judged as records (files named ``train-...``).
+    """Training-layout trip lines checked as records (files named ``train-...``).
 
     Layout: id, vendor_id, pickup_datetime, dropoff_datetime, passenger_count, four
     coordinates, store_and_fwd_flag, trip_duration.  Valid when there are exactly
@@ -203,7 +203,7 @@ def trip_line_records(lines: DataFrame, headers: DataFrame | None = None) -> Dat
 
 
 def trip_request_line_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Scoring-layout trip lines judged as records (files named ``test-...``).
+    """Scoring-layout trip lines checked as records (files named ``test-...``).
 
     Layout: id, vendor_id, pickup_datetime, passenger_count, four coordinates,
     store_and_fwd_flag: exactly 9 fields, a real pickup time, an integer passenger

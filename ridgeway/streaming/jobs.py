@@ -99,17 +99,17 @@ def request_scoring_query(
 
 def line_ingest_query(
     lines: DataFrame,
-    judge: Callable[[DataFrame, DataFrame], DataFrame],
+    classify: Callable[[DataFrame, DataFrame], DataFrame],
     folder: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Ingest arriving CSV lines into ``folder/valid`` and ``folder/quarantine``.
 
-    A line is judged as soon as its file's header (line 0) is known: header
-    copies are dropped, the rest parsed or quarantined by ``judge(lines,
+    A line is checked as soon as its file's header (line 0) is known: header
+    copies are dropped, the rest parsed or quarantined by ``classify(lines,
     headers)``.  Lines that arrive before their file's header wait in
-    ``folder/pending`` and are judged in the batch that brings the header.  Every
+    ``folder/pending`` and are checked in the batch that brings the header.  Every
     table is written per batch with :func:`write_batch`, so a replayed batch
     replaces its own output and a restart neither loses nor repeats a line.
     """
@@ -134,7 +134,7 @@ def line_ingest_query(
             )
             ready = join_small(batch, header_files, "source_file", "left_semi").unionByName(waiting)
             early = join_small(batch, header_files, "source_file", "left_anti")
-            records = judge(ready, headers).persist()
+            records = classify(ready, headers).persist()
             write_batch(valid_records(records), valid_path, batch_id)
             write_batch(quarantined_records(records), quarantine_path, batch_id)
             write_batch(early, pending_path, batch_id)

@@ -36,7 +36,7 @@ def _real_time(field):
         return None
 
 
-def _card_reference(table):
+def _card_expected(table):
     headers = {r["source_file"]: _strip_cr(r["line"]) for r in table if r["line_no"] == 0}
     valid, bad, head = {}, set(), set()
     for r in table:
@@ -72,7 +72,7 @@ def test_header_copies_are_removed_with_and_without_cr(spark):
 def test_card_lines_match_python_csv(spark, medium_dir, odd_dir):
     for folder in (medium_dir, odd_dir):
         table = pq.read_table(f"{folder}/card_csv_lines.parquet").to_pylist()
-        valid, bad, head = _card_reference(table)
+        valid, bad, head = _card_expected(table)
         records = card_line_records(line_jobs.line_table(spark, folder, "card_csv_lines"))
         got_valid = {(r["source_file"], r["line_no"]): (r["label"], r["features"]) for r in valid_records(records).collect()}
         got_bad = {(r["source_file"], r["line_no"]) for r in quarantined_records(records).collect()}

@@ -108,7 +108,7 @@ def _reordered_lines(table: pa.Table) -> list[pa.Table]:
 @pytest.mark.parametrize("kind", ["card", "trip"])
 def test_line_ingest_holds_lines_until_header_and_restarts(spark, medium_dir, scratch, kind):
     name = "card_csv_lines" if kind == "card" else "trip_csv_lines"
-    judge = card_line_records if kind == "card" else trip_line_records
+    classify = card_line_records if kind == "card" else trip_line_records
     table = pq.read_table(f"{medium_dir}/{name}.parquet")
     if kind == "trip":
         table = table.filter(pa.compute.starts_with(table["source_file"], "train-"))
@@ -119,17 +119,17 @@ def test_line_ingest_holds_lines_until_header_and_restarts(spark, medium_dir, sc
     for i, piece in enumerate(pieces):
         pq.write_table(piece, os.path.join(landing, f"{name}-{i:03d}.parquet"))
         src = arriving_files(spark, landing, f"{name}*.parquet", CSV_LINES_SCHEMA)
-        line_ingest_query(src, judge, folder, ckpt).awaitTermination()
+        line_ingest_query(src, classify, folder, ckpt).awaitTermination()
     lines = spark.read.parquet(f"{medium_dir}/{name}.parquet")
     if kind == "trip":
         lines = lines.filter(F.col("source_file").startswith("train-"))
-    expected = valid_records(judge(lines))
+    expected = valid_records(classify(lines))
     valid_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in expected.schema.fields)
     got = read_batches(spark, f"{folder}/valid", valid_schema)
     assert got.count() == expected.count()
     assert _bag(got.select("source_file", "line_no")) == _bag(expected.select("source_file", "line_no"))
     quarantined = read_batches(spark, f"{folder}/quarantine", "source_file string, line_no bigint, line string, reason string")
-    expected_bad = quarantined_records(judge(lines))
+    expected_bad = quarantined_records(classify(lines))
     assert _bag(quarantined.select("source_file", "line_no")) == _bag(expected_bad.select("source_file", "line_no"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -15,12 +16,33 @@ from ridgeway.operators.sampling import assign_folds
 from ridgeway.operators.trees import RegressionTree, fit_binned_tree
 
 
+def parameter_grid(**choices: Sequence[object]) -> list[dict[str, object]]:
+    """Every combination of the given parameter lists, in the order given.
+
+    ``parameter_grid(max_depth=[3, 5], min_instances=[5])`` gives two points.
+    """
+    names = list(choices)
+    return [dict(zip(names, values)) for values in product(*(choices[n] for n in names))]
+
+
 @dataclass(frozen=True)
 class CrossValidation:
     fold_metrics: DataFrame  # fold, validation_rows, rmse for the chosen parameters
     average_rmse: Mapping[int, float]  # grid index -> mean fold RMSE
     best_params: Mapping[str, object]
     model: RegressionTree  # refit on all rows with the chosen parameters
+    grid: Sequence[Mapping[str, object]] = ()
+
+    def grid_frame(self, spark) -> DataFrame:
+        """One row per grid point: its parameters, mean fold RMSE and whether it was chosen."""
+        best = min(self.average_rmse, key=self.average_rmse.get)
+        rows = [
+            (i, int(p["max_depth"]), int(p["min_instances"]), float(self.average_rmse[i]), i == best)
+            for i, p in enumerate(self.grid)
+        ]
+        return spark.createDataFrame(
+            rows, "point int, max_depth int, min_instances int, mean_rmse double, chosen boolean"
+        )
 
 
 def cross_validate_tree(
@@ -35,7 +57,8 @@ def cross_validate_tree(
 ) -> CrossValidation:
     """Pick tree parameters by mean fold RMSE, then refit on every row.
 
-    Each row gets one fold at random.  For every grid point and fold a binned tree
+    ``grid`` is a list of parameter points (see :func:`parameter_grid`); ties go to
+    the earlier point.  Each row gets one fold at random.  For every grid point and fold a binned tree
     is fitted on the other folds and scored on the fold; all folds' predictions
     are evaluated in one grouped pass.
     """
@@ -83,5 +106,5 @@ def cross_validate_tree(
         "fold int, validation_rows bigint, rmse double",
     )
     return CrossValidation(
-        fold_metrics, {i: p[1] for i, p in enumerate(per_point)}, dict(best_params), model
+        fold_metrics, {i: p[1] for i, p in enumerate(per_point)}, dict(best_params), model, list(grid)
     )

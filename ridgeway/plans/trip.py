@@ -28,7 +28,7 @@ from ridgeway.operators.trees import (
     score_by_id,
     split_candidates,
 )
-from ridgeway.operators.tuning import cross_validate_tree
+from ridgeway.operators.tuning import cross_validate_tree, parameter_grid
 from ridgeway.session import fresh_path
 from ridgeway.sources.csv_files import write_predictions
 from ridgeway.sources.tables import TRIP_COORDINATES, read_table
@@ -260,6 +260,27 @@ def trip_tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.fold_metrics
 
 
+# Depths and least leaf sizes searched by the grid search.
+GRID_DEPTHS = [3, 5, 7]
+GRID_MIN_INSTANCES = [5, 50]
+
+
+def trip_tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold RMSE of binned trees over a grid of depths and least leaf sizes on
+    the cleaned trips, with the chosen point marked."""
+    result = cross_validate_tree(
+        cleaned_trip_rows(spark, data_dir),
+        TREE_FEATURES,
+        LABEL,
+        grid=parameter_grid(max_depth=GRID_DEPTHS, min_instances=GRID_MIN_INSTANCES),
+        folds=FOLDS,
+        seed=FOLD_SEED,
+        key=["id"],
+        max_bins=MAX_BINS,
+    )
+    return result.grid_frame(spark)
+
+
 def split_rows(df: DataFrame) -> DataFrame:
     """About 80% ``train`` and 20% ``validation``, drawn from the trip id."""
     return random_split(df, [0.8, 0.2], ["train", "validation"], SPLIT_SEED, key=["id"])

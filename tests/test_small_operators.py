@@ -56,3 +56,19 @@ def test_scoring_and_preview_keep_rows(spark):
     preview = preview_predictions(df, tree, "y", n=10).collect()
     assert len(preview) == 10
     assert [r["id"] for r in preview] == sorted(r[0] for r in rows)[:10]
+
+
+def test_parameter_grid_and_grid_choice(spark):
+    from ridgeway.operators.tuning import cross_validate_tree, parameter_grid
+
+    grid = parameter_grid(max_depth=[1, 3], min_instances=[2])
+    assert grid == [{"max_depth": 1, "min_instances": 2}, {"max_depth": 3, "min_instances": 2}]
+    rows = [(f"id{i}", float(i % 13), float((i % 13) ** 2)) for i in range(300)]
+    df = spark.createDataFrame(rows, "id string, x double, y double")
+    cv = cross_validate_tree(df, ["x"], "y", grid, folds=3, seed=1, key=["id"])
+    table = {r["max_depth"]: r for r in cv.grid_frame(spark).collect()}
+    assert table[3]["mean_rmse"] < table[1]["mean_rmse"]
+    assert table[3]["chosen"] and not table[1]["chosen"]
+    assert cv.best_params == {"max_depth": 3, "min_instances": 2}
+    folds = cv.fold_metrics.collect()
+    assert sum(r["validation_rows"] for r in folds) == 300

@@ -311,14 +311,15 @@ def search_level(
     centers: Mapping[int, float],
     buckets: int,
     tolerance: float = TIE_TOLERANCE,
-) -> DataFrame:
+) -> list:
     """One pass over a tree level: per node, its statistics and its best split.
 
     The label is sorted alongside the features (as position 0), so the same
     running totals give each node's exact number of distinct labels (purity), row
-    count, mean and sum of squared deviations.  Returns one row per node:
+    count, mean and sum of squared deviations.  Returns (collected, one per node)
     ``node, labels, rows, mean, sse`` and the winner's fields (null when the node
-    has no legal split).
+    has no legal split).  The scored candidates are persisted for the pass, since
+    both the per-node minimum and the selection read them.
     """
     columns = [F.col(label).cast("double")] + [F.col(f).cast("double") for f in features]
     totals = _node_value_totals(rows, columns, 0, label, node, centers, buckets)
@@ -330,7 +331,7 @@ def search_level(
         F.col("tot_cnt"),
         F.col("tot_s"),
         F.col("tot_s2"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     keep = (F.col("position") == 0) | (
         F.col("_legal") & (F.col("score") <= F.col("_best") + F.lit(tolerance) * F.abs(F.col("_best")))
     )
@@ -348,14 +349,17 @@ def search_level(
         )
     )
     centre = _by_node(F.col("node"), centers, 0.0)
-    return grouped.select(
-        "node",
-        "labels",
-        "rows",
-        (centre + F.col("_s") / F.col("rows")).alias("mean"),
-        (F.col("_s2") - F.col("_s") * F.col("_s") / F.col("rows")).alias("sse"),
-        *[F.col(f"w.{c}").alias(c) for c in WINNER_FIELDS],
-    )
+    try:
+        return grouped.select(
+            "node",
+            "labels",
+            "rows",
+            (centre + F.col("_s") / F.col("rows")).alias("mean"),
+            (F.col("_s2") - F.col("_s") * F.col("_s") / F.col("rows")).alias("sse"),
+            *[F.col(f"w.{c}").alias(c) for c in WINNER_FIELDS],
+        ).collect()
+    finally:
+        scored.unpersist()
 
 
 def _route(splits: Mapping[int, tuple[str, float]], node_id: int = 1) -> Column:
@@ -423,7 +427,7 @@ def fit_exact_tree(
                 node="_node",
                 centers=centres,
                 buckets=bucket_count(largest, rows_per_bucket),
-            ).collect()
+            )
             node_stats = {int(r["node"]): r for r in found}
             next_frontier = []
             for i in sorted(node_stats):

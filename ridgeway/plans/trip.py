@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeway.functions.calendar import calendar_columns
-from ridgeway.operators.cleaning import keep_positive, remove_outliers
+from ridgeway.operators.cleaning import keep_positive, present, remove_outliers
 from ridgeway.operators.features import (
     TREE_FEATURES,
     complete_trips,
@@ -125,9 +125,13 @@ def trip_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = with_distance(complete_trips(df))
     positive = keep_positive(complete, POSITIVE_COLUMNS)
     kept, fences = remove_outliers(positive, EXACT_FENCE_ORDER, "exact")
+    first = df.agg(
+        F.count(F.lit(1)).alias("input"),
+        F.count(F.when(present(df, ["pickup_datetime", *TRIP_COORDINATES]), 1)).alias("complete"),
+    ).first()
     counts = [
-        ("input", df.count()),
-        ("complete", complete.count()),
+        ("input", first["input"]),
+        ("complete", first["complete"]),
         ("positive", fences[0].rows_in),
         ("distance_fence", fences[1].rows_in),
         ("duration_fence", kept.count()),

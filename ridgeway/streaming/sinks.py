@@ -12,13 +12,13 @@ BATCH_COLUMN = "batch_id"
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, pattern: str, schema: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, pattern: str, schema: str, files_per_batch: int = 64
 ) -> DataFrame:
     """Parquet files landing in ``folder`` whose names match ``pattern``, as a stream.
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch; the file
-    source records which files each batch read, so a restart resumes exactly
-    where the last committed batch ended.
+    Files are taken oldest first, at most ``files_per_batch`` per micro-batch, which
+    bounds the size of a batch; the file source records which files each batch
+    read, so a restart resumes exactly where the last committed batch ended.
     """
     return (
         spark.readStream.schema(schema)

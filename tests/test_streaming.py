@@ -105,8 +105,9 @@ def _reordered_lines(table: pa.Table) -> list[pa.Table]:
     return cut + [heads]
 
 
+@pytest.mark.parametrize("one_run", [False, True])
 @pytest.mark.parametrize("kind", ["card", "trip"])
-def test_line_ingest_holds_lines_until_header_and_restarts(spark, medium_dir, scratch, kind):
+def test_line_ingest_holds_lines_until_header_and_restarts(spark, medium_dir, scratch, kind, one_run):
     name = "card_csv_lines" if kind == "card" else "trip_csv_lines"
     classify = card_line_records if kind == "card" else trip_line_records
     table = pq.read_table(f"{medium_dir}/{name}.parquet")
@@ -116,10 +117,18 @@ def test_line_ingest_holds_lines_until_header_and_restarts(spark, medium_dir, sc
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     folder, ckpt = os.path.join(scratch, "ingest"), os.path.join(scratch, "ckpt")
-    for i, piece in enumerate(pieces):
-        pq.write_table(piece, os.path.join(landing, f"{name}-{i:03d}.parquet"))
-        src = arriving_files(spark, landing, f"{name}*.parquet", CSV_LINES_SCHEMA)
+    if one_run:
+        # every piece is present at the start and becomes its own micro-batch
+        for i, piece in enumerate(pieces):
+            pq.write_table(piece, os.path.join(landing, f"{name}-{i:03d}.parquet"))
+        src = arriving_files(spark, landing, f"{name}*.parquet", CSV_LINES_SCHEMA, files_per_batch=1)
         line_ingest_query(src, classify, folder, ckpt).awaitTermination()
+    else:
+        # pieces arrive while the job is stopped; each restart resumes from the checkpoint
+        for i, piece in enumerate(pieces):
+            pq.write_table(piece, os.path.join(landing, f"{name}-{i:03d}.parquet"))
+            src = arriving_files(spark, landing, f"{name}*.parquet", CSV_LINES_SCHEMA)
+            line_ingest_query(src, classify, folder, ckpt).awaitTermination()
     lines = spark.read.parquet(f"{medium_dir}/{name}.parquet")
     if kind == "trip":
         lines = lines.filter(F.col("source_file").startswith("train-"))

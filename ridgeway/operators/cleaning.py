@@ -70,10 +70,17 @@ def exact_fence(df: DataFrame, column: str, k: float = 1.5) -> Fence:
 
 
 def approx_fence(df: DataFrame, column: str, k: float = 1.5, relative_error: float = 0.05) -> Fence:
-    """Fence from sketched quartiles (rank error up to ``relative_error * n``)."""
-    q1, q3 = df.approxQuantile(column, [0.25, 0.75], relative_error)
-    n = df.filter(F.col(column).isNotNull()).count()
-    return _fence(column, n, q1, q3, k)
+    """Fence from sketched quartiles (rank error up to ``relative_error * n``).
+
+    One aggregate gives both quartiles (a mergeable quantile summary with accuracy
+    ``1 / relative_error``) and the count of values.
+    """
+    r = df.agg(
+        F.percentile_approx(column, [0.25, 0.75], max(1, round(1 / relative_error))).alias("q"),
+        F.count(F.col(column)).alias("n"),
+    ).first()
+    q1, q3 = (float(v) for v in r["q"]) if r["q"] is not None else (float("nan"), float("nan"))
+    return _fence(column, int(r["n"]), q1, q3, k)
 
 
 def remove_outliers(

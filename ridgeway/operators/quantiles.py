@@ -101,15 +101,18 @@ def approx_quantiles(
 ) -> DataFrame:
     """Sketched quantiles: observed values whose rank is within ``relative_error * n``.
 
-    Uses Spark's mergeable quantile summaries (one pass, partial sketches merged
-    per task).  Returns ``(column, p, value, n)`` with the exact non-null count.
+    Uses Spark's mergeable quantile summaries with accuracy ``1 / relative_error``
+    (one aggregate for all columns, partial sketches merged per task).  Returns
+    ``(column, p, value, n)`` with the exact non-null count.
     """
-    spark = df.sparkSession
-    values = df.approxQuantile(list(columns), [float(p) for p in probs], relative_error)
-    counts = df.agg(*[F.count(c).alias(c) for c in columns]).first()
+    accuracy = max(1, round(1 / relative_error))
+    r = df.agg(
+        *[F.percentile_approx(c, [float(p) for p in probs], accuracy).alias(f"{c}__q") for c in columns],
+        *[F.count(F.col(c)).alias(f"{c}__n") for c in columns],
+    ).first()
     rows = [
-        (c, float(p), (float(v[i]) if len(v) > i else None), int(counts[c]))
-        for c, v in zip(columns, values)
+        (c, float(p), (float(r[f"{c}__q"][i]) if r[f"{c}__q"] is not None else None), int(r[f"{c}__n"]))
+        for c in columns
         for i, p in enumerate(probs)
     ]
-    return spark.createDataFrame(rows, "column string, p double, value double, n bigint")
+    return df.sparkSession.createDataFrame(rows, "column string, p double, value double, n bigint")

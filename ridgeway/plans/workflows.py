@@ -162,7 +162,8 @@ def fraud_gradient_descent_run(spark: SparkSession, data_dir: str) -> FraudRun:
     """Parse raw card lines, undersample, fit 100 gradient steps and measure
     accuracy on the balanced rows (probability >= 0.5 is fraud)."""
     valid, quarantine = parsed_card_lines(spark, data_dir)
-    balanced = undersample(valid, "Class", UNDERSAMPLE_SEED).persist(StorageLevel.MEMORY_AND_DISK)
+    # lines have a key (file, line number), so the draw is a keyed hash independent of layout
+    balanced = undersample(valid, "Class", UNDERSAMPLE_SEED, key=LINE_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_gradient_descent(balanced, GD_FEATURES, "Class")
     scored = predict(balanced, model, 0.5, inclusive=True)
     metrics = scored.agg(

@@ -320,6 +320,16 @@ def trip_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trip_exact_tree_error_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE, MAE and R2 of the exact tree (grown on a random 80%) per
+    vendor; partial aggregates per task keep a vendor holding many trips cheap."""
+    rows, tree = holdout_tree(spark, data_dir)
+    validation = tree.predict(rows.filter(F.col("split") == "validation"))
+    return regression_metrics(validation, LABEL, "prediction", by=["vendor_id"]).select(
+        "vendor_id", "rows", "rmse", "mae", "r2"
+    )
+
+
 def score_requests(df: DataFrame, tree: RegressionTree, weekday_coding: str = "monday0") -> DataFrame:
     """One prediction per request, none filtered; null when a feature is missing."""
     return score_by_id(with_trip_features(df, weekday_coding), tree, "id", LABEL)

@@ -412,3 +412,37 @@ def fraud_logistic_ml_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows += [(f, float(w)) for f, w in zip(run.model.features, run.model.weights)]
     return spark.createDataFrame(rows, "term string, value double")
 
+
+# Probability thresholds reported by the threshold report.
+REPORT_THRESHOLDS = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
+
+
+def fraud_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the fraud class for the balanced logistic model
+    on its test rows, at probability thresholds 0.1 .. 0.9 (probability above the
+    threshold is fraud).  One aggregate computes the counts for every threshold."""
+    weights, seed = ML_SPLIT
+    _, split = balanced_cards(cards(spark, data_dir), weights, seed)
+    model = fit_logistic(split.filter(F.col("split") == "train"), CARD_FEATURES, "Class", fit_intercept=True)
+    scored = predict(split.filter(F.col("split") == "test"), model, 0.5, clip=False)
+    y, p = F.col("Class"), F.col("probability")
+    aggs = []
+    for i, t in enumerate(REPORT_THRESHOLDS):
+        aggs += [
+            F.count(F.when((p > t) & (y == 1), 1)).alias(f"tp{i}"),
+            F.count(F.when((p > t) & (y == 0), 1)).alias(f"fp{i}"),
+            F.count(F.when((p <= t) & (y == 1), 1)).alias(f"fn{i}"),
+        ]
+    r = scored.agg(*aggs).first()
+    split.unpersist()
+    rows = []
+    for i, t in enumerate(REPORT_THRESHOLDS):
+        tp, fp, fn = r[f"tp{i}"], r[f"fp{i}"], r[f"fn{i}"]
+        precision = tp / (tp + fp) if tp + fp else 0.0
+        recall = tp / (tp + fn) if tp + fn else 0.0
+        f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+        rows.append((float(t), int(tp + fp), float(precision), float(recall), float(f1)))
+    return spark.createDataFrame(
+        rows, "threshold double, predicted_positive bigint, precision double, recall double, f1 double"
+    )
+

@@ -144,3 +144,18 @@ def test_exact_tree_on_cleaned_trips_matches_numpy(spark, small_dir):
         if len(e) > 2:
             assert got[i].feature == TREE_FEATURES[e[2]]
             assert got[i].threshold == pytest.approx(e[3])
+
+
+def test_threshold_report_is_monotone(spark, folder):
+    rows = sorted(workflows.fraud_threshold_report(spark, folder).collect(), key=lambda r: r["threshold"])
+    assert len(rows) == 9
+    counts = [r["predicted_positive"] for r in rows]
+    assert counts == sorted(counts, reverse=True)
+    recalls = [r["recall"] for r in rows]
+    assert recalls == sorted(recalls, reverse=True)
+
+
+def test_error_by_vendor_covers_validation_rows(spark, folder):
+    rows = trip.split_rows(trip.cleaned_trip_rows(spark, folder)).filter("split = 'validation'").count()
+    by_vendor = trip.trip_exact_tree_error_by_vendor(spark, folder).collect()
+    assert sum(r["rows"] for r in by_vendor) == rows

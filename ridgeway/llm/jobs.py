@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeway.llm.html_text import extract_text
+from ridgeway.llm.license_scan import scan_licenses
 from ridgeway.llm.mixing import mix_sources
 from ridgeway.llm.packing import pack_documents
 from ridgeway.llm.quality_rules import judge_quality
+from ridgeway.llm.url_filter import filter_urls
 from ridgeway.sources.tables import read_table
 
 
@@ -29,3 +31,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document a weighted mix of all sources takes."""
     return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl the address of every web page."""
+    return filter_urls(read_table(spark, data_dir, "pages"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridgeway.llm.html_text import extract_text
 from ridgeway.llm.license_scan import scan_licenses
 from ridgeway.llm.mixing import mix_sources
+from ridgeway.llm.near_copies import near_copy_classes
 from ridgeway.llm.packing import pack_documents
 from ridgeway.llm.quality_rules import judge_quality
+from ridgeway.llm.span_dedup import remove_repeated_spans
+from ridgeway.llm.top_products import largest_products, scaled_vectors
+from ridgeway.llm.toxicity import judge_toxicity
 from ridgeway.llm.url_filter import filter_urls
 from ridgeway.sources.tables import read_table
 
@@ -41,3 +46,32 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return judge_toxicity(docs, read_table(spark, data_dir, "labels")).drop("text")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return near_copy_classes(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products for every fiftieth vector, against all vectors."""
+    vectors = scaled_vectors(read_table(spark, data_dir, "embeddings"))
+    return largest_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier ones have."""
+    cut = remove_repeated_spans(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return cut.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "spans.n_removed",
+        "spans.n_spans",
+        F.sha2("spans.kept", 256).alias("kept_sha256"),
+    )

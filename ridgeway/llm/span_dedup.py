@@ -20,7 +20,7 @@ from ridgeway.llm.storage import written
 from ridgeway.llm.text_arrays import BYTE_CODES, mix, text_slices
 
 WIDTH = 50
-SEED = 24
+SEED = 16
 # Odd, and 5 modulo 8, so that its powers repeat as late as possible.
 BASE = 0x9E3779B97F4A7C15
 RUNS = "place bigint, text_key bigint, start bigint, n bigint, seed bigint, run bigint"
@@ -146,35 +146,33 @@ def remove_repeated_spans(docs: DataFrame, width: int = WIDTH, seed: int = SEED)
     A null ``doc_id`` comes after all others.  Rows with the same id do not affect each
     other.  An empty table gives an empty result.
     """
-    extra = {"place": F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long"), "text_key": F.xxhash64("text")}
-    own = docs.select(F.struct(*docs.columns).alias("doc"), "text", *[c.alias(n) for n, c in extra.items()])
-    runs = _runs(own, width, seed)
-    kinds = runs.groupBy("seed", "run").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    shared = (
-        kinds.groupBy("seed")
-        .agg(F.count(F.lit(1)).alias("n_runs"), F.min("first").alias("low"), F.max("last").alias("high"))
-        .where("low < high")
-        .select("seed", "n_runs")
+    keys = ["place", "text_key"]
+    place = F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long").alias("place")
+    own = docs.select(F.struct(*docs.columns).alias("doc"), place, F.xxhash64("text").alias("text_key"))
+    texts = own.select(*keys, "doc.text")
+    runs = _runs(texts, width, seed)
+    shared = written(
+        runs.groupBy("seed").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high").select("seed"),
+        "shared-seeds",
     )
-    known = kinds.join(shared, "seed").where("first < last OR n_runs > 1").select("run", "first", "n_runs")
+    met = written(runs.join(shared, "seed"), "shared-runs")
+    kinds = met.groupBy("seed", "run").agg(F.min("place").alias("first"))
+    several = kinds.groupBy("seed").agg((F.count(F.lit(1)) > 1).alias("several"))
     piece = F.struct("start", "n")
     found = written(
-        runs.join(known, "run")
-        .where("first < place OR n_runs > 1")
-        .groupBy("place", "text_key")
+        met.join(kinds.join(several, "seed").drop("seed"), "run")
+        .where("first < place OR several")
+        .groupBy(*keys)
         .agg(
             F.collect_list(F.when(F.col("first") < F.col("place"), piece)).alias("whole"),
             F.collect_list(F.when(F.col("first") == F.col("place"), piece)).alias("open"),
         ),
         "repeated-runs",
     )
-    keys = ["place", "text_key"]
-    # Equal rows have equal runs, so one of them is enough.
-    strings = written(_strings(own.join(found.where(F.size("open") > 0).select(*keys, "open"), keys), width), "single-strings")
+    # Equal rows have equal runs, so each finds the runs of all.
+    opened = texts.join(found.where(F.size("open") > 0).select(*keys, "open"), keys)
+    strings = written(_strings(opened, width), "single-strings")
     firsts = strings.groupBy("string").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     single = strings.join(firsts, "string").where("first < place").groupBy(*keys).agg(F.collect_set("start").alias("single"))
-    return (
-        own.join(found.select(*keys, "whole"), keys, "left")
-        .join(single, keys, "left")
-        .select("doc.*", _cutter(width)("text", "whole", "single").alias("spans"))
-    )
+    marks = found.select(*keys, "whole").join(single, keys, "left").where("size(whole) > 0 OR single IS NOT NULL")
+    return own.join(marks, keys, "left").select("doc.*", _cutter(width)("doc.text", "whole", "single").alias("spans"))

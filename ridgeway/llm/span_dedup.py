@@ -20,7 +20,7 @@ from ridgeway.llm.storage import written
 from ridgeway.llm.text_arrays import BYTE_CODES, mix, text_slices
 
 WIDTH = 50
-SEED = 16
+SEED = 24
 # Odd, and 5 modulo 8, so that its powers repeat as late as possible.
 BASE = 0x9E3779B97F4A7C15
 RUNS = "place bigint, text_key bigint, start bigint, n bigint, seed bigint, run bigint"

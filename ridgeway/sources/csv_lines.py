@@ -33,7 +33,7 @@ _CORRUPT = "_extra"
 
 def without_trailing_cr(c: Column) -> Column:
     """The text less one trailing carriage return."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

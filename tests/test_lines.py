@@ -5,6 +5,9 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
+from ridgeway.sources import csv_lines
 from ridgeway.plans import lines as line_jobs
 from ridgeway.sources.csv_lines import (
     card_line_records,
@@ -114,3 +117,9 @@ def test_trip_line_checks_match_python(spark, medium_dir):
         trip_line_records(line_jobs.training_lines(line_jobs.line_table(spark, medium_dir, "trip_csv_lines")))
     ).collect()}
     assert got == expected
+
+
+def test_one_trailing_carriage_return_goes(spark):
+    lines = spark.createDataFrame([("a\r\r",), ("b\r",), ("c\rd",)], "line string")
+    cut = lines.select(csv_lines.without_trailing_cr(F.col("line")).alias("line"))
+    assert [r.line for r in cut.collect()] == ["a\r", "b", "c\rd"]

@@ -1,15 +1,16 @@
 """Remove passages that an earlier document already has.
 
-Passages are compared by rank at growing lengths, as in prefix doubling.  Each string of
-``width`` bytes is first known by the least of its short seeds, and neighbouring strings
-with the same seed form a run.  Runs whose seed stands in one document only are unique and
-drop out.  Equal runs share all their strings.  Only where one seed stands in different
-runs are single strings compared, once for each different run.
+Passages are compared at growing lengths, as in prefix doubling.  Each string of ``width``
+bytes is first known by the least of its short seeds, and neighbouring strings with the
+same seed form a run.  Runs whose seed stands in one document only are unique and drop
+out.  Equal runs share all their strings, so only the first of them goes on.  Where one
+seed stands in different runs, these are compared again by longer seeds, and at last by
+whole strings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from ridgeway.llm.storage import written
 from ridgeway.llm.text_arrays import BYTE_CODES, mix, text_slices
 
 WIDTH = 50
-SEED = 24
+# Lengths at which strings are compared; those of ``WIDTH`` bytes follow.
+SEEDS = (24, 37)
 # Odd, and 5 modulo 8, so that its powers repeat as late as possible.
 BASE = 0x9E3779B97F4A7C15
 RUNS = "place bigint, text_key bigint, start bigint, n bigint, seed bigint, run bigint"
@@ -79,53 +81,58 @@ def seed_runs(
     return text[begin], begin - offsets[text[begin]], n, seeds[at[begin]], mix(run + n.astype(np.uint64))
 
 
-def _runs(docs: DataFrame, width: int, seed: int) -> DataFrame:
+def _runs(texts: DataFrame, width: int, seed: int) -> DataFrame:
+    """The runs of whole texts, or of the strings that ``open`` lists for each text."""
+    parts = "open" in texts.columns
+
+    def ranges(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Bytes, offsets, and the row and place in its text of each range between offsets."""
+        if not parts:
+            for row, data, offsets in text_slices(batch.column(2)):
+                yield data, offsets, row + np.arange(len(offsets) - 1), np.zeros(len(offsets) - 1, np.int64)
+            return
+        for row, (text, runs) in enumerate(zip(batch.column(2), batch.column(3))):
+            starts, counts = _piece_arrays(runs)
+            order = np.argsort(starts)
+            starts, ends = starts[order], (starts + counts)[order]
+            apart = starts[1:] != ends[:-1]
+            starts, ends = starts[np.append(True, apart)], ends[np.append(apart, True)] + width - 1
+            data = np.frombuffer(text.as_py().encode(), np.uint8)
+            joined = np.concatenate([data[s:e] for s, e in zip(starts, ends)])
+            yield joined, np.append(0, np.cumsum(ends - starts)), np.full(len(starts), row), starts
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SubstringHasher()
         for batch in batches:
             places, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            for row, data, offsets in text_slices(batch.column(2)):
-                text, start, n, least, run = seed_runs(hasher, data, offsets, width, seed)
-                columns = [places[row + text], keys[row + text], start, n, least.view(np.int64), run.view(np.int64)]
+            for data, offsets, rows, begun in ranges(batch):
+                part, start, n, least, run = seed_runs(hasher, data, offsets, width, seed)
+                row = rows[part]
+                columns = [places[row], keys[row], begun[part] + start, n, least.view(np.int64), run.view(np.int64)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in columns], names=["place", "text_key", "start", "n", "seed", "run"]
                 )
 
-    return docs.select("place", "text_key", "text").mapInArrow(scan, RUNS)
-
+    return texts.mapInArrow(scan, RUNS)
 
-def _strings(texts: DataFrame, width: int) -> DataFrame:
-    """One row for each single string of the runs in ``open``."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = SubstringHasher()
-        for batch in batches:
-            for place, key, text, runs in zip(*(batch.column(i) for i in range(4))):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
-                pairs = np.array([(r["start"], r["n"]) for r in runs.as_py()])
-                starts = np.concatenate([np.arange(s, s + n) for s, n in pairs])
-                found = hasher.over(data)(starts, starts + width).view(np.int64)
-                same = [np.full(len(starts), v.as_py(), np.int64) for v in (place, key)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, [*same, starts, found])], names=["place", "text_key", "start", "string"])
-
-    return texts.select("place", "text_key", "text", "open").mapInArrow(
-        scan, "place bigint, text_key bigint, start bigint, string bigint"
-    )
+def _piece_arrays(runs: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    """``start`` and ``n`` of a list of runs."""
+    if runs.values is None:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return runs.values.field("start").to_numpy(), runs.values.field("n").to_numpy()
 
 
 def _cutter(width: int):
     @F.arrow_udf("struct<kept: binary, n_removed: bigint, n_spans: bigint>")
-    def cut(text: pa.Array, runs: pa.Array, strings: pa.Array) -> pa.Array:
+    def cut(text: pa.Array, runs: pa.Array) -> pa.Array:
         out = []
-        for t, r, s in zip(text, runs, strings):
+        for t, r in zip(text, runs):
             data = np.frombuffer((t.as_py() or "").encode(), np.uint8)
             edges = np.zeros(len(data) + 1, np.int64)
-            for x in r.as_py() or ():
-                edges[x["start"]] += 1
-                edges[x["start"] + x["n"] - 1 + width] -= 1
-            single = np.array(s.as_py() or (), np.int64)
-            np.add.at(edges, single, 1)
-            np.add.at(edges, single + width, -1)
+            starts, counts = _piece_arrays(r)
+            np.add.at(edges, starts, 1)
+            np.add.at(edges, starts + counts - 1 + width, -1)
             gone = np.cumsum(edges)[:-1] > 0
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             out.append({"kept": data[~gone].tobytes(), "n_removed": int(gone.sum()), "n_spans": spans})
@@ -134,7 +141,23 @@ def _cutter(width: int):
     return cut
 
 
-def remove_repeated_spans(docs: DataFrame, width: int = WIDTH, seed: int = SEED) -> DataFrame:
+def _repeated_runs(runs: DataFrame) -> DataFrame:
+    """Runs that share their seed with another document's and may share strings with it.
+
+    ``first`` is the first place of an equal run.  Where it is the run's own place, other
+    runs have the same seed, and their strings are still to be compared.
+    """
+    seeds = runs.groupBy("seed").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    # Written first, so that its shuffle files are gone when all runs are shuffled.
+    shared = written(seeds.where("low < high").select("seed"), "shared-seeds")
+    met = written(runs.join(shared, "seed"), "shared-runs")
+    kinds = met.groupBy("seed", "run").agg(F.min("place").alias("first"))
+    several = kinds.groupBy("seed").agg((F.count(F.lit(1)) > 1).alias("several"))
+    judged = met.join(kinds.join(several, "seed").drop("seed"), "run").where("first < place OR several")
+    return written(judged.select("place", "text_key", "start", "n", "first"), "repeated-runs")
+
+
+def remove_repeated_spans(docs: DataFrame, width: int = WIDTH, seeds: Sequence[int] = SEEDS) -> DataFrame:
     """Cut from each of ``docs`` (``doc_id``, ``text``) what an earlier document has.
 
     A byte goes if a string of ``width`` bytes covers it that also starts in a document
@@ -150,29 +173,13 @@ def remove_repeated_spans(docs: DataFrame, width: int = WIDTH, seed: int = SEED)
     place = F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long").alias("place")
     own = docs.select(F.struct(*docs.columns).alias("doc"), place, F.xxhash64("text").alias("text_key"))
     texts = own.select(*keys, "doc.text")
-    runs = _runs(texts, width, seed)
-    shared = written(
-        runs.groupBy("seed").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high").select("seed"),
-        "shared-seeds",
-    )
-    met = written(runs.join(shared, "seed"), "shared-runs")
-    kinds = met.groupBy("seed", "run").agg(F.min("place").alias("first"))
-    several = kinds.groupBy("seed").agg((F.count(F.lit(1)) > 1).alias("several"))
-    piece = F.struct("start", "n")
-    found = written(
-        met.join(kinds.join(several, "seed").drop("seed"), "run")
-        .where("first < place OR several")
-        .groupBy(*keys)
-        .agg(
-            F.collect_list(F.when(F.col("first") < F.col("place"), piece)).alias("whole"),
-            F.collect_list(F.when(F.col("first") == F.col("place"), piece)).alias("open"),
-        ),
-        "repeated-runs",
-    )
     # Equal rows have equal runs, so each finds the runs of all.
-    opened = texts.join(found.where(F.size("open") > 0).select(*keys, "open"), keys)
-    strings = written(_strings(opened, width), "single-strings")
-    firsts = strings.groupBy("string").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    single = strings.join(firsts, "string").where("first < place").groupBy(*keys).agg(F.collect_set("start").alias("single"))
-    marks = found.select(*keys, "whole").join(single, keys, "left").where("size(whole) > 0 OR single IS NOT NULL")
-    return own.join(marks, keys, "left").select("doc.*", _cutter(width)("doc.text", "whole", "single").alias("spans"))
+    pieces = F.collect_set(F.struct("start", "n"))
+    compared, repeated = texts, None
+    for seed in [*seeds, width]:
+        runs = _repeated_runs(written(_runs(compared, width, seed), "runs"))
+        found = runs.where("first < place")
+        repeated = found if repeated is None else repeated.union(found)
+        compared = texts.join(runs.where("first = place").groupBy(*keys).agg(pieces.alias("open")), keys)
+    marks = repeated.groupBy(*keys).agg(pieces.alias("runs"))
+    return own.join(marks, keys, "left").select("doc.*", _cutter(width)("doc.text", "runs").alias("spans"))

@@ -6,12 +6,25 @@ from pyspark.sql import DataFrame
 
 from ridgeway.session import fresh_path
 
+# Tells Spark to delete a query's shuffle files as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared work folder and read it back.
 
-    This ends the lineage: a lost executor costs a reread, not a recomputation.
+    This ends the lineage: a lost executor costs a reread, not a recomputation.  What the
+    executors shuffled for the table is deleted once it is written.
     """
-    path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

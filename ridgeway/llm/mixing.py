@@ -1,9 +1,10 @@
 """Mix sources to target weights by apportioning equal blocks of words.
 
 Every source gets a share of the mix by weight, at most a few repeats of itself.  The
-shares are dealt out in equal blocks by Sainte-Laguë's highest quotients, first to the
-sources and then to shards of each source.  A shard takes its blocks from a seeded
-shuffle of its documents, starting over when it is used up.
+shares are dealt out in equal blocks by Sainte-Laguë's highest quotients.  A source whose
+share is only a few blocks gets it to the word instead, so that none is rounded away.
+Shards of a source share its words by size.  A shard takes them from a seeded shuffle of
+its documents, starting over when it is used up.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The mix has this many blocks, or more where a block would exceed LARGEST_BLOCK words.
 BLOCKS = 10_000
 LARGEST_BLOCK = 10_000_000
+# Sources with a target of fewer blocks get single words.
+FEW_BLOCKS = 64
 # Blocks' worth of words in one shard of a source.
 SHARD_BLOCKS = 64
 
@@ -105,14 +108,16 @@ def mix_sources(
     totals = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeats)
     total = F.sum("source_size").over(Window.partitionBy())
     block = F.greatest(F.lit(1), F.least(F.lit(LARGEST_BLOCK), F.floor(total / BLOCKS)))
-    sources = totals.withColumn("block", block.cast("long")).withColumn("all_seats", F.round(total / F.col("block")).cast("long"))
-    quotas = apportion(sources, F.col("target"), F.col("all_seats"), ["block"]).withColumnRenamed("quota", "blocks")
-    quotas = written(
-        quotas.withColumn(
-            "shards", F.greatest(F.lit(1), F.ceil(F.col("source_size") / (F.col("block") * SHARD_BLOCKS))).cast("long")
-        ).drop("all_seats"),
-        "mix-sources",
+    sources = totals.withColumn("block", block.cast("long")).withColumn(
+        "shards", F.greatest(F.lit(1), F.ceil(F.col("source_size") / (F.col("block") * SHARD_BLOCKS))).cast("long")
     )
+    few = F.col("target") < F.col("block") * FEW_BLOCKS
+    large = sources.where(~few).withColumn(
+        "all_seats", F.round(F.sum("target").over(Window.partitionBy("block")) / F.col("block")).cast("long")
+    )
+    in_blocks = apportion(large, F.col("target"), F.col("all_seats"), ["block"]).withColumn("words", F.col("quota") * F.col("block"))
+    in_words = sources.where(few).withColumn("words", F.round("target").cast("long"))
+    quotas = written(in_blocks.select(in_words.columns).union(in_words).drop("block"), "mix-sources")
 
     draw = F.xxhash64(F.lit(seed), "doc_id")
     dealt = (
@@ -120,14 +125,23 @@ def mix_sources(
         .drop("of")
         .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.col("shards")))
     )
-    shards = dealt.groupBy("source", "shard", "block", "blocks").agg(F.sum("size").alias("shard_size"))
-    shard_quotas = apportion(shards, F.col("shard_size"), F.col("blocks"), ["source", "block", "blocks"]).select(
-        F.col("source").alias("of"), F.col("shard").alias("part"), "shard_size", "quota"
+    shards = dealt.groupBy("source", "shard", "source_size", "words").agg(F.sum("size").alias("shard_size"))
+    # Rounding running totals instead of shares leaves no word of the source over.
+    upto = F.sum("shard_size").over(Window.partitionBy("source").orderBy("shard"))
+
+    def dealt_by(size: Column) -> Column:
+        return F.coalesce(F.round(F.col("words") * F.try_divide(size, F.col("source_size"))), F.lit(0)).cast("long")
+
+    shard_quotas = shards.select(
+        F.col("source").alias("of"),
+        F.col("shard").alias("part"),
+        "shard_size",
+        (dealt_by(upto) - dealt_by(upto - F.col("shard_size"))).alias("quota"),
     )
 
     stream = Window.partitionBy("source", "shard").orderBy("draw", "doc_id", "size")
     before = F.sum("size").over(stream.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    wanted = F.least(F.col("quota") * F.col("block"), F.col("shard_size") * repeats)
+    wanted = F.least(F.col("quota"), F.col("shard_size") * repeats)
     passes = F.floor(F.try_divide(wanted, F.col("shard_size")))
     rest = wanted - passes * F.col("shard_size")
     again = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("before")))

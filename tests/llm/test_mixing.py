@@ -38,6 +38,8 @@ def check_mix(docs):
     block = max(1, sum(sizes.values()) // 10_000)
     for source in sizes:
         assert abs(taken[source] - targets[source]) <= max(2 * block, 0.001 * targets[source])
+        if targets[source] < 64 * block:
+            assert abs(taken[source] - targets[source]) <= 2
     return rows
 
 
@@ -55,6 +57,12 @@ def test_small_sources_stop_at_three_repeats(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, source string, text string")).collect() == []
 
 
+def test_very_small_sources_get_their_targets(spark):
+    rows = [(i, f"large{i % 3}", "x " * 40_000) for i in range(30)] + [(100 + i, f"small{i}", "y " * (3 + i % 4)) for i in range(40)]
+    taken = {r.source: r.taken for r in check_mix(spark.createDataFrame(rows, "doc_id long, source string, text string")) if r.doc_id >= 100}
+    assert taken == {f"small{i}": 3 * (3 + i % 4) for i in range(40)}
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     claims = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.0}
     quotients = sorted(((v / (2 * k + 1), s) for s, v in claims.items() for k in range(20)), reverse=True)[:7]

@@ -1,8 +1,8 @@
 """Extract the main text of web pages by scoring the element tree.
 
 Every paragraph passes points to the elements around it, more for long texts and for
-commas.  Elements made up of links lose points.  The best element is the article; its
-siblings that read like running text belong to it.
+commas.  Elements made up of links lose points.  The best element is the article; on a
+page without such a tag, all that stands around it and is not mostly links belongs to it.
 """
 
 from __future__ import annotations
@@ -45,6 +45,7 @@ CLOSES = {
     "th": {"td", "th"},
     "option": {"option"},
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LISTS = {"ul", "ol", "dl", "table", "menu"}
 
 
@@ -177,15 +178,23 @@ def main_text(html: str) -> str:
     best = max(scored, key=score)
     while best.parent is not None and best.tag not in ("article", "main") and _inside_article(best):
         best = best.parent
-    least = max(10.0, 0.2 * score(best))
-    chosen = {id(best)}
-    if best.parent is not None and best.tag not in ("article", "main"):
-        for sibling in best.parent.children:
-            if isinstance(sibling, Element) and sibling in texts:
-                running = sibling.tag == "p" and links[sibling] < 0.25 * texts[sibling]
-                if running or score(sibling) >= least:
-                    chosen.add(id(sibling))
-    return "\n".join(text for owner, text, _ in blocks if _within(owner, chosen))
+    if best.tag in ("article", "main"):
+        return "\n".join(text for owner, text, _ in blocks if _within(owner, {id(best)}))
+    around = {id(best)}
+    element = best
+    while element.parent is not None:
+        element = element.parent
+        around.add(id(element))
+
+    def belongs(owner: Element, text: str, linked: int) -> bool:
+        if id(owner) in around:
+            return owner is best or linked < 0.5 * len(text)
+        branch = owner
+        while id(branch.parent) not in around:
+            branch = branch.parent
+        return branch.parent is best or branch.tag in HEADINGS or links[branch] < 0.5 * texts[branch]
+
+    return "\n".join(text for owner, text, linked in blocks if belongs(owner, text, linked))
 
 
 def _inside_article(element: Element) -> bool:

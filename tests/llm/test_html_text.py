@@ -60,3 +60,11 @@ def test_null_and_repeated_pages(spark):
     rows = [(1, None, None, "x"), (1, None, None, "x"), (2, "u", "<p>a</p>", "y")]
     got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     assert sorted((r.page_id, r.text) for r in got) == [(1, ""), (1, ""), (2, "a")]
+
+
+def test_short_parts_of_plain_pages_are_kept():
+    long = "<p>" + "A long sentence, with commas, and more of it. " * 20 + "</p>"
+    parts = f"<h1>Title</h1><section><h2>One</h2>{long}</section><section><p>The end.</p></section>"
+    links = "<div><a href=a>Home</a> <a href=b>News</a></div>"
+    text = main_text(f"<body>{links}<div>{parts}</div><div><div><p>A note.</p></div></div></body>")
+    assert text.split("\n")[:2] == ["Title", "One"] and text.split("\n")[3:] == ["The end.", "A note."]

@@ -66,6 +66,8 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None, False)
+        # Elements whose names only have a marking word as a part, such as has-sidebar.
+        self.unsure: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -77,8 +79,11 @@ class TreeBuilder(HTMLParser):
         named = dict(attrs)
         names = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
         hidden = "hidden" in named or (named.get("aria-hidden") or "") == "true"
-        dropped = tag in NOT_TEXT or hidden or (tag not in ("article", "main") and bool(NOT_TEXT_NAMES.search(names)))
-        element = Element(tag, self.at, dropped)
+        marked = tag not in ("article", "main") and bool(NOT_TEXT_NAMES.search(names))
+        whole = marked and any(NOT_TEXT_NAMES.fullmatch(name) for name in names.split())
+        element = Element(tag, self.at, tag in NOT_TEXT or hidden or whole)
+        if marked and not element.dropped:
+            self.unsure.append(element)
         self.at.children.append(element)
         if tag not in EMPTY:
             self.at = element
@@ -145,12 +150,33 @@ def blocks_of(top: Element) -> Iterator[tuple[Element, str, int]]:
             stack.append((child, 0, in_link or child.tag == "a"))
 
 
+def drop_unsure(root: Element, unsure: list[Element]) -> None:
+    """Drop the elements of ``unsure`` that do not hold most of the page's article.
+
+    That is the text in article and main elements, or all text of a page without them.
+    """
+    all_text: dict[Element, int] = {}
+    in_articles: dict[Element, int] = {}
+    for owner, text, linked in blocks_of(root):
+        inside = owner.tag in ("article", "main") or _inside_article(owner)
+        element: Element | None = owner
+        while element is not None:
+            all_text[element] = all_text.get(element, 0) + len(text) - linked
+            in_articles[element] = in_articles.get(element, 0) + (len(text) - linked) * inside
+            element = element.parent
+    sizes = in_articles if in_articles.get(root) else all_text
+    for element in unsure:
+        element.dropped = 2 * sizes.get(element, 0) <= sizes.get(root, 0)
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks joined by line feeds, or an empty text."""
     builder = TreeBuilder()
     builder.feed(html)
     if not re.match("<[a-zA-Z!/?]", builder.rawdata):  # else the page ends within a tag or comment
         builder.close()
+    if builder.unsure:
+        drop_unsure(builder.root, builder.unsure)
     blocks = list(blocks_of(builder.root))
     texts: dict[Element, int] = {}
     links: dict[Element, int] = {}

@@ -68,3 +68,11 @@ def test_short_parts_of_plain_pages_are_kept():
     links = "<div><a href=a>Home</a> <a href=b>News</a></div>"
     text = main_text(f"<body>{links}<div>{parts}</div><div><div><p>A note.</p></div></div></body>")
     assert text.split("\n")[:2] == ["Title", "One"] and text.split("\n")[3:] == ["The end.", "A note."]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "header-fixed"])
+def test_layout_names_do_not_remove_the_article(tag, name):
+    story = f"<{tag}><p>{'The story, told at length. ' * 9}</p></{tag}>"
+    page = f"<div class='{name}'>{story}<div class='left-sidebar'><p>Aside.</p></div><div class=comments><p>Nice.</p></div></div>"
+    assert main_text(page) == ("The story, told at length. " * 9).strip()

@@ -35,6 +35,10 @@ STATISTICS = {
 # does not thereby reject every document that differs slightly.
 LEAST_SPREAD = {"length": 0.5, "word_length": 0.05, "symbols": 0.05, "dup_lines": 0.03, "repeats": 0.1}
 STEPS = 6
+# The variances of the closest half of a five-dimensional normal sample are this much too small.
+HALF_SPREAD = 1.92
+# Squared distances in such a sample exceed this once in 100,000 times (chi-square, 5 degrees of freedom).
+CUTOFF = 30.86
 
 
 def _equal_before(keys: np.ndarray) -> np.ndarray:
@@ -133,7 +137,10 @@ def _with_precision(moments: DataFrame, floor: np.ndarray) -> DataFrame:
             matrices = np.maximum(matrices, matrices.transpose(0, 2, 1)) + np.minimum(
                 np.triu(matrices, 1), 0
             ) + np.minimum(np.triu(matrices, 1), 0).transpose(0, 2, 1)
-            inverse = np.linalg.inv(matrices + np.diag(floor))
+            matrices *= HALF_SPREAD
+            # Only what a variance lacks is added, as more would hide outliers.
+            lacking = np.maximum(floor - np.diagonal(matrices, axis1=1, axis2=2), 1e-3 * floor)
+            inverse = np.linalg.inv(matrices + lacking[:, :, None] * np.eye(size))
             yield batch[["kind", "centre"]].assign(precision=list(inverse.reshape(len(batch), -1)))
 
     return moments.select("kind", "centre", "spread").mapInPandas(
@@ -167,12 +174,13 @@ def robust_estimates(rows: DataFrame, floor: dict[str, float], core: float = 0.5
     return estimate.join(far.groupBy("kind").agg(F.percentile_approx("far", F.lit(0.5)).alias("median")), "kind")
 
 
-def judge_quality(docs: DataFrame, cutoff: float = 60.0) -> DataFrame:
+def judge_quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """Counts and verdict for each of ``docs`` (``doc_id``, ``lang``, ``source``, ``text``).
 
     ``base_failed`` marks texts of under 50 words or with over half of their words in
     repeated three-word windows.  The others are ``kept`` unless their squared robust
-    distance exceeds ``cutoff``.  Estimates use every document that passes the rules.
+    distance exceeds ``cutoff``, by default the chi-square quantile that one in 100,000
+    normally spread documents exceeds.  Estimates use every document that passes the rules.
 
     Null and empty texts have zero counts and fail the rules.  A null language or source
     is a group of its own.  A group of few documents is judged by the least spreads, so

@@ -66,3 +66,9 @@ def test_empty_table_and_single_document(spark):
     assert judge_quality(spark.createDataFrame([], schema)).collect() == []
     text = " ".join(str(i) for i in range(100))
     assert judge_quality(spark.createDataFrame([(1, None, None, text)], schema)).first().kept
+
+
+def test_texts_of_words_between_bars_are_rejected(spark, medium_dir):
+    docs = read_table(spark, medium_dir, "documents")
+    barred = judge_quality(docs).where("NOT base_failed AND n_symbols > 0.3 * n_words").collect()
+    assert barred and not any(r.kept for r in barred)

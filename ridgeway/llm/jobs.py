@@ -10,6 +10,7 @@ from ridgeway.llm.license_scan import scan_licenses
 from ridgeway.llm.mixing import mix_sources
 from ridgeway.llm.near_copies import near_copy_classes
 from ridgeway.llm.packing import pack_documents
+from ridgeway.llm.passage_automata import remove_repeated_passages
 from ridgeway.llm.quality_rules import judge_quality
 from ridgeway.llm.span_dedup import remove_repeated_spans
 from ridgeway.llm.top_products import largest_products, scaled_vectors
@@ -75,3 +76,10 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "spans.n_spans",
         F.sha2("spans.kept", 256).alias("kept_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without runs of words that earlier ones have."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    kept = F.sha2(F.col("passages.kept").cast("binary"), 256)
+    return cut.select("doc_id", "passages.n_words", "passages.n_removed", kept.alias("kept_sha256"))

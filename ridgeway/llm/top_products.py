@@ -23,14 +23,14 @@ IMPACT_STEP = 16
 SCHEMA = "query_id bigint, vec_id bigint, score bigint"
 
 
-def scaled_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and ``vector``, its components times ``scale`` rounded down.
+def scaled_vectors(vectors: DataFrame, *others: str, scale: int = 256) -> DataFrame:
+    """``vec_id``, the columns ``others`` and ``vector``, its components times ``scale`` rounded down.
 
     Vectors that are null, or hold a null or a component that is not finite, are left out.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    return vectors.where(F.col("embedding").isNotNull() & finite).select("vec_id", whole.alias("vector"))
+    return vectors.where(F.col("embedding").isNotNull() & finite).select("vec_id", *others, whole.alias("vector"))
 
 
 def _matrix(table: pa.Table) -> np.ndarray:

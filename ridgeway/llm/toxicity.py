@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from ridgeway.llm.storage import written
 
-# Labelled rows that training uses at most, chosen by a hash of their id.
+# Labelled rows that training uses at most, and words that the models know at most.
 TRAINING_ROWS = 20_000
-FOLDS = 3
-# Words that the models know at most, and the association (G statistic) they need.
 VOCABULARY = 2000
+FOLDS = 3
+# The association (G statistic) that a word needs.
 LEAST_ASSOCIATION = 12.0
 
 
@@ -30,8 +30,8 @@ def words_of(text: str) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
 
 
-def telling_words(sample: DataFrame, categories: Sequence[str]) -> list[str]:
-    """The words most associated with any category, at most ``VOCABULARY``."""
+def telling_words(sample: DataFrame, categories: Sequence[str], vocabulary: int = VOCABULARY) -> list[str]:
+    """The words most associated with any category, at most ``vocabulary``."""
     totals = sample.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
     words = (
         sample.select(*categories, F.explode(F.array_distinct("words")).alias("word"))
@@ -49,7 +49,7 @@ def telling_words(sample: DataFrame, categories: Sequence[str]) -> list[str]:
         return 2 * sum(parts, F.lit(0.0))
 
     best = words.withColumn("g", F.greatest(F.lit(0.0), *[association(c) for c in categories]))
-    top = best.where(F.col("g") >= LEAST_ASSOCIATION).orderBy(F.desc("g"), "word").limit(VOCABULARY)
+    top = best.where(F.col("g") >= LEAST_ASSOCIATION).orderBy(F.desc("g"), "word").limit(vocabulary)
     return [r.word for r in top.select("word").collect()]
 
 
@@ -82,15 +82,32 @@ def _inputs(rows: DataFrame, earlier: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=["counts", *[f"p_{c}" for c in earlier]], outputCol="seen").transform(rows)
 
 
-def fit_chain(labelled: DataFrame, categories: Sequence[str]) -> ToxicityChain:
-    """Fit on ``labelled``: ``doc_id``, ``text`` and a 0/1 column for each category."""
-    order = F.xxhash64("doc_id")
+def training_texts(docs: DataFrame, known: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """``known`` with ``text`` for at most ``training_rows`` ids that ``docs`` has, chosen by their hash.
+
+    They are chosen by id alone; only then are their texts looked up, where they lie.
+    """
+    ids = docs.select("doc_id").join(known, "doc_id").distinct()
+    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy(*chosen.columns).agg(F.min("text").alias("text"))
+
+
+def fit_chain(labelled: DataFrame, categories: Sequence[str], vocabulary_size: int = VOCABULARY) -> ToxicityChain | None:
+    """Fit on ``labelled``: ``doc_id``, ``text`` and a 0/1 column for each category.
+
+    Returns None if no row belongs to the last category.
+    """
     sample = written(
-        labelled.orderBy(order, "doc_id").limit(TRAINING_ROWS)
-        .select("doc_id", *[F.col(c).cast("double").alias(c) for c in categories], words_of("text").alias("words"), F.pmod(order, F.lit(FOLDS)).alias("fold")),
+        labelled.select(
+            "doc_id", *[F.col(c).cast("double").alias(c) for c in categories], words_of("text").alias("words"),
+            F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold"),
+        ),
         "toxicity-sample",
     )
-    vocabulary = telling_words(sample, categories)
+    if not sample.where(F.col(categories[-1]) == 1).take(1):
+        return None
+    vocabulary = telling_words(sample, categories, vocabulary_size)
     rows = with_counts(sample, vocabulary).drop("words").coalesce(4).persist()
     first, models = rows, []
     for i, category in enumerate(categories):
@@ -110,22 +127,26 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str]) -> ToxicityChain:
     return ToxicityChain(vocabulary, list(categories), models)
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def judge_toxicity(
+    docs: DataFrame, labels: DataFrame, threshold: float = 0.5, training_rows: int = TRAINING_ROWS, vocabulary: int = VOCABULARY
+) -> DataFrame:
     """Add ``p_poor``, ``p_toxic`` and ``is_toxic`` to ``docs`` (``doc_id``, ``text``).
 
     ``labels`` (``doc_id``, ``quality``, ``toxic``) covers some of them.  The chain first
-    predicts poor quality and then toxicity.  Whole texts are judged.
+    predicts poor quality and then toxicity.  Whole texts are judged.  ``training_rows`` bounds the
+    labelled texts that the models learn from and ``vocabulary`` the words that they know.
 
     Null and empty texts are judged by the models' intercepts, so a rare category leaves
-    them clean.  Labels with nulls are left out; without any toxic label all texts are
-    clean.  Each repeated row is judged, and an empty table gives an empty result.
+    them clean.  Labels with nulls are left out; without any toxic text to learn from, all
+    are clean.  Each repeated row is judged, columns of ``docs`` with the added names are
+    replaced, and an empty table gives an empty result.
     """
+    docs = docs.drop("p_poor", "p_toxic", "is_toxic")
     known = labels.where("toxic IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(
         F.max(1 - F.col("quality")).alias("poor"), F.max("toxic").alias("toxic")
     )
-    labelled = docs.select("doc_id", "text").dropDuplicates(["doc_id"]).join(known, "doc_id")
-    if not labelled.where("toxic = 1").take(1):
+    chain = fit_chain(training_texts(docs, known, training_rows), ["poor", "toxic"], vocabulary)
+    if chain is None:
         return docs.withColumns({"p_poor": F.lit(0.0), "p_toxic": F.lit(0.0), "is_toxic": F.lit(False)})
-    chain = fit_chain(labelled, ["poor", "toxic"])
     judged = chain.predict(docs.select(F.struct(*docs.columns).alias("doc"), "text"))
     return judged.select("doc.*", "p_poor", "p_toxic", (F.col("p_toxic") >= threshold).alias("is_toxic"))

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from ridgeway.llm.toxicity import judge_toxicity
+from ridgeway.llm.toxicity import judge_toxicity, training_texts
 
 
 def test_held_out_accuracy(spark):
@@ -25,3 +25,14 @@ def test_held_out_accuracy(spark):
     assert not any(judged[i] for i in (900, 901, None, 902))
     assert judge_toxicity(docs.limit(0), labels).collect() == []
     assert judge_toxicity(docs, labels.limit(0)).where("is_toxic").collect() == []
+
+
+def test_training_reads_labelled_texts_only(spark):
+    """Labels without a document do not count, and columns with the names of results are replaced."""
+    docs = spark.createDataFrame([(i, f"text {i}", "x") for i in range(30)] + [(3, "again", "x")], "doc_id long, text string, p_toxic string")
+    known = spark.createDataFrame([(i, 0, i % 2) for i in range(20, 60)], "doc_id long, poor int, toxic int")
+    rows = {r.doc_id: r.text for r in training_texts(docs, known).collect()}
+    assert rows == {i: f"text {i}" for i in range(20, 30)}
+    assert training_texts(docs, known, 4).count() == 4
+    labels = known.select("doc_id", "toxic", F.lit(1).alias("quality"))
+    assert judge_toxicity(docs, labels).columns == ["doc_id", "text", "p_poor", "p_toxic", "is_toxic"]

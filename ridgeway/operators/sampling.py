@@ -1,10 +1,10 @@
 """Seeded sampling, shuffling and splitting.
 
-Two sources of randomness are offered.  With ``key`` columns, a row's draw is a
-hash of seed, salt and key, so it is the same however the data is partitioned
-(rows with equal keys draw alike).  Without a key, Spark's seeded generator is
-used; its draws are repeatable for the same input files and settings, and a
-recomputed partition draws the same numbers again.
+With ``key`` columns, a row's draw is a hash of seed, salt and key, so it is the same
+however the data is split among tasks (rows with equal keys draw alike).  Tables without
+an identifying column get one from :func:`ridgeway.sources.tables.with_row_address`.
+Without a key, Spark's seeded generator is used: its draws follow a row's place in its
+task, so they repeat only while input files, split size and cores stay the same.
 """
 
 from __future__ import annotations
@@ -105,19 +105,23 @@ def assign_folds(
 
 
 def shuffle_rows(
-    df: DataFrame, seed: int = 2505, output: str = "position", rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame,
+    seed: int = 2505,
+    output: str = "position",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Number the rows ``0 .. n-1`` in a seeded random order.
 
-    Each row draws a uniform number ``u`` from a hash of the seed and the row's
-    values, so a recomputed partition draws the same numbers whatever the
-    upstream partitioning.  Rows are ordered by ``u``; exact repeats share ``u`` and
-    take adjacent positions.  Because ``u`` is uniform, equal-width slices of [0, 1)
-    hold equal shares of rows, so each slice is numbered by its own task and the
+    Each row draws a uniform number ``u`` from a hash of the seed and its ``key``, so it
+    draws the same number however the rows are split among tasks.  Rows with equal keys
+    share ``u`` and take adjacent positions; the default key is the whole row, which keeps
+    exact repeats together.  Because ``u`` is uniform, equal-width slices of [0, 1)
+    hold equal shares of keys, so each slice is numbered by its own task and the
     slice sizes (a small table) supply the offsets.  No step holds all rows in one
     task.
     """
-    keyed = df.withColumn("_u", seeded_uniform(seed, "shuffle", *df.columns))
+    keyed = df.withColumn("_u", seeded_uniform(seed, "shuffle", *(key or df.columns)))
     n = keyed.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     keyed = keyed.withColumn("_b", F.least(F.floor(F.col("_u") * buckets), F.lit(buckets - 1)).cast("int"))

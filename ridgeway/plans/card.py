@@ -17,7 +17,14 @@ from ridgeway.operators.logistic import (
 from ridgeway.operators.metrics import classification_metrics, score_auc
 from ridgeway.operators.sampling import bernoulli_sample, shuffle_rows, undersample
 from ridgeway.operators.stats import class_counts, fit_standardizer, standardizer_stats
-from ridgeway.sources.tables import CARD_COLUMNS, CARD_COMPONENTS, CARD_FEATURES, read_table
+from ridgeway.sources.tables import (
+    CARD_COLUMNS,
+    CARD_COMPONENTS,
+    CARD_FEATURES,
+    ROW_ADDRESS,
+    read_table,
+    with_row_address,
+)
 
 CARD_TABLE = "card_transactions"
 # Features of the hand-written gradient-descent model: the components and the raw amount.
@@ -41,6 +48,11 @@ def cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CARD_TABLE, CARD_COLUMNS)
 
 
+def addressed_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card transactions with their place in the table, since no column identifies them."""
+    return with_row_address(cards(spark, data_dir))
+
+
 def complete_cards(df: DataFrame) -> DataFrame:
     """Rows with a value in every column (NaN counts as missing)."""
     return drop_incomplete(df, CARD_COLUMNS)
@@ -141,17 +153,18 @@ def card_rule_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_undersample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fraud row and a seeded random share of normal rows, equal in expectation."""
-    return undersample(labelled_cards(cards(spark, data_dir)), "Class", UNDERSAMPLE_SEED)
+    labelled = labelled_cards(addressed_cards(spark, data_dir))
+    return undersample(labelled, "Class", UNDERSAMPLE_SEED, key=[ROW_ADDRESS]).drop(ROW_ADDRESS)
 
 
 def card_bernoulli_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction kept independently with probability 0.01 (seeded)."""
-    return bernoulli_sample(cards(spark, data_dir), 0.01, SAMPLE_SEED)
+    return bernoulli_sample(addressed_cards(spark, data_dir), 0.01, SAMPLE_SEED, key=[ROW_ADDRESS]).drop(ROW_ADDRESS)
 
 
 def card_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transactions numbered 0 .. n-1 in a seeded random order."""
-    return shuffle_rows(cards(spark, data_dir), SHUFFLE_SEED, "position")
+    return shuffle_rows(addressed_cards(spark, data_dir), SHUFFLE_SEED, "position", key=[ROW_ADDRESS]).drop(ROW_ADDRESS)
 
 
 def gd_model(df: DataFrame) -> LinearModel:

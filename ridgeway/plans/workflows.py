@@ -29,7 +29,7 @@ from ridgeway.operators.trees import (
     score_by_id,
 )
 from ridgeway.operators.tuning import cross_validate_tree
-from ridgeway.plans.card import GD_FEATURES, cards, labelled_cards
+from ridgeway.plans.card import GD_FEATURES, addressed_cards, labelled_cards
 from ridgeway.plans.lines import (
     CARD_LINES_TABLE,
     TRIP_LINES_TABLE,
@@ -60,7 +60,7 @@ from ridgeway.sources.csv_lines import (
     valid_records,
 )
 from ridgeway.sources.csv_files import write_predictions
-from ridgeway.sources.tables import CARD_FEATURES
+from ridgeway.sources.tables import CARD_FEATURES, ROW_ADDRESS
 
 UNDERSAMPLE_SEED = 2505
 ML_SPLIT = ([0.8, 0.2], 1234)
@@ -87,13 +87,14 @@ def balanced_cards(df: DataFrame, weights, seed) -> tuple[Standardizer, DataFram
     """Labelled rows, Amount standardised (raw kept as ``raw_amount``), classes
     rebalanced by undersampling and split into ``train``/``test``.
 
-    The split draws are independent per row, so no shuffling sort is needed before
+    Both draws follow a row's address (see :func:`ridgeway.plans.card.addressed_cards`),
+    so every run and every cluster gets the same rows.  The split draws are independent per row, so no shuffling sort is needed before
     it.  The frame is persisted because every model reads it.
     """
     labelled = labelled_cards(df).withColumn("raw_amount", F.col("Amount"))
     scaler = fit_standardizer(labelled, "Amount")
-    balanced = undersample(scaler.transform(labelled), "Class", UNDERSAMPLE_SEED)
-    split = random_split(balanced, weights, SPLIT_NAMES, seed)
+    balanced = undersample(scaler.transform(labelled), "Class", UNDERSAMPLE_SEED, key=[ROW_ADDRESS])
+    split = random_split(balanced, weights, SPLIT_NAMES, seed, key=[ROW_ADDRESS])
     return scaler, split.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -116,7 +117,7 @@ def fraud_logistic_run(df: DataFrame) -> FraudRun:
 
 def fraud_logistic_ml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card-fraud classifier: logistic regression with intercept on a balanced 80/20 split."""
-    return fraud_logistic_run(cards(spark, data_dir)).metrics
+    return fraud_logistic_run(addressed_cards(spark, data_dir)).metrics
 
 
 def fraud_lbfgs_run(df: DataFrame) -> FraudRun:
@@ -142,7 +143,7 @@ def fraud_lbfgs_run(df: DataFrame) -> FraudRun:
 
 def fraud_logistic_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card-fraud classifier without intercept on a balanced 75/25 split."""
-    return fraud_lbfgs_run(cards(spark, data_dir)).metrics
+    return fraud_lbfgs_run(addressed_cards(spark, data_dir)).metrics
 
 
 def parsed_card_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -185,7 +186,7 @@ def fraud_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three fraud classifiers on one balanced data set and one 80/20 split."""
     weights, seed = ML_SPLIT
-    _, split = balanced_cards(cards(spark, data_dir), weights, seed)
+    _, split = balanced_cards(addressed_cards(spark, data_dir), weights, seed)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     raw = [c if c != "Amount" else "raw_amount" for c in GD_FEATURES]
@@ -406,7 +407,7 @@ def trip_exact_tree_lines_preview(spark: SparkSession, data_dir: str) -> DataFra
 def fraud_logistic_ml_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted pieces of the balanced fraud classifier: Amount mean and sample
     deviation, then the intercept and 30 coefficients, as ``(term, value)``."""
-    run = fraud_logistic_run(cards(spark, data_dir))
+    run = fraud_logistic_run(addressed_cards(spark, data_dir))
     rows = [("amount_mean", float(run.scaler.mean)), ("amount_stddev", float(run.scaler.stddev))]
     rows += [("intercept", float(run.model.intercept))]
     rows += [(f, float(w)) for f, w in zip(run.model.features, run.model.weights)]
@@ -422,7 +423,7 @@ def fraud_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     on its test rows, at probability thresholds 0.1 .. 0.9 (probability above the
     threshold is fraud).  One aggregate computes the counts for every threshold."""
     weights, seed = ML_SPLIT
-    _, split = balanced_cards(cards(spark, data_dir), weights, seed)
+    _, split = balanced_cards(addressed_cards(spark, data_dir), weights, seed)
     model = fit_logistic(split.filter(F.col("split") == "train"), CARD_FEATURES, "Class", fit_intercept=True)
     scored = predict(split.filter(F.col("split") == "test"), model, 0.5, clip=False)
     y, p = F.col("Class"), F.col("probability")

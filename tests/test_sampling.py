@@ -10,6 +10,7 @@ from ridgeway.operators.sampling import (
     shuffle_rows,
     undersample,
 )
+from ridgeway.sources.tables import ROW_ADDRESS, with_row_address
 
 
 @pytest.fixture()
@@ -74,3 +75,46 @@ def test_shuffle_numbers_rows_densely(labelled, rows_per_bucket):
     assert sorted(map(tuple, out.drop("position").collect())) == sorted(map(tuple, labelled.collect()))
     again = {tuple(r)[:-1] + (r["position"],) for r in shuffle_rows(labelled, 2505, rows_per_bucket=rows_per_bucket).collect()}
     assert again == {tuple(r)[:-1] + (r["position"],) for r in out.collect()}
+
+
+@pytest.fixture()
+def table_with_repeats(spark, scratch):
+    """A Parquet table of several row groups in which most rows repeat."""
+    path = f"{scratch}/repeats.parquet"
+    rows = spark.range(40_000).select((F.col("id") % 50).cast("double").alias("x"), (F.col("id") % 40 == 0).cast("int").alias("Class"))
+    rows.coalesce(2).write.option("parquet.block.size", 4096).option("parquet.page.size", 1024).parquet(path)
+    return path
+
+
+def test_draws_by_row_address_ignore_file_splits(spark, table_with_repeats):
+    """The same rows are drawn, and get the same positions, however files are split among tasks."""
+
+    def drawn():
+        rows = with_row_address(spark.read.parquet(table_with_repeats))
+        key = [ROW_ADDRESS]
+        return rows.rdd.getNumPartitions(), [
+            sorted(map(tuple, frame.collect()))
+            for frame in (
+                bernoulli_sample(rows, 0.05, 3, key),
+                undersample(rows, "Class", 3, key),
+                random_split(rows, [0.8, 0.2], ["a", "b"], 3, key),
+                shuffle_rows(rows, 3, rows_per_bucket=9000, key=key),
+            )
+        ]
+
+    option = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(option)
+    parts, whole = drawn()
+    try:
+        spark.conf.set(option, "2000")
+        small_parts, split = drawn()
+    finally:
+        spark.conf.set(option, before)
+    assert small_parts > parts and whole == split
+
+
+def test_shuffle_by_row_address_scatters_repeats(spark, table_with_repeats):
+    rows = with_row_address(spark.read.parquet(table_with_repeats))
+    order = [r.x for r in shuffle_rows(rows, 3, key=[ROW_ADDRESS]).orderBy("position").collect()]
+    neighbours = sum(a == b for a, b in zip(order, order[1:]))
+    assert abs(neighbours - 800) < 6 * math.sqrt(800)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +11,79 @@ from pyspark.sql import functions as F
 from ridgeway.operators.running import ROWS_PER_BUCKET, bucket_count, cumulative_by_value
 
 
-def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column, value)`` pairs, one per non-null cell of the given columns."""
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns]
+# Accuracy of the sketch that brackets a quantile, and how far in rank the bracket reaches
+# to both sides, as a share of all values.  Wider ones are tried if the first misses.
+SKETCH_ACCURACY = 10_000
+MARGINS = (3e-4, 3e-3, 3e-2, 1.0)
+Bracket = tuple[float, float]
+
+
+def _sketched_brackets(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, tuple[int, list[list[Bracket]]]]:
+    """For each column with values their number and, for each margin, a bracket around each quantile."""
+    edges = [min(1.0, max(0.0, p + side * m)) for m in MARGINS[:-1] for p in probs for side in (-1, 1)]
+    values = [F.col(c).cast("double") for c in columns]
+    row = df.agg(
+        *[F.count(v).alias(f"n{i}") for i, v in enumerate(values)],
+        *[F.percentile_approx(v, edges, SKETCH_ACCURACY).alias(f"q{i}") for i, v in enumerate(values)],
+    ).first()
+    out = {}
+    for i, c in enumerate(columns):
+        if row[f"n{i}"]:
+            pairs = list(zip(row[f"q{i}"][::2], row[f"q{i}"][1::2]))
+            levels = [pairs[k : k + len(probs)] for k in range(0, len(pairs), len(probs))]
+            # Spark sorts NaN after all other values.
+            out[c] = row[f"n{i}"], [*levels, [(float("-inf"), float("nan"))]]
+    return out
+
+
+def _folded(value: Column, brackets: Sequence[Bracket]) -> Column:
+    """``value`` if it lies in a bracket, else the end of the bracket below it."""
+    folded = F.lit(float("-inf"))
+    for low, high in sorted(brackets, key=lambda b: b[0]):
+        folded = F.when(value >= F.lit(low), F.greatest(folded, F.least(value, F.lit(high)))).otherwise(folded)
+    return folded
+
+
+def _selected(
+    df: DataFrame, brackets: dict[str, tuple[int, list[Bracket]]], probs: Sequence[float], rows_per_bucket: int
+) -> list:
+    """The values at the ranks around each quantile, found among those in the brackets.
+
+    Values between brackets are folded together before the shuffle; ``missed`` tells that
+    a rank lies among them.
+    """
+    cells = []
+    for c, (_, pairs) in brackets.items():
+        value = F.col(c).cast("double")
+        folded = F.when(value.isNotNull(), _folded(value, pairs))
+        cells.append(F.struct(F.lit(c).alias("column"), folded.alias("value"), (~folded.eqNullSafe(value)).cast("long").alias("outside")))
+    most = max(n for n, _ in brackets.values())
+    counted = cumulative_by_value(
+        df.select(F.inline(F.array(*cells))),
+        "value",
+        {"cnt": F.lit(1).cast("long"), "outside": F.col("outside")},
+        by=["column"],
+        buckets=bucket_count(most, rows_per_bucket),
+        groups_bound=len(brackets),
     )
+
+    def covers(rank: Column) -> Column:
+        return (F.col("cum_cnt") - F.col("cnt") <= rank) & (rank < F.col("cum_cnt"))
+
+    asked = counted.withColumn("p", F.explode(F.array(*[F.lit(p) for p in probs])))
+    rank = F.col("p") * (F.col("tot_cnt") - 1).cast("double")
+    low, high = F.floor(rank), F.ceil(rank)
+    # Within a value, those that were folded into it come last.
+    inside = F.col("cum_cnt") - F.col("outside")
     return (
-        df.select(F.inline(pairs))
-        .filter(F.col("value").isNotNull())
+        asked.where(covers(low) | covers(high))
+        .groupBy("column", "p")
+        .agg(
+            F.max(F.when(covers(low), F.col("value"))).alias("low"),
+            F.max(F.when(covers(high), F.col("value"))).alias("high"),
+            F.max((covers(low) & (low >= inside)) | (covers(high) & (high >= inside))).alias("missed"),
+        )
+        .collect()
     )
 
 
@@ -25,7 +91,6 @@ def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probs: Sequence[float] = (0.25, 0.5, 0.75),
-    rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Linearly interpolated quantiles, as NumPy's default percentile.
@@ -34,55 +99,30 @@ def exact_quantiles(
     for ``p`` let ``h = p (n - 1)``; the quantile is
     ``x_floor(h) + (h - floor(h)) (x_ceil(h) - x_floor(h))``.
 
-    Values are never gathered in one place: a distributed running count over the
-    distinct values (see :mod:`ridgeway.operators.running`) tells which value holds
-    each needed rank, and only those few rows are kept.  ``rows`` (counted when
-    not given) bounds the distinct values per column and sets how many value
-    ranges share that work.  Returns ``(column, p, value, n)``, one row per column
+    Values are selected by rank, without sorting a column.  A first pass sketches a narrow
+    bracket around each quantile.  The second counts the values outside the brackets and
+    sorts only those inside, so that well under one value in a hundred is shuffled.  The
+    counts prove whether a bracket holds its ranks; if one does not, wider ones are tried, up
+    to the whole column.  Returns ``(column, p, value, n)``, one row per column
     with at least one value and p.
     """
     probs = [float(p) for p in probs]
-    n_rows = df.count() if rows is None else rows
-    counted = cumulative_by_value(
-        _long_values(df, columns),
-        "value",
-        {"cnt": F.lit(1).cast("long")},
-        by=["column"],
-        buckets=bucket_count(n_rows, rows_per_bucket),
-        groups_bound=len(columns),
-    )
-
-    def rank_bounds(p: float) -> tuple[Column, Column, Column]:
-        h = F.lit(p) * (F.col("tot_cnt") - 1).cast("double")
-        return h, F.floor(h), F.ceil(h)
-
-    def covers(rank: Column) -> Column:
-        return (F.col("cum_cnt") - F.col("cnt") <= rank) & (rank < F.col("cum_cnt"))
-
-    needed = None
-    for p in probs:
-        _, lo, hi = rank_bounds(p)
-        cond = covers(lo) | covers(hi)
-        needed = cond if needed is None else needed | cond
-    few = counted.filter(needed).withColumn("p", F.explode(F.array(*[F.lit(p) for p in probs])))
-    h = F.col("p") * (F.col("tot_cnt") - 1).cast("double")
-    lo, hi = F.floor(h), F.ceil(h)
-    picked = (
-        few.filter(covers(lo) | covers(hi))
-        .groupBy("column", "p")
-        .agg(
-            F.max(F.when(covers(lo), F.col("value"))).alias("_lo"),
-            F.max(F.when(covers(hi), F.col("value"))).alias("_hi"),
-            F.max("tot_cnt").alias("n"),
-            F.max(h).alias("_h"),
-        )
-    )
-    return picked.select(
-        "column",
-        "p",
-        (F.col("_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_hi") - F.col("_lo"))).alias("value"),
-        F.col("n").cast("long").alias("n"),
-    )
+    schema = "column string, p double, value double, n bigint"
+    sketched = _sketched_brackets(df, columns, probs)
+    found: list[tuple[str, float, float, int]] = []
+    open_columns = {c: next(i for i, m in enumerate(MARGINS) if m * n >= 3 or m == 1) for c, (n, _) in sketched.items()}
+    while open_columns:
+        brackets = {c: (sketched[c][0], sketched[c][1][level]) for c, level in open_columns.items()}
+        rows = _selected(df, brackets, probs, rows_per_bucket)
+        missed = {r["column"] for r in rows if r["missed"]}
+        for r in rows:
+            if r["column"] not in missed:
+                n = sketched[r["column"]][0]
+                part = r["p"] * (n - 1) - math.floor(r["p"] * (n - 1))
+                step = part * (r["high"] - r["low"]) if part else 0.0
+                found.append((r["column"], r["p"], r["low"] + step, n))
+        open_columns = {c: level + 1 for c, level in open_columns.items() if c in missed}
+    return df.sparkSession.createDataFrame(found, schema)
 
 
 def exact_quantile_values(df: DataFrame, column: str, probs: Sequence[float]) -> tuple[list[float], int]:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridgeway.operators.cleaning import drop_incomplete, keep_positive, remove_outliers
+from ridgeway.operators import quantiles
 from ridgeway.operators.quantiles import approx_quantiles, exact_quantiles
 from ridgeway.operators.running import cumulative_by_value
 
@@ -91,3 +92,45 @@ def test_sketched_quartiles_meet_rank_bound(spark):
 def test_keep_positive_rejects_null_and_nan(spark):
     df = spark.createDataFrame([(1.0, 1), (0.0, 1), (None, 1), (float("nan"), 1), (2.0, 0)], "d double, p int")
     assert keep_positive(df, ["d", "p"]).count() == 1
+
+
+def _numpy_quantiles(df, probs):
+    columns = {c: np.array([r[0] for r in df.select(c).collect() if r[0] is not None], float) for c in df.columns}
+    return {(c, p): float(np.percentile(x, 100 * p)) for c, x in columns.items() for p in probs}
+
+
+@pytest.fixture(scope="module")
+def long_columns(spark):
+    """Skewed, constant, repeated and mostly null columns of 60,000 rows."""
+    u = F.rand(11)
+    return spark.range(0, 60_000, 1, 6).select(
+        F.exp(8 * u).alias("skewed"),
+        F.lit(4.5).alias("constant"),
+        F.floor(3 * u).cast("double").alias("repeated"),
+        F.when(F.col("id") % 1000 == 0, -F.col("id").cast("double")).alias("rare"),
+    ).persist()
+
+
+def test_quantiles_of_long_columns_equal_numpy(long_columns):
+    probs = [0.0, 0.25, 0.333, 0.75, 1.0]
+    got = {(r["column"], r["p"]): r["value"] for r in exact_quantiles(long_columns, long_columns.columns, probs).collect()}
+    assert got == pytest.approx(_numpy_quantiles(long_columns, probs), rel=1e-12)
+
+
+def test_missed_brackets_are_widened(long_columns, monkeypatch):
+    """A sketch that is off by far costs further passes, not the result."""
+    sketch = quantiles._sketched_brackets
+
+    def shifted(*args):
+        return {c: (n, [[(a * 1.5, b * 1.5) for a, b in level] for level in levels]) for c, (n, levels) in sketch(*args).items()}
+
+    monkeypatch.setattr(quantiles, "_sketched_brackets", shifted)
+    df = long_columns.select("skewed", "rare")
+    got = {(r["column"], r["p"]): r["value"] for r in exact_quantiles(df, df.columns, [0.25, 0.6]).collect()}
+    assert got == pytest.approx(_numpy_quantiles(df, [0.25, 0.6]), rel=1e-12)
+
+
+def test_only_values_near_the_quantiles_are_sorted(long_columns):
+    n, levels = quantiles._sketched_brackets(long_columns, ["skewed"], [0.25, 0.75])["skewed"]
+    folded = long_columns.select(quantiles._folded(F.col("skewed"), levels[0]).alias("x"))
+    assert folded.distinct().count() < 0.01 * n

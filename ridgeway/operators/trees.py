@@ -5,10 +5,9 @@ Both kinds end up as a :class:`RegressionTree`: a node table numbered like a hea
 prediction expression built from it, so scoring never leaves the JVM.
 
 The exact tree considers every threshold between adjacent distinct values of every
-feature.  It grows one level at a time: all open nodes of a level are searched in
-one distributed pass (feature values aggregated per node, running label sums over
-the sorted values), and only one winning split per node reaches the driver.  A
-depth-5 tree therefore costs five passes, however many rows there are.
+feature.  It grows one level at a time: all open nodes of a level are searched together
+(see :mod:`ridgeway.operators.splits`), and only one winning split per node reaches the
+driver.  The number of passes therefore follows the tree's depth, not its nodes or rows.
 """
 
 from __future__ import annotations
@@ -22,12 +21,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeway.operators.running import ROWS_PER_BUCKET, bucket_count, cumulative_by_value
-from ridgeway.session import BROADCAST_ROW_LIMIT, join_small
-
-# Candidate scores closer than this relative amount count as equal; the lowest
-# feature position, then the lowest threshold, wins among equals.
-TIE_TOLERANCE = 1e-9
+from ridgeway.operators.splits import RANGES, RangedRows, best_level_splits
 
 NODE_TABLE_SCHEMA = (
     "node_id bigint, depth int, is_leaf boolean, feature string, threshold double, "
@@ -153,215 +147,10 @@ def preview_predictions(
 
 
 # ---------------------------------------------------------------------------
-# Exact split search
+# Exact trees
 # ---------------------------------------------------------------------------
 
 
-def _by_node(node: Column, values: Mapping[int, float], default: float = 0.0) -> Column:
-    """A per-node constant as a ``CASE`` over the node id (few nodes per level)."""
-    expr = F.lit(float(default))
-    for i, v in values.items():
-        expr = F.when(node == F.lit(i), F.lit(float(v))).otherwise(expr)
-    return expr
-
-
-def _node_value_totals(
-    rows: DataFrame,
-    columns: Sequence[Column],
-    first_position: int,
-    label: str,
-    node: str | None,
-    centers: Mapping[int, float] | None,
-    buckets: int | None,
-) -> DataFrame:
-    """Running label sums over the sorted distinct values of each column, per node."""
-    node_col = F.col(node) if node else F.lit(1).cast("long")
-    centre = _by_node(node_col, centers or {}, 0.0)
-    y = F.col(label).cast("double") - centre
-    pairs = F.array(
-        *[F.struct(F.lit(first_position + i).alias("position"), c.alias("value")) for i, c in enumerate(columns)]
-    )
-    exploded = rows.select(node_col.alias("node"), y.alias("_y"), F.inline(pairs))
-    if buckets is None:
-        buckets = bucket_count(rows.count())
-    return cumulative_by_value(
-        exploded,
-        "value",
-        {"cnt": F.lit(1).cast("long"), "s": F.col("_y"), "s2": F.col("_y") * F.col("_y")},
-        by=["node", "position"],
-        buckets=buckets,
-        groups_bound=max(1, len(centers or {})) * len(columns),
-    )
-
-
-def _candidate_columns(features: Sequence[str], centers: Mapping[int, float] | None) -> dict[str, Column]:
-    """Split statistics of a running-totals row, taken as the boundary after its value."""
-    nl = F.col("cum_cnt")
-    nr = F.col("tot_cnt") - F.col("cum_cnt")
-    sl = F.col("cum_s")
-    sr = F.col("tot_s") - F.col("cum_s")
-    # Divisions are null-safe: the optimizer may evaluate them before the side-size filter.
-    ss_left = F.col("cum_s2") - F.try_divide(sl * sl, nl)
-    ss_right = (F.col("tot_s2") - F.col("cum_s2")) - F.try_divide(sr * sr, nr)
-    mid = (F.col("value") + F.col("next_value")) / 2.0
-    centre = _by_node(F.col("node"), centers or {}, 0.0)
-    return {
-        "node": F.col("node").cast("long"),
-        "feature": F.when(
-            F.col("position") > 0, F.element_at(F.array(*[F.lit(f) for f in features]), F.col("position"))
-        ),
-        "position": F.col("position").cast("int"),
-        "threshold": F.when(mid >= F.col("next_value"), F.col("value")).otherwise(mid),
-        "left_rows": nl.cast("long"),
-        "right_rows": nr.cast("long"),
-        "score": F.try_divide(ss_left + ss_right, F.col("tot_cnt")),
-        "left_mean": centre + F.try_divide(sl, nl),
-        "right_mean": centre + F.try_divide(sr, nr),
-        "left_sse": ss_left,
-        "right_sse": ss_right,
-    }
-
-
-def _legal(min_instances: int) -> Column:
-    nr = F.col("tot_cnt") - F.col("cum_cnt")
-    return F.col("next_value").isNotNull() & (F.col("cum_cnt") >= min_instances) & (nr >= min_instances)
-
-
-WINNER_FIELDS = [
-    "position",
-    "threshold",
-    "feature",
-    "left_rows",
-    "right_rows",
-    "score",
-    "left_mean",
-    "right_mean",
-    "left_sse",
-    "right_sse",
-]
-
-
-def split_candidates(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    min_instances: int = 1,
-    node: str | None = None,
-    centers: Mapping[int, float] | None = None,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Every legal split of every node, with side sizes and weighted variance.
-
-    For each node and feature, with ``v_1 < .. < v_m`` the distinct values, the
-    threshold between ``v_i`` and ``v_(i+1)`` is their midpoint (``v_i`` when the
-    midpoint rounds up to ``v_(i+1)``); rows with ``value <= threshold`` go left.
-    Splits leaving fewer than ``min_instances`` rows on a side are dropped.
-    ``score = (SS_left + SS_right) / n``, SS a side's sum of squared deviations
-    from its own mean.
-
-    Label sums are taken about a per-node centre (the node mean when given), which
-    keeps the sums of squares free of cancellation at any row count.  ``buckets``
-    sets how many value ranges share each (node, feature) running total; by
-    default it follows the row count.
-
-    Returns ``node, feature, position (1-based), threshold, left_rows, right_rows,
-    score, left_mean, right_mean, left_sse, right_sse``; ``node`` is 1 when no node
-    column is given.
-    """
-    totals = _node_value_totals(
-        rows, [F.col(f).cast("double") for f in features], 1, label, node, centers, buckets
-    )
-    cols = _candidate_columns(features, centers)
-    return totals.filter(_legal(min_instances)).select(*[c.alias(n) for n, c in cols.items()])
-
-
-def _node_minimum(rows: DataFrame, score: Column, nodes_bound: int | None) -> DataFrame:
-    """Add ``_best``, the least ``score`` of the row's node.
-
-    A grouped minimum (one row per node) joined back, rather than a window: a
-    level with a single node would otherwise become one unpartitioned window over
-    every candidate.  The per-node table is broadcast when its bound is known to
-    be small, else after counting it.
-    """
-    best = rows.groupBy("node").agg(F.min(score).alias("_best"))
-    if nodes_bound is not None and nodes_bound <= BROADCAST_ROW_LIMIT:
-        return rows.join(F.broadcast(best), "node")
-    return join_small(rows, best, "node")
-
-
-def best_splits(
-    candidates: DataFrame, tolerance: float = TIE_TOLERANCE, nodes_bound: int | None = None
-) -> DataFrame:
-    """Per node, the candidate of least score; near-equal scores go to the lowest
-    feature position, then the lowest threshold.  ``nodes_bound`` bounds the
-    number of nodes when known."""
-    tied = _node_minimum(candidates, F.col("score"), nodes_bound).filter(
-        F.col("score") <= F.col("_best") + F.lit(tolerance) * F.abs(F.col("_best"))
-    )
-    win = tied.groupBy("node").agg(F.min(F.struct(*WINNER_FIELDS)).alias("w"))
-    return win.select("node", *[F.col(f"w.{c}").alias(c) for c in WINNER_FIELDS])
-
-
-def search_level(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    min_instances: int,
-    node: str,
-    centers: Mapping[int, float],
-    buckets: int,
-    tolerance: float = TIE_TOLERANCE,
-) -> list:
-    """One pass over a tree level: per node, its statistics and its best split.
-
-    The label is sorted alongside the features (as position 0), so the same
-    running totals give each node's exact number of distinct labels (purity), row
-    count, mean and sum of squared deviations.  Returns (collected, one per node)
-    ``node, labels, rows, mean, sse`` and the winner's fields (null when the node
-    has no legal split).  The scored candidates are persisted for the pass, since
-    both the per-node minimum and the selection read them.
-    """
-    columns = [F.col(label).cast("double")] + [F.col(f).cast("double") for f in features]
-    totals = _node_value_totals(rows, columns, 0, label, node, centers, buckets)
-    cand = _candidate_columns(features, centers)
-    legal = (F.col("position") > 0) & _legal(min_instances)
-    scored = totals.filter((F.col("position") == 0) | legal).select(
-        *[c.alias(n) for n, c in cand.items()],
-        legal.alias("_legal"),
-        F.col("tot_cnt"),
-        F.col("tot_s"),
-        F.col("tot_s2"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    keep = (F.col("position") == 0) | (
-        F.col("_legal") & (F.col("score") <= F.col("_best") + F.lit(tolerance) * F.abs(F.col("_best")))
-    )
-    is_label = F.col("position") == 0
-    grouped = (
-        _node_minimum(scored, F.when(F.col("_legal"), F.col("score")), len(centers))
-        .filter(keep)
-        .groupBy("node")
-        .agg(
-            F.min(F.when(F.col("_legal"), F.struct(*WINNER_FIELDS))).alias("w"),
-            F.count(F.when(is_label, 1)).alias("labels"),
-            F.max(F.when(is_label, F.col("tot_cnt"))).alias("rows"),
-            F.max(F.when(is_label, F.col("tot_s"))).alias("_s"),
-            F.max(F.when(is_label, F.col("tot_s2"))).alias("_s2"),
-        )
-    )
-    centre = _by_node(F.col("node"), centers, 0.0)
-    try:
-        return grouped.select(
-            "node",
-            "labels",
-            "rows",
-            (centre + F.col("_s") / F.col("rows")).alias("mean"),
-            (F.col("_s2") - F.col("_s") * F.col("_s") / F.col("rows")).alias("sse"),
-            *[F.col(f"w.{c}").alias(c) for c in WINNER_FIELDS],
-        ).collect()
-    finally:
-        scored.unpersist()
-
-
 def _route(splits: Mapping[int, tuple[str, float]], node_id: int = 1) -> Column:
     """Node reached by a row when following ``splits`` from ``node_id``."""
     if node_id not in splits:
@@ -378,7 +167,7 @@ def fit_exact_tree(
     label: str,
     max_depth: int = 5,
     min_instances: int = 1,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    ranges: int = RANGES,
 ) -> RegressionTree:
     """Grow an exact variance-reduction regression tree.
 
@@ -387,52 +176,37 @@ def fit_exact_tree(
     best split even when the gain is zero.  Leaves predict their rows' mean label.
     Feature values must not be null.
 
-    The training rows are persisted once.  Each level routes them with an
-    expression built from the splits chosen so far and, in one distributed pass,
-    both measures the level's nodes (the label rides along as one more sorted
-    column, giving exact distinct-label counts, sizes and sums) and finds every
-    open node's best split; only one row per node reaches the driver.  Nodes at
+    The training rows are persisted once.  Each level routes them with an expression built
+    from the splits chosen so far, measures its nodes and finds their best splits; only one
+    row per node reaches the driver.  Nodes at
     the maximum depth take their sizes and sums from their parent's split.  The
     rows' lineage is a scan and filters, so recomputing a lost partition is cheap.
+    ``ranges``, the value ranges that a search first weighs, changes only the cost.
     """
     min_instances = max(1, int(min_instances))
     features = list(features)
-    base = df.select(
-        *[F.col(f).cast("double").alias(f) for f in features],
-        F.col(label).cast("double").alias("_label"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    base = RangedRows(df, features, label, ranges)
     nodes: list[TreeNode] = []
     splits: dict[int, tuple[str, float]] = {}
     try:
-        root = base.agg(F.count(F.lit(1)).alias("rows"), F.avg("_label").alias("mean")).first()
-        if not root["rows"]:
+        if not base.n:
             raise ValueError("cannot grow a tree on no rows")
-        centres = {1: float(root["mean"])}
+        centres = {1: float(base.mean)}
         known: dict[int, tuple[int, float, float]] = {}
         frontier = [1]
         depth = 0
-        largest = int(root["rows"])
         while frontier:
             if depth >= max_depth:
                 for i in frontier:
                     rows, mean, sse = known[i]
                     nodes.append(TreeNode(i, depth, True, None, None, None, rows, mean, sse))
                 break
-            level = base.withColumn("_node", _route(splits)).filter(F.col("_node").isin(frontier))
-            found = search_level(
-                level,
-                features,
-                "_label",
-                min_instances,
-                node="_node",
-                centers=centres,
-                buckets=bucket_count(largest, rows_per_bucket),
-            )
+            found = best_level_splits(base, _route(splits), {i: centres[i] for i in frontier}, min_instances)
             node_stats = {int(r["node"]): r for r in found}
             next_frontier = []
             for i in sorted(node_stats):
                 st = node_stats[i]
-                w = st if st["labels"] > 1 and st["position"] is not None else None
+                w = st if not st["pure"] and st["position"] is not None else None
                 nodes.append(
                     TreeNode(
                         node_id=i,
@@ -454,7 +228,6 @@ def fit_exact_tree(
                     known[child] = (int(w[f"{side}_rows"]), float(w[f"{side}_mean"]), max(float(w[f"{side}_sse"]), 0.0))
                     next_frontier.append(child)
             frontier = sorted(next_frontier)
-            largest = max((known[c][0] for c in frontier), default=0)
             depth += 1
     finally:
         base.unpersist()

@@ -18,15 +18,14 @@ from ridgeway.operators.features import (
 from ridgeway.operators.metrics import regression_metrics
 from ridgeway.operators.quantiles import approx_quantiles, exact_quantiles
 from ridgeway.operators.sampling import assign_folds, random_split
+from ridgeway.operators.splits import RangedRows, best_level_splits, split_candidates
 from ridgeway.operators.stats import label_stats
 from ridgeway.operators.trees import (
     RegressionTree,
-    best_splits,
     fit_binned_tree,
     fit_exact_tree,
     preview_predictions,
     score_by_id,
-    split_candidates,
 )
 from ridgeway.operators.tuning import cross_validate_tree, parameter_grid
 from ridgeway.session import fresh_path
@@ -187,21 +186,29 @@ def trip_label_stats_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def root_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_candidates(cleaned_trip_rows(spark, data_dir), TREE_FEATURES, LABEL, MIN_INSTANCES)
-
-
 def trip_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every legal root split of the cleaned trips, with side sizes and weighted variance."""
-    return root_candidates(spark, data_dir).select(
+    return split_candidates(cleaned_trip_rows(spark, data_dir), TREE_FEATURES, LABEL, MIN_INSTANCES).select(
         "feature", "position", "threshold", "left_rows", "right_rows", "score"
     )
 
 
 def trip_best_root_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best exact root split of the cleaned trips."""
-    return best_splits(root_candidates(spark, data_dir), nodes_bound=1).select(
-        "feature", "position", "threshold", "left_rows", "right_rows", "score", "left_mean", "right_mean"
+    rows = RangedRows(cleaned_trip_rows(spark, data_dir), TREE_FEATURES, LABEL)
+    try:
+        found = best_level_splits(rows, F.lit(1).cast("long"), {1: rows.mean}, MIN_INSTANCES) if rows.n else []
+    finally:
+        rows.unpersist()
+    columns = ["feature", "position", "threshold", "left_rows", "right_rows", "score", "left_mean", "right_mean"]
+    return spark.createDataFrame(
+        [
+            (r["feature"], *(int(r[c]) if c in ("position", "left_rows", "right_rows") else float(r[c]) for c in columns[1:]))
+            for r in found
+            if r["feature"] is not None
+        ],
+        "feature string, position int, threshold double, left_rows bigint, right_rows bigint, score double, "
+        "left_mean double, right_mean double",
     )
 
 

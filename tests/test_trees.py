@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeway.operators.trees import best_splits, fit_binned_tree, fit_exact_tree, split_candidates
+from ridgeway.operators.splits import RangedRows, best_level_splits, best_splits, split_candidates
+from ridgeway.operators.trees import fit_binned_tree, fit_exact_tree
 
 
 def brute_force_tree(X, y, max_depth, min_instances):
@@ -69,8 +70,8 @@ def test_xor_is_fitted_exactly_even_at_zero_first_gain(spark):
     assert len(binned.nodes) == 1
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 25])
-def test_exact_tree_matches_brute_force(spark, rows_per_bucket):
+@pytest.mark.parametrize("ranges", [1024, 7, 2])
+def test_exact_tree_matches_brute_force(spark, ranges):
     rng = np.random.default_rng(7)
     n = 300
     X = np.column_stack([
@@ -80,7 +81,7 @@ def test_exact_tree_matches_brute_force(spark, rows_per_bucket):
     ])
     y = np.round(3 * X[:, 0] + 10 * (X[:, 1] > 0.3) + rng.normal(0, 1, n), 0)
     df, names = _frame(spark, X, y)
-    tree = fit_exact_tree(df, names, "y", max_depth=3, min_instances=5, rows_per_bucket=rows_per_bucket)
+    tree = fit_exact_tree(df, names, "y", max_depth=3, min_instances=5, ranges=ranges)
     expected = brute_force_tree(X, y, 3, 5)
     got = {nd.node_id: nd for nd in tree.nodes}
     assert set(got) == set(expected)
@@ -132,3 +133,23 @@ def test_binned_tree_laws(spark):
             assert by_id[2 * n.node_id].rows + by_id[2 * n.node_id + 1].rows == n.rows
     for r in tree.predict(df).groupBy("prediction").agg(F.avg("y").alias("m")).collect():
         assert r["m"] == pytest.approx(r["prediction"])
+
+
+def test_best_splits_of_long_skewed_columns(spark):
+    """The bounded search finds what listing all splits finds, from a small part of the values."""
+    rng = np.random.default_rng(9)
+    n = 20_000
+    X = np.column_stack([np.exp(rng.normal(0, 2, n)), rng.random(n), np.where(rng.random(n) < 0.5, 0.0, rng.random(n))])
+    y = np.round(100 * (X[:, 0] > 3) + np.exp(rng.normal(0, 1, n)), 3)
+    df, names = _frame(spark, X, y)
+    df = df.withColumn("node", F.when(F.col("f1") < 0.1, 2).otherwise(3).cast("long")).persist()
+    expected = {r["node"]: r for r in best_splits(split_candidates(df, names, "y", 20, node="node")).collect()}
+    ranged = RangedRows(df, names, "y", ranges=64)
+    node = F.when(F.col("f1") < 0.1, 2).otherwise(3).cast("long")
+    found = {r["node"]: r for r in best_level_splits(ranged, node, {2: 30.0, 3: 30.0}, 20)}
+    assert set(found) == {2, 3}
+    for i, e in expected.items():
+        assert (found[i]["feature"], found[i]["threshold"], found[i]["left_rows"]) == (e["feature"], e["threshold"], e["left_rows"])
+        assert found[i]["score"] == pytest.approx(e["score"])
+    ranged.unpersist()
+    df.unpersist()

@@ -17,10 +17,10 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgeway.operators.ranges import cut_into_ranges
 from ridgeway.operators.running import bucket_count, cumulative_by_value
 from ridgeway.session import BROADCAST_ROW_LIMIT, join_small
 
@@ -185,20 +185,11 @@ class RangedRows:
     def __init__(self, df: DataFrame, features: Sequence[str], label: str, ranges: int = RANGES) -> None:
         self.features = list(features)
         df = df.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias("_label"))
-        # One array as text: building it from literals costs a call to the JVM for each.
-        cuts = F.expr(f"array({', '.join(f'{i / ranges}D' for i in range(1, ranges))})")
-        edges = df.agg(
-            F.count(F.lit(1)).alias("n"), F.avg("_label").alias("mean"),
-            *[F.percentile_approx(f, cuts, 2 * ranges).alias(f"e{i}") for i, f in enumerate(features)],
-        ).first()
-        self.n, self.mean = edges["n"], edges["mean"]
-        splits = [
-            [float("-inf"), *sorted({e for e in edges[f"e{i}"] or [] if abs(e) < float("inf")} or {0.0}), float("inf")]
-            for i in range(len(self.features))
-        ]
+        totals = [F.count(F.lit(1)).alias("n"), F.avg("_label").alias("mean")]
         names = [f"_range{i}" for i in range(len(self.features))]
-        cutter = Bucketizer(splitsArray=splits, inputCols=self.features, outputCols=names, handleInvalid="keep")
-        self.rows = cutter.transform(df).withColumns({n: F.col(n).cast("int") for n in names}).persist(StorageLevel.MEMORY_AND_DISK)
+        rows, sketch = cut_into_ranges(df, self.features, names, ranges, totals)
+        self.n, self.mean = sketch["n"], sketch["mean"]
+        self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     def unpersist(self) -> None:
         self.rows.unpersist()

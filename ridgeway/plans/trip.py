@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ridgeway.functions.calendar import calendar_columns
 from ridgeway.operators.cleaning import keep_positive, present, remove_outliers
+from ridgeway.operators.drift import distribution_gaps
 from ridgeway.operators.features import (
     TREE_FEATURES,
     complete_trips,
@@ -349,3 +350,9 @@ def trip_request_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "trip-request-predictions")
     write_predictions(scored, out, "id", LABEL, mode="overwrite")
     return spark.read.schema("id string, trip_duration double").option("header", True).csv(out)
+
+
+def trip_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the requests' distribution of each model feature is from the training trips'."""
+    gaps = distribution_gaps(featurised(trips(spark, data_dir)), featurised(requests(spark, data_dir)), TREE_FEATURES)
+    return gaps.withColumnsRenamed({"column": "feature", "left_rows": "trip_rows", "right_rows": "request_rows"})

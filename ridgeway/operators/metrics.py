@@ -88,6 +88,42 @@ def score_auc(df: DataFrame, label: str, score: str, rows_per_bucket: int = ROWS
     )
 
 
+def precision_recall_curve(df: DataFrame, label: str, score: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """One point for each distinct score, taken as the threshold from which on rows count as positive.
+
+    Returns ``threshold, predicted_positives, true_positives, precision, recall``; recall is null
+    without positives.  Counts run from the highest score down, spread over ranges of scores,
+    so that no task sees all of them.  Rows without a 0/1 label or a score are ignored.
+    """
+    y = F.col(label)
+    rows = df.where(y.isin(0, 1)).select((-F.col(score)).alias("_below"), (y == 1).cast("long").alias("_positive"))
+    counted = cumulative_by_value(
+        rows,
+        "_below",
+        {"rows": F.lit(1).cast("long"), "positives": F.col("_positive")},
+        buckets=bucket_count(rows.count(), rows_per_bucket),
+    )
+    return counted.select(
+        (-F.col("_below")).alias("threshold"),
+        F.col("cum_rows").alias("predicted_positives"),
+        F.col("cum_positives").alias("true_positives"),
+        (F.col("cum_positives") / F.col("cum_rows")).alias("precision"),
+        F.try_divide("cum_positives", "tot_positives").alias("recall"),
+        # The point before, from which the area under the curve grows to this one.
+        F.try_divide(F.col("cum_positives") - F.col("positives"), F.col("cum_rows") - F.col("rows")).alias("_precision_before"),
+        F.try_divide(F.col("cum_positives") - F.col("positives"), "tot_positives").alias("_recall_before"),
+    )
+
+
+def precision_recall_area(curve: DataFrame) -> float | None:
+    """The area under a :func:`precision_recall_curve`, joined by straight lines.
+
+    It starts at recall 0 with the precision of the highest score.  None without positives.
+    """
+    height = (F.col("precision") + F.coalesce("_precision_before", "precision")) / 2
+    return curve.agg(F.sum((F.col("recall") - F.col("_recall_before")) * height)).first()[0]
+
+
 def regression_metrics(
     df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,6 +3,7 @@ cleaning, quartiles, exact and binned regression trees, and scoring."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,7 @@ from ridgeway.operators.trees import (
     score_by_id,
 )
 from ridgeway.operators.tuning import cross_validate_tree, parameter_grid
-from ridgeway.session import fresh_path
-from ridgeway.sources.csv_files import write_predictions
+from ridgeway.sources.outputs import RunOutput, job_folder
 from ridgeway.sources.tables import TRIP_COORDINATES, read_table
 
 TRIPS_TABLE = "taxi_trips"
@@ -343,16 +343,43 @@ def score_requests(df: DataFrame, tree: RegressionTree, weekday_coding: str = "m
     return score_by_id(with_trip_features(df, weekday_coding), tree, "id", LABEL)
 
 
-def trip_request_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request scored by the exact tree, written as CSV ``id,trip_duration`` and read back."""
+def trip_request_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every request scored by the exact tree, written as CSV ``id,trip_duration`` and read back.
+
+    The predictions of the newest complete run replace earlier ones (see
+    :class:`ridgeway.sources.outputs.RunOutput`).
+    """
     tree = exact_tree(cleaned_trip_rows(spark, data_dir))
-    scored = score_requests(requests(spark, data_dir), tree)
-    out = fresh_path(spark, "trip-request-predictions")
-    write_predictions(scored, out, "id", LABEL, mode="overwrite")
-    return spark.read.schema("id string, trip_duration double").option("header", True).csv(out)
+    out = RunOutput(spark, job_folder(spark, "trip-request-predictions", output))
+    written = out.predictions(score_requests(requests(spark, data_dir), tree), "id", LABEL)
+    out.publish()
+    return written
 
 
 def trip_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the requests' distribution of each model feature is from the training trips'."""
     gaps = distribution_gaps(featurised(trips(spark, data_dir)), featurised(requests(spark, data_dir)), TREE_FEATURES)
     return gaps.withColumnsRenamed({"column": "feature", "left_rows": "trip_rows", "right_rows": "request_rows"})
+
+
+def trip_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the exact tree on each month's trips, when fences and tree know only earlier ones.
+
+    The featurised trips are read once and kept; each month's training set is a filter on them.
+    """
+    month = F.trunc("pickup_datetime", "month").alias("pickup_month")
+    rows = featurised(complete_trips(trips(spark, data_dir))).select(month, *TREE_FEATURES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    report = []
+    try:
+        months = sorted(r["pickup_month"] for r in rows.select("pickup_month").distinct().collect())
+        for start in months[1:]:
+            kept, fences = remove_outliers(rows.where(F.col("pickup_month") < F.lit(start)), EXACT_FENCE_ORDER, "exact")
+            validation = rows.where(F.col("pickup_month") == F.lit(start))
+            for fence in fences:
+                validation = validation.where(fence.keep())
+            tree = exact_tree(kept)
+            m = regression_metrics(tree.predict(validation), LABEL, "prediction").first()
+            report.append((start, tree.node(1).rows, m["rows"], m["rmse"], m["mae"], m["r2"]))
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(report, "month date, train_rows bigint, validation_rows bigint, rmse double, mae double, r2 double")

@@ -50,7 +50,6 @@ from ridgeway.plans.trip import (
     score_requests,
     trips,
 )
-from ridgeway.session import fresh_path
 from ridgeway.sources.csv_lines import (
     LINE_KEYS,
     card_line_records,
@@ -59,7 +58,7 @@ from ridgeway.sources.csv_lines import (
     trip_request_line_records,
     valid_records,
 )
-from ridgeway.sources.csv_files import write_predictions
+from ridgeway.sources.outputs import RunOutput, job_folder
 from ridgeway.sources.tables import CARD_FEATURES, ROW_ADDRESS
 
 UNDERSAMPLE_SEED = 2505
@@ -135,8 +134,7 @@ def fraud_lbfgs_run(df: DataFrame) -> FraudRun:
         "weighted_recall",
         "weighted_f1",
     )
-    metrics = metrics.persist()
-    metrics.count()
+    metrics = df.sparkSession.createDataFrame(metrics.collect(), metrics.schema)
     split.unpersist()
     return FraudRun(scaler, model, metrics, {})
 
@@ -146,36 +144,30 @@ def fraud_logistic_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_lbfgs_run(addressed_cards(spark, data_dir)).metrics
 
 
-def parsed_card_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Valid card lines with the 29 features as columns, and the quarantined lines."""
-    records = card_line_records(line_table(spark, data_dir, CARD_LINES_TABLE)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+def fraud_gradient_descent_run(spark: SparkSession, data_dir: str, output: str | None = None) -> FraudRun:
+    """Parse raw card lines, undersample, fit 100 gradient steps and measure
+    accuracy on the balanced rows (probability >= 0.5 is fraud).  Lines that cannot be
+    parsed are written to the table ``quarantine``, with a reason."""
+    out = RunOutput(spark, job_folder(spark, "fraud-gradient-descent", output))
+    records = card_line_records(line_table(spark, data_dir, CARD_LINES_TABLE)).persist(StorageLevel.MEMORY_AND_DISK)
     valid = valid_records(records).select(
         *LINE_KEYS,
         F.col("label").cast("int").alias("Class"),
         *[F.col("features")[i].alias(c) for i, c in enumerate(GD_FEATURES)],
     )
-    return valid, quarantined_records(records)
-
-
-def fraud_gradient_descent_run(spark: SparkSession, data_dir: str) -> FraudRun:
-    """Parse raw card lines, undersample, fit 100 gradient steps and measure
-    accuracy on the balanced rows (probability >= 0.5 is fraud)."""
-    valid, quarantine = parsed_card_lines(spark, data_dir)
+    quarantine = out.table("quarantine", quarantined_records(records))
     # lines have a key (file, line number), so the draw is a keyed hash independent of layout
     balanced = undersample(valid, "Class", UNDERSAMPLE_SEED, key=LINE_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_gradient_descent(balanced, GD_FEATURES, "Class")
     scored = predict(balanced, model, 0.5, inclusive=True)
-    metrics = scored.agg(
+    metrics = out.table("metrics", scored.agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count(F.when(F.col("Class") == 1, 1)).cast("long").alias("positives"),
         F.avg((F.col("prediction") == F.col("Class")).cast("double")).alias("accuracy"),
-    )
-    metrics = metrics.persist()
-    metrics.count()
+    ))
     balanced.unpersist()
-    return FraudRun(None, model, metrics, {"quarantine": quarantine})
+    records.unpersist()
+    return FraudRun(None, model, metrics, {"quarantine": quarantine, "output": out.publish()})
 
 
 def fraud_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,19 +239,16 @@ def trip_cv_run(spark: SparkSession, data_dir: str, output: str | None = None) -
     )
     tree = cv.model
     split = random_split(cleaned, [0.8, 0.2], ["train", "validation"], TRIP_SPLIT_SEED, key=["id"])
-    metrics = regression_metrics(tree.predict(split), LABEL, "prediction", by=["split"]).persist()
-    metrics.count()
+    out = RunOutput(spark, job_folder(spark, "trip-duration-cross-validated", output))
+    metrics = out.table("metrics", regression_metrics(tree.predict(split), LABEL, "prediction", by=["split"]))
     cleaned.unpersist()
-    scored = score_requests(requests(spark, data_dir), tree, "sunday1")
-    out = output or fresh_path(spark, "trip-cv-predictions")
-    write_predictions(scored, out, "id", LABEL, mode="overwrite")
-    written = spark.read.schema("id string, trip_duration double").option("header", True).csv(out)
+    written = out.predictions(score_requests(requests(spark, data_dir), tree, "sunday1"), "id", LABEL)
     extra = {
         "fold_metrics": cv.fold_metrics,
         "importances": tree.importances_frame(spark),
         "summary": tree.summary(),
         "params": cv.best_params,
-        "output": out,
+        "output": out.publish(),
     }
     return TripRun(tree, fences, metrics, written, extra)
 
@@ -282,21 +271,20 @@ def parsed_trip_lines(spark: SparkSession, data_dir: str):
 def trip_binned_run(spark: SparkSession, data_dir: str, output: str | None = None) -> TripRun:
     """From raw lines: keep positive trips, exact fences on distance then duration,
     fit a binned tree on nine features of a random 80%, evaluate on the rest and
-    write the test-file predictions as one CSV file."""
+    write the test-file predictions as one CSV file, and the rejected lines of all files to
+    the table ``quarantine``."""
+    out = RunOutput(spark, job_folder(spark, "trip-duration-binned-tree", output))
     train_rows, test_rows, quarantine, held = parsed_trip_lines(spark, data_dir)
     base = keep_positive(train_rows, POSITIVE_COLUMNS)
     cleaned, fences = remove_outliers(base, EXACT_FENCE_ORDER, "exact")
     split = random_split(cleaned, [0.8, 0.2], ["train", "validation"], TRIP_SPLIT_SEED, key=LINE_KEYS)
     tree = fit_binned_tree(split.filter(F.col("split") == "train"), BINNED_FEATURES, LABEL, MAX_DEPTH, MIN_INSTANCES, MAX_BINS)
-    metrics = regression_metrics(tree.predict(split), LABEL, "prediction", by=["split"]).persist()
-    metrics.count()
-    scored = score_by_id(test_rows, tree, "id", LABEL)
-    out = output or fresh_path(spark, "trip-binned-predictions")
-    write_predictions(scored, out, "id", LABEL, single_file=True, mode="overwrite")
-    written = spark.read.schema("id string, trip_duration double").option("header", True).csv(out)
+    metrics = out.table("metrics", regression_metrics(tree.predict(split), LABEL, "prediction", by=["split"]))
+    written = out.predictions(score_by_id(test_rows, tree, "id", LABEL), "id", LABEL, single_file=True)
+    extra = {"quarantine": out.table("quarantine", quarantine)}
     for frame in held:
         frame.unpersist()
-    return TripRun(tree, fences, metrics, written, {"quarantine": quarantine, "output": out})
+    return TripRun(tree, fences, metrics, written, extra | {"output": out.publish()})
 
 
 def trip_duration_binned_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,23 +292,24 @@ def trip_duration_binned_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_binned_run(spark, data_dir).predictions
 
 
-def trip_exact_run(spark: SparkSession, data_dir: str) -> TripRun:
+def trip_exact_run(spark: SparkSession, data_dir: str, output: str | None = None) -> TripRun:
     """From raw training lines: exact fences on distance then duration (no positive
-    filter), an exact tree grown on a random 80%, test RMSE, MAE and R2."""
+    filter), an exact tree grown on a random 80%, test RMSE, MAE and R2.  Beside these ``metrics``,
+    the tree's ``nodes``, ten held-out trips with their predictions (``preview``) and the rejected
+    lines (``quarantine``) are written as tables."""
+    out = RunOutput(spark, job_folder(spark, "trip-duration-exact-tree", output))
     train_rows, _, quarantine, held = parsed_trip_lines(spark, data_dir)
     cleaned, fences = remove_outliers(train_rows, EXACT_FENCE_ORDER, "exact")
     split = random_split(cleaned, [0.8, 0.2], ["train", "test"], TRIP_SPLIT_SEED, key=LINE_KEYS)
     tree = fit_exact_tree(split.filter(F.col("split") == "train"), TREE_FEATURES, LABEL, MAX_DEPTH, MIN_INSTANCES)
     test = tree.predict(split.filter(F.col("split") == "test"))
-    metrics = regression_metrics(test, LABEL, "prediction").select(
-        F.col("rows").alias("test_rows"), "rmse", "mae", "r2"
-    ).persist()
-    metrics.count()
+    metrics = regression_metrics(test, LABEL, "prediction").select(F.col("rows").alias("test_rows"), "rmse", "mae", "r2")
+    preview = preview_predictions(split.filter(F.col("split") == "test"), tree, LABEL, 10, LINE_KEYS)
+    tables = {"metrics": metrics, "nodes": tree.as_frame(spark), "preview": preview, "quarantine": quarantine}
+    tables = {name: out.table(name, df) for name, df in tables.items()}
     for frame in held:
         frame.unpersist()
-    preview = preview_predictions(split.filter(F.col("split") == "test"), tree, LABEL, 10, LINE_KEYS)
-    extra = {"quarantine": quarantine, "preview": preview, "nodes": tree.as_frame(spark)}
-    return TripRun(tree, fences, metrics, None, extra)
+    return TripRun(tree, fences, tables["metrics"], None, tables | {"output": out.publish()})
 
 
 def trip_duration_exact_tree(spark: SparkSession, data_dir: str) -> DataFrame:

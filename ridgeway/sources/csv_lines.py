@@ -112,20 +112,23 @@ def _field_count_check(parsed: Column, n_fields: int) -> tuple[Column, str]:
     return (parsed.isNotNull() & parsed[_CORRUPT].isNull(), f"field count is not {n_fields}")
 
 
-def labeled_line_records(lines: DataFrame, n_fields: int, headers: DataFrame | None = None) -> DataFrame:
+def labeled_line_records(
+    lines: DataFrame, n_fields: int, headers: DataFrame | None = None, first_feature: int = 2
+) -> DataFrame:
     """Lines of a labelled numeric export checked as records.
 
-    Layout: ``n_fields`` fields; the first is skipped, the last is the 0/1 label
-    and the ones between are features.  Valid when fields 2..n are decimal numbers
-    and the label is 0 or 1.  Returns every line that is not a header copy with
+    Layout: ``n_fields`` fields; the last is the 0/1 label, and those from ``first_feature`` up
+    to it are features.  Earlier ones are not read.  Valid when features and label are
+    decimal numbers and the label is 0 or 1.  Returns every line that is not a header copy with
     ``source_file, line_no, line, reason`` (null when valid), ``label`` and
-    ``features`` (fields 2..n-1 as doubles, in file order).
+    ``features`` (as doubles, in file order).
     """
     parsed = split_fields(F.col("line"), n_fields)
-    values = [decimal_value(parsed[f"f{i}"]) for i in range(2, n_fields + 1)]
+    read = range(first_feature, n_fields + 1)
+    values = [decimal_value(parsed[f"f{i}"]) for i in read]
     label = values[-1]
     checks = [_field_count_check(parsed, n_fields)]
-    checks += [(values[i - 2].isNotNull(), f"field {i} is not a number") for i in range(2, n_fields + 1)]
+    checks += [(value.isNotNull(), f"field {i} is not a number") for i, value in zip(read, values)]
     checks.append((label.isin(0.0, 1.0), "label is not 0 or 1"))
     body = mark_header_copies(lines, headers).filter(~F.col("is_header"))
     return body.select(

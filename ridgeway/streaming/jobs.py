@@ -109,7 +109,8 @@ def line_ingest_query(
     A line is checked as soon as its file's header (line 0) is known: header
     copies are dropped, the rest parsed or quarantined by ``classify(lines,
     headers)``.  Lines that arrive before their file's header wait in
-    ``folder/pending`` and are checked in the batch that brings the header.  Every
+    ``folder/pending`` and are checked in the batch that brings the header;
+    :func:`ingested_lines` shows the result for files whose header never came.  Every
     table is written per batch with :func:`write_batch`, so a replayed batch
     replaces its own output and a restart neither loses nor repeats a line.
     """
@@ -126,13 +127,10 @@ def line_ingest_query(
             write_batch(arrived, headers_path, batch_id)
             headers = read_batches(spark, headers_path, "source_file string, line string", upto=batch_id)
             header_files = headers.select("source_file")
-            waiting = join_small(
-                read_batches(spark, pending_path, CSV_LINES_SCHEMA, before=batch_id),
-                arrived.select("source_file"),
-                "source_file",
-                "left_semi",
-            )
-            ready = join_small(batch, header_files, "source_file", "left_semi").unionByName(waiting)
+            ready = join_small(batch, header_files, "source_file", "left_semi")
+            if not arrived.isEmpty():
+                pending = read_batches(spark, pending_path, CSV_LINES_SCHEMA, before=batch_id)
+                ready = ready.unionByName(join_small(pending, arrived.select("source_file"), "source_file", "left_semi"))
             early = join_small(batch, header_files, "source_file", "left_anti")
             records = classify(ready, headers).persist()
             write_batch(valid_records(records), valid_path, batch_id)
@@ -148,6 +146,22 @@ def line_ingest_query(
     return writer.start()
 
 
+def ingested_lines(
+    spark: SparkSession, classify: Callable[[DataFrame, DataFrame], DataFrame], folder: str, valid_schema: str
+) -> tuple[DataFrame, DataFrame]:
+    """Valid and quarantined lines of all input so far, as the batch job would find them.
+
+    Lines still waiting for their file's header are checked on reading, as lines of a file
+    without one.  Nothing is written, so a header that comes later still counts.
+    """
+    headers = read_batches(spark, f"{folder}/headers", "source_file string, line string")
+    pending = read_batches(spark, f"{folder}/pending", CSV_LINES_SCHEMA)
+    waiting = classify(join_small(pending, headers.select("source_file"), "source_file", "left_anti"), headers)
+    valid = read_batches(spark, f"{folder}/valid", valid_schema)
+    quarantine = read_batches(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+    return valid.unionByName(valid_records(waiting)), quarantine.unionByName(quarantined_records(waiting))
+
+
 # ---------------------------------------------------------------------------
 # Runs over a data folder
 # ---------------------------------------------------------------------------
@@ -185,9 +199,8 @@ def card_lines_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_path(spark, "card-lines-ingest")
     source = arriving_files(spark, data_dir, "card_csv_lines*.parquet", CSV_LINES_SCHEMA)
     _await(line_ingest_query(source, card_line_records, base, f"{base}/checkpoint"))
-    return read_batches(
-        spark, f"{base}/valid", "source_file string, line_no bigint, label double, features array<double>"
-    )
+    schema = "source_file string, line_no bigint, label double, features array<double>"
+    return ingested_lines(spark, card_line_records, base, schema)[0]
 
 
 def trip_lines_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +215,7 @@ def trip_lines_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "pickup_longitude double, pickup_latitude double, dropoff_longitude double, dropoff_latitude double, "
         "trip_duration double, hour int, weekday int, month int, day_of_year int, distance_km double"
     )
-    return read_batches(spark, f"{base}/valid", schema).select(*TRIP_PARSED_COLUMNS)
+    return ingested_lines(spark, trip_line_records, base, schema)[0].select(*TRIP_PARSED_COLUMNS)
 
 
 def trip_request_stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,22 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
+# Spark skips files older than this beside the newest one; by default, those of last week.
+OLDEST_FILE = "36500d"
 
 
 def arriving_files(
     spark: SparkSession, folder: str, pattern: str, schema: str, files_per_batch: int = 64
 ) -> DataFrame:
-    """Parquet files landing in ``folder`` whose names match ``pattern``, as a stream.
+    """Parquet files landing in ``folder`` as a stream.
 
-    Files are taken oldest first, at most ``files_per_batch`` per micro-batch, which
+    ``pattern`` matches files, or tables that are folders of files; their parts may land over
+    time.  Files are taken oldest first, at most ``files_per_batch`` per micro-batch, which
     bounds the size of a batch; the file source records which files each batch
-    read, so a restart resumes exactly where the last committed batch ended.
+    read, so a restart resumes exactly where the last committed batch ended.  A file
+    counts however old it is when it lands.
     """
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .option("maxFileAge", OLDEST_FILE)
+        .parquet(f"{folder.rstrip('/')}/{pattern}")
     )
 
 

@@ -4,12 +4,14 @@ equals the batch job over the same rows."""
 import os
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ridgeway.operators.features import with_trip_features
 from ridgeway.operators.trees import fit_exact_tree
+from ridgeway.plans import card, lines
 from ridgeway.plans.trip import score_requests
 from ridgeway.sources.csv_lines import card_line_records, quarantined_records, trip_line_records, valid_records
 from ridgeway.sources.tables import (
@@ -18,6 +20,7 @@ from ridgeway.sources.tables import (
     TAXI_TRIPS_SCHEMA,
     TRIP_REQUESTS_SCHEMA,
 )
+from ridgeway.streaming import jobs
 from ridgeway.streaming.jobs import (
     card_screen_query,
     line_ingest_query,
@@ -155,3 +158,26 @@ def test_request_scoring_stream_gives_one_row_per_request(spark, small_dir, scra
     batch = score_requests(spark.read.parquet(f"{small_dir}/trip_requests.parquet"), tree)
     assert got.count() == table.num_rows
     assert _bag(got.select("id", "trip_duration")) == _bag(batch)
+
+
+def test_registered_streams_equal_batch_jobs_over_folder_tables(spark, small_dir, scratch):
+    """Tables stored as folders of parts, one of them much older than the others, lose no row,
+    and neither do files without a header."""
+    data = os.path.join(scratch, "tables")
+    for name in ("card_csv_lines", "trip_csv_lines", "taxi_trips", "card_transactions", "trip_requests"):
+        table = pq.read_table(f"{small_dir}/{name}.parquet")
+        if name == "card_csv_lines":
+            first = table["source_file"][0].as_py()
+            table = table.filter(pc.invert(pc.and_(pc.equal(table["source_file"], first), pc.equal(table["line_no"], 0))))
+        parts = _land(table, f"{data}/{name}.parquet", "part", _halves(table.num_rows, 3))
+        os.utime(parts[1], (1e9, 1e9))
+    pairs = [
+        (jobs.card_lines_stream_ingest, lines.card_lines_parse),
+        (jobs.trip_lines_stream_ingest, lines.trip_lines_parse),
+        (jobs.card_rule_score_stream, card.card_rule_scores),
+    ]
+    for stream, batch in pairs:
+        found, expected = stream(spark, data), batch(spark, data)
+        assert _bag(found) == _bag(expected.select(*found.columns)) != []
+    assert jobs.trip_feature_stream(spark, data).count() == pq.read_table(f"{small_dir}/taxi_trips.parquet").num_rows
+    assert jobs.trip_request_stream_predictions(spark, data).count() == pq.read_table(f"{small_dir}/trip_requests.parquet").num_rows

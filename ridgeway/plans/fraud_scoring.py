@@ -16,13 +16,14 @@ from ridgeway.operators.metrics import (
     precision_recall_curve,
     score_auc,
 )
-from ridgeway.operators.stats import Standardizer
-from ridgeway.plans.card import addressed_cards
+from ridgeway.operators.sampling import class_balance_fraction, random_split, undersample
+from ridgeway.operators.stats import Standardizer, fit_standardizer
+from ridgeway.plans.card import UNDERSAMPLE_SEED, addressed_cards, labelled_cards
 from ridgeway.plans.lines import CARD_LINES_TABLE, line_table
-from ridgeway.plans.workflows import ML_SPLIT, balanced_cards, fraud_logistic_run
+from ridgeway.plans.workflows import ML_SPLIT, SPLIT_NAMES, balanced_cards, fraud_logistic_run
 from ridgeway.sources.csv_lines import LINE_KEYS, labeled_line_records, quarantined_records, valid_records
 from ridgeway.sources.outputs import RunOutput, job_folder
-from ridgeway.sources.tables import CARD_COLUMNS, CARD_COMPONENTS, CARD_FEATURES
+from ridgeway.sources.tables import CARD_COLUMNS, CARD_COMPONENTS, CARD_FEATURES, ROW_ADDRESS
 
 
 def fraud_threshold_curve_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +128,37 @@ def new_file_run(spark: SparkSession, data_dir: str, output: str | None = None)
 def fraud_new_file_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud probability of every payment in the card CSV files."""
     return new_file_run(spark, data_dir)["scores"]
+
+
+# Upper ends of the probability classes of the calibration report.
+CALIBRATION_CLASSES = [1.0, 0.1, 0.01, 0.001, 0.0001]
+
+
+def fraud_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether fraud probabilities come true once they are corrected for undersampling.
+
+    Only the training rows are balanced, so the test rows show the real fraud rate.  With a share
+    ``b`` of normal payments kept, a probability ``p`` is corrected to ``b p / (b p + 1 - p)``.
+    """
+    weights, seed = ML_SPLIT
+    labelled = labelled_cards(addressed_cards(spark, data_dir))
+    rows = fit_standardizer(labelled, "Amount").transform(labelled)
+    split = random_split(rows, weights, SPLIT_NAMES, seed, key=[ROW_ADDRESS]).persist(StorageLevel.MEMORY_AND_DISK)
+    train = split.where("split = 'train'")
+    kept = class_balance_fraction(train, "Class")[2]
+    balanced = undersample(train, "Class", UNDERSAMPLE_SEED, key=[ROW_ADDRESS])
+    model = fit_logistic(balanced, CARD_FEATURES, "Class", fit_intercept=True)
+    p = F.col("probability")
+    scored = predict(split.where("split = 'test'"), model, clip=False).withColumn("corrected", kept * p / (kept * p + 1 - p))
+    upper = F.lit(CALIBRATION_CLASSES[0])
+    for edge in CALIBRATION_CLASSES[1:]:
+        upper = F.when(F.col("corrected") <= edge, edge).otherwise(upper)
+    found = scored.groupBy(upper.alias("upper")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("Class").alias("frauds"), F.avg(p).alias("raw"), F.avg("corrected").alias("corrected")
+    )
+    by_class = {r["upper"]: (r["rows"], r["frauds"], r["raw"], r["corrected"], r["frauds"] / r["rows"]) for r in found.collect()}
+    split.unpersist()
+    return spark.createDataFrame(
+        [(edge, *by_class.get(edge, (0, 0, None, None, None))) for edge in CALIBRATION_CLASSES],
+        "upper double, rows bigint, frauds bigint, mean_raw double, mean_corrected double, observed_rate double",
+    )

@@ -9,18 +9,18 @@ result back.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridgeway.operators.cleaning import present
-from ridgeway.operators.features import with_trip_features
+from ridgeway.operators.cleaning import Fence, present, remove_outliers
+from ridgeway.operators.features import complete_trips, with_trip_features
 from ridgeway.operators.trees import RegressionTree
 from ridgeway.plans.card import screened
-from ridgeway.plans.lines import TRIP_PARSED_COLUMNS, TRAIN_PREFIX
-from ridgeway.plans.trip import cleaned_trip_rows, exact_tree, score_requests
+from ridgeway.plans.lines import TRAIN_PREFIX, TRIP_LINES_TABLE, TRIP_PARSED_COLUMNS, line_table, training_lines
+from ridgeway.plans.trip import EXACT_FENCE_ORDER, cleaned_trip_rows, exact_tree, score_requests
 from ridgeway.session import fresh_path, join_small
 from ridgeway.sources.csv_lines import (
     card_line_records,
@@ -40,6 +40,7 @@ from ridgeway.streaming.sinks import (
     append_files,
     arriving_files,
     fan_out,
+    latest_batch,
     read_batches,
     write_batch,
 )
@@ -92,6 +93,40 @@ def request_scoring_query(
     return append_files(score_requests(requests, tree, "monday0"), output, checkpoint, available_now)
 
 
+def trip_error_query(
+    trips: DataFrame, tree: RegressionTree, fences: Sequence[Fence], output: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the error of a fitted tree for each pickup day while finished trips arrive.
+
+    Rows with one id are one trip and count once.  No trip is too late to count, so the ids
+    seen are kept as state without end; for long streams, choose Spark's RocksDB state store,
+    which keeps them on disk.  Every batch writes the whole table of days, which is small, to
+    ``output``; :func:`latest_batch` reads the newest.
+    """
+    inside = F.lit(True)
+    for fence in fences:
+        inside = inside & fence.keep()
+    once = complete_trips(trips).dropDuplicates(["id"])
+    error = F.when(F.col("inside"), F.col("prediction") - F.col("trip_duration"))
+    daily = (
+        tree.predict(with_trip_features(once, "monday0"))
+        .withColumn("inside", inside)
+        .groupBy(F.to_date("pickup_datetime").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(~F.col("inside")).alias("outliers"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.avg(error).alias("bias"),
+        )
+    )
+    writer = daily.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, batch_id: write_batch(batch, output, batch_id))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 # ---------------------------------------------------------------------------
 # Raw CSV lines
 # ---------------------------------------------------------------------------
@@ -225,3 +260,14 @@ def trip_request_stream_predictions(spark: SparkSession, data_dir: str) -> DataF
     source = arriving_files(spark, data_dir, "trip_requests*.parquet", TRIP_REQUESTS_SCHEMA)
     _await(request_scoring_query(source, tree, out, ckpt))
     return spark.read.parquet(out).select("id", "trip_duration")
+
+
+def trip_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily error of the exact tree, grown on the training CSV lines, on trips as they arrive."""
+    lines = training_lines(line_table(spark, data_dir, TRIP_LINES_TABLE))
+    kept, fences = remove_outliers(valid_records(trip_line_records(lines)), EXACT_FENCE_ORDER, "exact")
+    tree = exact_tree(kept)
+    base = fresh_path(spark, "trip-error-stream")
+    source = arriving_files(spark, data_dir, "taxi_trips*.parquet", TAXI_TRIPS_SCHEMA)
+    _await(trip_error_query(source, tree, fences, f"{base}/days", f"{base}/checkpoint"))
+    return latest_batch(spark, f"{base}/days", "day date, trips bigint, outliers bigint, rmse double, mae double, bias double")

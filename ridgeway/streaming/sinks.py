@@ -112,3 +112,12 @@ def read_batches(
     if upto is not None:
         df = df.filter(F.col(BATCH_COLUMN) <= upto)
     return df.drop(BATCH_COLUMN)
+
+
+def latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that the newest batch wrote under ``path`` with :func:`write_batch`."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(path)
+    newest = df.agg(F.max(BATCH_COLUMN)).first()[0]
+    return df.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)

@@ -77,3 +77,15 @@ def test_new_files_are_scored_by_the_saved_model(spark, medium_dir, scratch):
 
 def header_copies(text):
     return sum(line.removesuffix("\r") == text[source, 0].removesuffix("\r") for (source, _), line in text.items())
+
+
+def test_calibration_classes_cover_the_test_rows(spark, medium_dir, odd_dir):
+    for folder in (medium_dir, odd_dir):
+        rows = fraud_scoring.fraud_probability_calibration(spark, folder).collect()
+        assert [r["upper"] for r in rows] == fraud_scoring.CALIBRATION_CLASSES
+        assert sum(r["rows"] for r in rows) > 0
+        for r in rows:
+            if r["rows"]:
+                assert r["mean_corrected"] <= r["mean_raw"] + 1e-12 and r["mean_corrected"] <= r["upper"]
+            else:
+                assert (r["mean_raw"], r["observed_rate"]) == (None, None)

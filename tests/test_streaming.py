@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeway.operators.features import with_trip_features
+from ridgeway.operators.cleaning import remove_outliers
+from ridgeway.operators.features import complete_trips, with_trip_features
 from ridgeway.operators.trees import fit_exact_tree
 from ridgeway.plans import card, lines
 from ridgeway.plans.trip import score_requests
@@ -25,9 +26,10 @@ from ridgeway.streaming.jobs import (
     card_screen_query,
     line_ingest_query,
     request_scoring_query,
+    trip_error_query,
     trip_feature_query,
 )
-from ridgeway.streaming.sinks import arriving_files, read_batches, write_batch
+from ridgeway.streaming.sinks import arriving_files, latest_batch, read_batches, write_batch
 
 
 def _land(table: pa.Table, folder: str, name: str, parts: list[slice]) -> list[str]:
@@ -181,3 +183,29 @@ def test_registered_streams_equal_batch_jobs_over_folder_tables(spark, small_dir
         assert _bag(found) == _bag(expected.select(*found.columns)) != []
     assert jobs.trip_feature_stream(spark, data).count() == pq.read_table(f"{small_dir}/taxi_trips.parquet").num_rows
     assert jobs.trip_request_stream_predictions(spark, data).count() == pq.read_table(f"{small_dir}/trip_requests.parquet").num_rows
+
+
+def test_daily_errors_count_each_trip_once(spark, small_dir, scratch):
+    """Trips in another order, repeated across files and with a stop in between, give the same days."""
+    table = pq.read_table(f"{small_dir}/taxi_trips.parquet")
+    rows = complete_trips(spark.read.parquet(f"{small_dir}/taxi_trips.parquet"))
+    kept, fences = remove_outliers(with_trip_features(rows, "monday0"), ["distance_km", "trip_duration"])
+    tree = fit_exact_tree(kept, ["hour", "distance_km"], "trip_duration", max_depth=2, min_instances=5)
+    landing, out, ckpt = (os.path.join(scratch, name) for name in ("landing", "out", "ckpt"))
+    order = table.take(pa.array(sorted(range(table.num_rows), key=lambda i: i * 7919 % 1009)))
+    half = table.num_rows // 2
+    for i, part in enumerate((slice(0, half + 90), slice(half, table.num_rows))):
+        os.makedirs(landing, exist_ok=True)
+        pq.write_table(order.slice(part.start, part.stop - part.start), f"{landing}/taxi_trips-{i}.parquet")
+        source = arriving_files(spark, landing, "taxi_trips*.parquet", TAXI_TRIPS_SCHEMA)
+        trip_error_query(source, tree, fences, out, ckpt).awaitTermination()
+    schema = "day date, trips bigint, outliers bigint, rmse double, mae double, bias double"
+    found = latest_batch(spark, out, schema).toPandas().set_index("day").sort_index()
+    trips = tree.predict(with_trip_features(rows, "monday0")).toPandas().drop_duplicates("id")
+    trips["inside"] = trips["distance_km"].between(fences[0].lower, fences[0].upper) & trips["trip_duration"].between(fences[1].lower, fences[1].upper)
+    days = trips.groupby(trips["pickup_datetime"].dt.date)
+    error = (trips["prediction"] - trips["trip_duration"]).where(trips["inside"]).groupby(trips["pickup_datetime"].dt.date)
+    assert found["trips"].tolist() == days.size().tolist()
+    assert found["outliers"].tolist() == (days.size() - days["inside"].sum()).tolist()
+    assert found["bias"].tolist() == pytest.approx(error.mean().tolist(), nan_ok=True)
+    assert found["rmse"].tolist() == pytest.approx((error.apply(lambda e: (e**2).mean()) ** 0.5).tolist(), nan_ok=True)

@@ -45,19 +45,19 @@ def _folded(value: Column, brackets: Sequence[Bracket]) -> Column:
 
 
 def _selected(
-    df: DataFrame, brackets: dict[str, tuple[int, list[Bracket]]], probs: Sequence[float], rows_per_bucket: int
+    df: DataFrame, brackets: dict[str, tuple[int, list[Bracket]]], shares: Sequence[float], probs: Sequence[float], rows_per_bucket: int
 ) -> list:
     """The values at the ranks around each quantile, found among those in the brackets.
 
     Values between brackets are folded together before the shuffle; ``missed`` tells that
-    a rank lies among them.
+    a rank lies among them.  ``shares`` is about how much of each column lies in its brackets.
     """
     cells = []
     for c, (_, pairs) in brackets.items():
         value = F.col(c).cast("double")
         folded = F.when(value.isNotNull(), _folded(value, pairs))
         cells.append(F.struct(F.lit(c).alias("column"), folded.alias("value"), (~folded.eqNullSafe(value)).cast("long").alias("outside")))
-    most = max(n for n, _ in brackets.values())
+    most = math.ceil(max(n * share for (n, _), share in zip(brackets.values(), shares)))
     counted = cumulative_by_value(
         df.select(F.inline(F.array(*cells))),
         "value",
@@ -113,7 +113,8 @@ def exact_quantiles(
     open_columns = {c: next(i for i, m in enumerate(MARGINS) if m * n >= 3 or m == 1) for c, (n, _) in sketched.items()}
     while open_columns:
         brackets = {c: (sketched[c][0], sketched[c][1][level]) for c, level in open_columns.items()}
-        rows = _selected(df, brackets, probs, rows_per_bucket)
+        shares = [min(1.0, 2 * MARGINS[level] * len(probs)) for level in open_columns.values()]
+        rows = _selected(df, brackets, shares, probs, rows_per_bucket)
         missed = {r["column"] for r in rows if r["missed"]}
         for r in rows:
             if r["column"] not in missed:

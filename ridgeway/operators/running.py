@@ -25,10 +25,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgeway.operators.ranges import cut_into_ranges
 from ridgeway.session import BROADCAST_ROW_LIMIT, join_small
 
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
 
 
 def count_below(sorted_bounds: Column, value: Column, size: int) -> Column:
@@ -54,7 +54,7 @@ def count_below(sorted_bounds: Column, value: Column, size: int) -> Column:
 
 def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Value ranges needed so that no range holds more than about ``rows_per_bucket`` rows."""
-    return max(1, min(MAX_BUCKETS, math.ceil(max(0, rows) / max(1, rows_per_bucket))))
+    return max(1, math.ceil(max(0, rows) / max(1, rows_per_bucket)))
 
 
 def cumulative_by_value(
@@ -108,6 +108,9 @@ def cumulative_by_value(
             *[F.sum(n).over(whole).alias(f"tot_{n}") for n in names],
             F.lead(value).over(ordered).alias("next_value"),
         )
+    if not by:
+        # The cut points are fetched once and become constants.
+        placed = cut_into_ranges(agg, [value], ["_bucket"], buckets)[0]
     else:
         fractions = [i / buckets for i in range(1, buckets)]
         bounds = agg.groupBy(*groups).agg(

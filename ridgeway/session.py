@@ -7,9 +7,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-# Largest number of rows a side may have to be shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Most bytes that a side of a join may have to be shipped to every executor, and the most rows
+# of a table that is known to hold only a few numbers in each.
+BROADCAST_BYTES = 64 << 20
+BROADCAST_ROW_LIMIT = BROADCAST_BYTES // 128
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -43,19 +46,32 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def table_bytes(df: DataFrame) -> int:
+    """About how many bytes the rows of ``df`` take: texts as long as they are, other values by type."""
+    row = F.lit(16).cast("long")
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, AtomicType):
+            size = F.octet_length(c) if isinstance(field.dataType, (StringType, BinaryType)) else F.lit(8)
+        else:
+            size = F.octet_length(F.to_json(F.struct(c)))
+        row = row + F.coalesce(size, F.lit(0))
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
     on,
     how: str = "inner",
-    limit: int = BROADCAST_ROW_LIMIT,
+    limit: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``big`` with a side that is expected to be small.
 
-    The small side's row count is measured first; it is broadcast only when it is
-    within ``limit`` rows, otherwise the join is left to a shuffle (where adaptive
+    The small side is measured first; it is broadcast only when its rows take at most
+    ``limit`` bytes, otherwise the join is left to a shuffle (where adaptive
     execution can still split skewed keys).
     """
-    if small.count() <= limit:
+    if table_bytes(small) <= limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

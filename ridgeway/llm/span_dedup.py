@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeway.llm.storage import written
+from ridgeway.llm.storage import discard, written
 from ridgeway.llm.text_arrays import BYTE_CODES, mix, text_slices
 
 WIDTH = 50
@@ -141,20 +141,29 @@ def _cutter(width: int):
     return cut
 
 
+def _shared_runs(runs: DataFrame) -> DataFrame:
+    """``runs`` whose seed also stands in another document."""
+    seeds = runs.groupBy("seed").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    # Written first, so that its shuffle files are gone when all runs are shuffled.
+    shared = written(seeds.where("low < high").select("seed"), "shared-seeds")
+    met = written(runs.join(shared, "seed"), "shared-runs")
+    discard(runs, shared)
+    return met
+
+
 def _repeated_runs(runs: DataFrame) -> DataFrame:
     """Runs that share their seed with another document's and may share strings with it.
 
     ``first`` is the first place of an equal run.  Where it is the run's own place, other
     runs have the same seed, and their strings are still to be compared.
     """
-    seeds = runs.groupBy("seed").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-    # Written first, so that its shuffle files are gone when all runs are shuffled.
-    shared = written(seeds.where("low < high").select("seed"), "shared-seeds")
-    met = written(runs.join(shared, "seed"), "shared-runs")
+    met = _shared_runs(runs)
     kinds = met.groupBy("seed", "run").agg(F.min("place").alias("first"))
     several = kinds.groupBy("seed").agg((F.count(F.lit(1)) > 1).alias("several"))
     judged = met.join(kinds.join(several, "seed").drop("seed"), "run").where("first < place OR several")
-    return written(judged.select("place", "text_key", "start", "n", "first"), "repeated-runs")
+    repeated = written(judged.select("place", "text_key", "start", "n", "first"), "repeated-runs")
+    discard(met)
+    return repeated
 
 
 def remove_repeated_spans(docs: DataFrame, width: int = WIDTH, seeds: Sequence[int] = SEEDS) -> DataFrame:
@@ -175,9 +184,12 @@ def remove_repeated_spans(docs: DataFrame, width: int = WIDTH, seeds: Sequence[i
     texts = own.select(*keys, "doc.text")
     # Equal rows have equal runs, so each finds the runs of all.
     pieces = F.collect_set(F.struct("start", "n"))
-    compared, repeated = texts, None
+    # Most strings are unique.  They drop out by their seeds alone, before runs are hashed and compared.
+    met = _shared_runs(written(_runs(texts, width, seeds[0]).drop("run"), "seeds"))
+    compared, repeated = texts.join(met.groupBy(*keys).agg(pieces.alias("open")), keys), None
     for seed in [*seeds, width]:
         runs = _repeated_runs(written(_runs(compared, width, seed), "runs"))
+        discard(met)
         found = runs.where("first < place")
         repeated = found if repeated is None else repeated.union(found)
         compared = texts.join(runs.where("first = place").groupBy(*keys).agg(pieces.alias("open")), keys)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from ridgeway.session import fresh_path
 
+# Folders that this process wrote and may delete again.
+_own_folders: set[str] = set()
 # Tells Spark to delete a query's shuffle files as soon as it ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -27,4 +29,14 @@ def written(df: DataFrame, label: str) -> DataFrame:
             spark.conf.unset(SHUFFLE_CLEANUP)
         else:
             spark.conf.set(SHUFFLE_CLEANUP, before)
+    _own_folders.add(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`written` returned, once nothing reads them any more."""
+    for table in tables:
+        for path in [p for p in _own_folders if any(f"{p}/" in file for file in table.inputFiles()[:1])]:
+            folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+            _own_folders.remove(path)

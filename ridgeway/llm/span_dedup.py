@@ -11,6 +11,7 @@ whole strings.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from ridgeway.llm.text_arrays import BYTE_CODES, mix, text_slices
 WIDTH = 50
 # Lengths at which strings are compared; those of ``WIDTH`` bytes follow.
 SEEDS = (24, 37)
+# Turns in which all runs are shuffled, to bound the disk that this takes.
+SHUFFLED_PARTS = 3
 # Odd, and 5 modulo 8, so that its powers repeat as late as possible.
 BASE = 0x9E3779B97F4A7C15
 RUNS = "place bigint, text_key bigint, start bigint, n bigint, seed bigint, run bigint"
@@ -146,7 +149,9 @@ def _shared_runs(runs: DataFrame) -> DataFrame:
     seeds = runs.groupBy("seed").agg(F.min("place").alias("low"), F.max("place").alias("high"))
     # Written first, so that its shuffle files are gone when all runs are shuffled.
     shared = written(seeds.where("low < high").select("seed"), "shared-seeds")
-    met = written(runs.join(shared, "seed"), "shared-runs")
+    # In parts, so that only a share of the runs lies in shuffle files at a time.
+    own = [runs.where(F.pmod("seed", F.lit(SHUFFLED_PARTS)) == i) for i in range(SHUFFLED_PARTS)]
+    met = reduce(DataFrame.union, [written(part.join(shared, "seed"), "shared-runs") for part in own])
     discard(runs, shared)
     return met
 
@@ -184,12 +189,9 @@ def remove_repeated_spans(docs: DataFrame, width: int = WIDTH, seeds: Sequence[i
     texts = own.select(*keys, "doc.text")
     # Equal rows have equal runs, so each finds the runs of all.
     pieces = F.collect_set(F.struct("start", "n"))
-    # Most strings are unique.  They drop out by their seeds alone, before runs are hashed and compared.
-    met = _shared_runs(written(_runs(texts, width, seeds[0]).drop("run"), "seeds"))
-    compared, repeated = texts.join(met.groupBy(*keys).agg(pieces.alias("open")), keys), None
+    compared, repeated = texts, None
     for seed in [*seeds, width]:
         runs = _repeated_runs(written(_runs(compared, width, seed), "runs"))
-        discard(met)
         found = runs.where("first < place")
         repeated = found if repeated is None else repeated.union(found)
         compared = texts.join(runs.where("first = place").groupBy(*keys).agg(pieces.alias("open")), keys)

@@ -36,8 +36,9 @@ def written(df: DataFrame, label: str) -> DataFrame:
 def discard(*tables: DataFrame) -> None:
     """Delete tables that :func:`written` returned, once nothing reads them any more."""
     for table in tables:
-        read = {file.rsplit("/", 1)[0] for file in table.inputFiles()}
-        for path in [p for p in _own_folders if any(folder.endswith(p) for folder in read)]:
+        # Folders have unique names, while Spark may write the way to them differently.
+        read = {file.split("/")[-2] for file in table.inputFiles()}
+        for path in [p for p in _own_folders if p.split("/")[-1] in read]:
             folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
             _own_folders.remove(path)

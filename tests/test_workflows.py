@@ -18,7 +18,12 @@ def folder(request):
 def test_fraud_classifiers_report_consistent_metrics(spark, folder):
     ml = workflows.fraud_logistic_ml(spark, folder).first()
     assert ml["weighted_recall"] == pytest.approx(ml["accuracy"])
-    assert 0.0 <= ml["score_auc"] <= 1.0
+    # The area is null exactly when the few test rows lack a class.
+    _, split = workflows.balanced_cards(card.addressed_cards(spark, folder), *workflows.ML_SPLIT)
+    if split.where("split = 'test'").select("Class").distinct().count() < 2:
+        assert ml["score_auc"] is None
+    else:
+        assert 0.0 <= ml["score_auc"] <= 1.0
     lb = workflows.fraud_logistic_lbfgs(spark, folder).first()
     assert lb["weighted_recall"] == pytest.approx(lb["accuracy"])
     rows = workflows.fraud_variant_comparison(spark, folder).collect()

@@ -13,14 +13,16 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-# Distinct words whose ids a worker remembers.
-CACHED_WORDS = 500_000
+# Distinct words whose ids a worker process remembers at most, twice over.
+CACHED_WORDS = 250_000
 # Pieces waiting to be packed in one task.
 BUFFERED_PIECES = 4096
 
@@ -63,29 +65,50 @@ class WordEncoder:
     """Token ids of texts, remembering those of each word.
 
     No token of the vocabulary crosses ASCII white space, so a text's ids are those
-    of its white-space-separated parts in turn.
+    of its white-space-separated parts in turn.  New words are encoded together, which
+    costs a third of encoding each, and told apart by where their tokens begin.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Words used since the last change of memories, and those from before.
         self._ids: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         words = text.encode("utf-8", "surrogatepass").split()
-        known = self._ids
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            parts = [w.decode("utf-8", "replace") for w in new]
-            found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        known, older = self._ids, self._older
+        unseen = set(words).difference(known)
+        if unseen:
+            if len(known) + len(unseen) > CACHED_WORDS:
+                older = self._older = known
+                known = self._ids = {}
+                unseen = set(words)
+            known.update((w, older[w]) for w in unseen.intersection(older))
+            new = list(unseen.difference(older))
+            known.update(zip(new, self._encode_words(new)))
         return b"".join(map(known.__getitem__, words))
 
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        parts = [w.decode("utf-8", "replace") for w in words]
+        encoding = self._tokenizer.encode(" ".join(parts), add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        begun = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[::2]
+        ends = np.cumsum([len(p) + 1 for p in parts], dtype=np.int64)
+        start = 0
+        for end in (4 * np.searchsorted(begun, ends)).tolist():
+            yield ids[start:end]
+            start = end
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this worker process, which keeps its memory from task to task."""
+    return WordEncoder(tokenizer_json)
+
 
 def fill_sequences(
     pieces: list[Piece], limits: Limits, last: bool
@@ -97,6 +120,7 @@ def fill_sequences(
     """
     scale = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
     sizes = np.array([[p.length, 1, p.length - 1] for p in pieces], float).reshape(-1, 3)
+    weights = sizes / scale**2
     free = np.ones(len(pieces), bool)
     waiting = float(sizes[:, 0].sum())
     done: list[list[Piece]] = []
@@ -105,7 +129,7 @@ def fill_sequences(
         while room.min() >= 0 and room[0] >= 1 and room[1] >= 1 and free.any():
             fits = free & (sizes <= room).all(axis=1)
             if fits.any():
-                gain = np.where(fits, sizes / scale @ (room / scale), -1.0)
+                gain = np.where(fits, weights @ room, -1.0)
                 best = int(gain.argmax())
                 free[best] = False
                 taken = pieces[best]
@@ -114,6 +138,7 @@ def fill_sequences(
                 best = int(np.where(free, sizes[:, 0], -1.0).argmax())
                 taken, pieces[best] = pieces[best].cut(length)
                 sizes[best] = pieces[best].length, 1, pieces[best].length - 1
+                weights[best] = sizes[best] / scale**2
             sequence.append(taken)
             room -= taken.length, 1, taken.length - 1
             waiting -= taken.length
@@ -183,7 +208,7 @@ def pack_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = worker_encoder(vocabulary)
 
         def texts() -> Iterator[Piece]:
             for batch in batches:

@@ -87,7 +87,7 @@ class WordEncoder:
                 older = self._older = known
                 known = self._ids = {}
                 unseen = set(words)
-            known.update((w, older[w]) for w in unseen.intersection(older))
+            known.update((w, older[w]) for w in unseen if w in older)
             new = list(unseen.difference(older))
             known.update(zip(new, self._encode_words(new)))
         return b"".join(map(known.__getitem__, words))

@@ -1,13 +1,16 @@
 """Extract the main text of web pages by scoring the element tree.
 
 Every paragraph passes points to the elements around it, more for long texts and for
-commas.  Elements made up of links lose points.  The best element is the article; on a
-page without such a tag, all that stands around it and is not mostly links belongs to it.
+commas.  Elements made up of links lose points.  The best element is the article.  What
+stands around it and is not mostly links belongs to it as well: on pages with a main
+element all that is in there, on others further article elements next to it, and on pages
+without such tags everything.  Articles whose headline is a link are other stories.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -35,6 +38,8 @@ NOT_TEXT_NAMES = re.compile(
     r"toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+# Such words that also name parts of an article, if other words stand beside them.
+TEXT_NAMES = {"menu", "search", "share", "sharing", "social"}
 # Start tags that end an open element of these kinds.
 CLOSES = {
     "li": {"li"},
@@ -46,18 +51,33 @@ CLOSES = {
     "option": {"option"},
 }
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+SENTENCE_ENDS = set(".!?:;\u2026\"')\u201d\u00bb")
 LISTS = {"ul", "ol", "dl", "table", "menu"}
 
 
 class Element:
     """An element with its children, texts included, in page order."""
 
-    __slots__ = ("tag", "parent", "children", "dropped", "points")
+    __slots__ = (
+        "tag", "parent", "children", "dropped", "points", "block", "article", "inside",
+        "size", "linked", "article_size", "sentences", "elsewhere",
+    )
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool) -> None:
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Element | str] = []
         self.points = 0.0
+        # The nearest block and the outermost article that this element is or stands in.
+        self.block: Element = self if parent is None or tag in BLOCKS else parent.block
+        outer = parent.article if parent else None
+        self.article: Element | None = outer or (self if tag == "article" else None)
+        self.inside: bool = tag in ("article", "main") or (parent is not None and parent.inside)
+        # An article whose headline leads to another page.
+        self.elsewhere = False
+        self.clear()
+
+    def clear(self) -> None:
+        self.size = self.linked = self.article_size = self.sentences = 0
 
 
 class TreeBuilder(HTMLParser):
@@ -65,9 +85,14 @@ class TreeBuilder(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Element("html", None, False)
+        self.root = self.at = Element("html", None)
+        # All elements, each after its parent, and how many of a kind are open.
+        self.elements = [self.root]
+        self.open: Counter[str] = Counter()
         # Elements whose names only have a marking word as a part, such as has-sidebar.
         self.unsure: list[Element] = []
+        # Elements in an article with names such as share-price.
+        self.parts: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -77,16 +102,32 @@ class TreeBuilder(HTMLParser):
         if tag in ("html", "body"):
             return
         named = dict(attrs)
-        names = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
+        element = Element(tag, self.at)
         hidden = "hidden" in named or (named.get("aria-hidden") or "") == "true"
-        marked = tag not in ("article", "main") and bool(NOT_TEXT_NAMES.search(names))
-        whole = marked and any(NOT_TEXT_NAMES.fullmatch(name) for name in names.split())
-        element = Element(tag, self.at, tag in NOT_TEXT or hidden or whole)
-        if marked and not element.dropped:
-            self.unsure.append(element)
+        # The header of an article holds its headline.
+        element.dropped = hidden or (tag in NOT_TEXT and not (tag == "header" and self.at.inside))
+        if tag not in ("article", "main") and not element.dropped:
+            self._judge_names(element, " ".join(named.get(k) or "" for k in ("class", "id", "role")))
         self.at.children.append(element)
+        self.elements.append(element)
         if tag not in EMPTY:
             self.at = element
+            self.open[tag] += 1
+
+    def _judge_names(self, element: Element, names: str) -> None:
+        """Drop an element that its names mark, or note it if they leave doubt."""
+        words = [w for w in re.split(r"[\s_-]+", names.lower()) if w]
+        marks = {w for w in words if NOT_TEXT_NAMES.fullmatch(w)}
+        if self.at.inside:
+            marks.discard("header")
+        if not marks:
+            return
+        if self.at.inside and marks <= TEXT_NAMES and len(marks) < len(set(words)):
+            self.parts.append(element)
+        elif any(name in marks for name in names.lower().split()):
+            element.dropped = True
+        else:
+            self.unsure.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -102,10 +143,14 @@ class TreeBuilder(HTMLParser):
 
     def _end_nearest(self, tags: set[str], within: set[str]) -> None:
         """Close the nearest open element of ``tags``, if none of ``within`` is nearer."""
+        if not any(self.open[tag] for tag in tags):
+            return
         element = self.at
         while element.parent is not None:
             if element.tag in tags:
-                self.at = element.parent
+                while self.at is not element.parent:
+                    self.open[self.at.tag] -= 1
+                    self.at = self.at.parent
                 return
             if element.tag in within:
                 return
@@ -126,11 +171,6 @@ def blocks_of(top: Element) -> Iterator[tuple[Element, str, int]]:
             yield owner, text, linked
         linked = 0
 
-    def owner_of(element: Element) -> Element:
-        while element.tag not in BLOCKS and element is not top and element.parent is not None:
-            element = element.parent
-        return element
-
     while stack:
         element, place, in_link = stack.pop()
         if place == len(element.children):
@@ -146,27 +186,41 @@ def blocks_of(top: Element) -> Iterator[tuple[Element, str, int]]:
             parts.append(" ")
         elif not child.dropped:
             if child.tag in BLOCKS:
-                yield from block(owner_of(element))
+                yield from block(element.block)
             stack.append((child, 0, in_link or child.tag == "a"))
 
 
-def drop_unsure(root: Element, unsure: list[Element]) -> None:
-    """Drop the elements of ``unsure`` that do not hold most of the page's article.
-
-    That is the text in article and main elements, or all text of a page without them.
+def add_up(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> None:
+    """Give each element the sizes of all blocks in it."""
+    for element in elements:
+        element.clear()
+    for owner, text, linked in blocks:
+        owner.size += len(text)
+        owner.linked += linked
+        owner.article_size += (len(text) - linked) * owner.inside
+        owner.sentences += 2 * linked < len(text) and (owner.tag in HEADINGS or text[-1] in SENTENCE_ENDS)
+    for element in reversed(elements):
+        if element.parent is not None:
+            element.parent.size += element.size
+            element.parent.linked += element.linked
+            element.parent.article_size += element.article_size
+            element.parent.sentences += element.sentences
+
+
+def drop_unsure(builder: TreeBuilder) -> None:
+    """Drop doubtful elements that hold neither most of the article nor, within it, sentences.
+
+    The article is the text in article and main elements, or all text of a page without them.
     """
-    all_text: dict[Element, int] = {}
-    in_articles: dict[Element, int] = {}
-    for owner, text, linked in blocks_of(root):
-        inside = owner.tag in ("article", "main") or _inside_article(owner)
-        element: Element | None = owner
-        while element is not None:
-            all_text[element] = all_text.get(element, 0) + len(text) - linked
-            in_articles[element] = in_articles.get(element, 0) + (len(text) - linked) * inside
-            element = element.parent
-    sizes = in_articles if in_articles.get(root) else all_text
-    for element in unsure:
-        element.dropped = 2 * sizes.get(element, 0) <= sizes.get(root, 0)
+    add_up(builder.elements, list(blocks_of(builder.root)))
+    root = builder.root
+    for element in builder.unsure:
+        if root.article_size:
+            element.dropped = 2 * element.article_size <= root.article_size
+        else:
+            element.dropped = 2 * (element.size - element.linked) <= root.size - root.linked
+    for element in builder.parts:
+        element.dropped = not element.sentences or 2 * element.linked >= element.size
 
 
 def main_text(html: str) -> str:
@@ -175,11 +229,12 @@ def main_text(html: str) -> str:
     builder.feed(html)
     if not re.match("<[a-zA-Z!/?]", builder.rawdata):  # else the page ends within a tag or comment
         builder.close()
-    if builder.unsure:
-        drop_unsure(builder.root, builder.unsure)
+    if builder.unsure or builder.parts:
+        drop_unsure(builder)
     blocks = list(blocks_of(builder.root))
-    texts: dict[Element, int] = {}
-    links: dict[Element, int] = {}
+    if not blocks:
+        return ""
+    add_up(builder.elements, blocks)
     scored: list[Element] = []
     for owner, text, linked in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
@@ -190,53 +245,56 @@ def main_text(html: str) -> str:
                 scored.append(element)
             element.points += points / share
             element, share = element.parent, share + 1
-        element = owner
-        while element is not None:
-            texts[element] = texts.get(element, 0) + len(text)
-            links[element] = links.get(element, 0) + linked
-            element = element.parent
-    if not scored:
-        return ""
-
-    def score(element: Element) -> float:
-        return element.points * (1 - links[element] / max(1, texts[element]))
-
-    best = max(scored, key=score)
-    while best.parent is not None and best.tag not in ("article", "main") and _inside_article(best):
+        if owner.tag in HEADINGS and 2 * linked >= len(text) and owner.article:
+            owner.article.elsewhere = True
+    # Where article or main elements hold most of the text, the best element is one of those or in one.
+    most = (builder.root.size - builder.root.linked) / 2
+    if sum(len(text) - linked for owner, text, linked in blocks if owner.article) > most:
+        scored = [e for e in scored if e.article]
+    elif builder.root.article_size > most:
+        scored = [e for e in scored if e.inside]
+    best = max(scored, key=lambda e: e.points * (1 - e.linked / max(1, e.size)))
+    return "\n".join(_article_blocks(builder.elements, blocks, best))
+
+
+def _article_blocks(elements: list[Element], blocks: list[tuple[Element, str, int]], best: Element) -> Iterator[str]:
+    """The blocks in ``best`` or the article that it stands in, and those around that belong to it."""
+    tagged = best.inside
+    if best.article:
+        best = best.article
+    while tagged and best.tag not in ("article", "main"):
         best = best.parent
-    if best.tag in ("article", "main"):
-        return "\n".join(text for owner, text, _ in blocks if _within(owner, {id(best)}))
-    around = {id(best)}
+    # Ancestors of the best element, up to the main one if there is any.
+    around: list[Element] = []
     element = best
-    while element.parent is not None:
+    while element.parent is not None and element.tag != "main":
         element = element.parent
-        around.add(id(element))
-
-    def belongs(owner: Element, text: str, linked: int) -> bool:
-        if id(owner) in around:
-            return owner is best or linked < 0.5 * len(text)
-        branch = owner
-        while id(branch.parent) not in around:
-            branch = branch.parent
-        return branch.parent is best or branch.tag in HEADINGS or links[branch] < 0.5 * texts[branch]
+        around.append(element)
+    in_main = bool(around) and around[-1].tag == "main"
+    if tagged and not in_main:
+        around = around[:1]
+    path = set(map(id, around))
+    # The child of such an ancestor that each element stands in.
+    branches: dict[int, Element] = {}
+    for element in elements:
+        if element is best or (id(element.parent) in path and id(element) not in path):
+            branches[id(element)] = element
+        elif id(element.parent) in branches:
+            branches[id(element)] = branches[id(element.parent)]
 
-    return "\n".join(text for owner, text, linked in blocks if belongs(owner, text, linked))
-
-
-def _inside_article(element: Element) -> bool:
-    while element.parent is not None:
-        element = element.parent
-        if element.tag in ("article", "main"):
-            return True
-    return False
-
-
-def _within(element: Element | None, chosen: set[int]) -> bool:
-    while element is not None:
-        if id(element) in chosen:
-            return True
-        element = element.parent
-    return False
+    for owner, text, linked in blocks:
+        branch = branches.get(id(owner))
+        if branch is best:
+            yield text
+        elif branch is None:
+            if id(owner) in path and (in_main or not tagged) and 2 * linked < len(text):
+                yield text
+        elif tagged and not in_main and branch.tag != "article":
+            continue
+        elif owner.article and owner.article.elsewhere:
+            continue
+        elif (branch.tag in HEADINGS and not tagged) or 2 * branch.linked < branch.size:
+            yield text
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

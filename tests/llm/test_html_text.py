@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from ridgeway.llm.html_text import extract_text, main_text
@@ -76,3 +78,46 @@ def test_layout_names_do_not_remove_the_article(tag, name):
     story = f"<{tag}><p>{'The story, told at length. ' * 9}</p></{tag}>"
     page = f"<div class='{name}'>{story}<div class='left-sidebar'><p>Aside.</p></div><div class=comments><p>Nice.</p></div></div>"
     assert main_text(page) == ("The story, told at length. " * 9).strip()
+
+
+# Text of pages made up for the tests below.
+PROSE = "The river rose again in the night, and by morning the lower road was under water."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        # Two parts of one story, and another story whose headline is a link.
+        (
+            f"<main><h1>Flood</h1><article><p>{PROSE}</p></article><article><h2>Later</h2><p>{PROSE} {PROSE}</p></article>"
+            f"<article><h2><a href='/x'>Elsewhere</a></h2><p>{PROSE}</p></article></main>",
+            f"Flood\n{PROSE}\nLater\n{PROSE} {PROSE}",
+        ),
+        (f"<body><article><p>{PROSE}</p></article><article><p>Dry.</p></article><p>Imprint.</p></body>", f"{PROSE}\nDry."),
+        # Names of article parts that also name page furniture.
+        (
+            f"<article><p>{PROSE}</p><section class='share price'><p>Shares fell.</p></section>"
+            "<section class='search-results-analysis'><h2>Search</h2><p>Nobody was found.</p></section>"
+            "<div class='share-buttons'><a href='/f'>Send</a></div><div class='search'>Find it.</div></article>",
+            f"{PROSE}\nShares fell.\nSearch\nNobody was found.",
+        ),
+        # The header of the page goes, that of the article stays.
+        (
+            f"<header><p>Daily</p></header><article><header class='entry-header'><h1>Flood</h1><p>A lead.</p></header><p>{PROSE}</p>"
+            "<footer>Tags</footer></article>",
+            f"Flood\nA lead.\n{PROSE}",
+        ),
+        # Reader comments within the article.
+        (f"<article><p>{PROSE}</p><div class='comment-list'><article><p>{PROSE}</p></article></div></article>", PROSE),
+    ],
+)
+def test_whole_articles_are_kept(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("tag", ["div", "b", "li", "section"])
+def test_deep_pages_take_seconds(tag):
+    begun = time.process_time()
+    text = main_text(f"<{tag}>word, </i></p>" * 20_000)
+    assert text.count("word") == 20_000
+    assert time.process_time() - begun < 20

@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -73,13 +74,20 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Where the tokenizer lower-cases words itself, spellings share one entry.
+        normalizer = self._tokenizer.normalizer
+        self._lower = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        # Tokens that are only found as they are spelled.
+        self._exact = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         # Words used since the last change of memories, and those from before.
         self._ids: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        words = text.encode("utf-8", "surrogatepass").split()
+        data = text.encode("utf-8", "surrogatepass")
+        lower = data.lower() if self._lower else data
+        words = (data if any(token in lower for token in self._exact) else lower).split()
         known, older = self._ids, self._older
         unseen = set(words).difference(known)
         if unseen:

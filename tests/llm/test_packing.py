@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ridgeway.llm.packing import Limits, Piece, fill_sequences, pack_documents, split_to_powers
+from ridgeway.llm.packing import Limits, Piece, WordEncoder, fill_sequences, pack_documents, split_to_powers
 from ridgeway.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, length string"
@@ -82,3 +82,12 @@ def test_limits_hold_together():
 def test_short_sequence_is_cut_to_powers_of_two():
     parts = split_to_powers([piece(1, 30), piece(2, 21)])
     assert [sum(p.length for p in part) for part in parts] == [32, 16, 2, 1]
+
+
+def test_remembered_words_have_the_ids_of_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    encoder, tokenizer = WordEncoder(vocabulary), Tokenizer.from_str(vocabulary)
+    for text in ["It's, IT'S it's.", "<|ENDOFTEXT|> a", "<|endoftext|> A", "\u0301 e\u0301 \u0130 \u03a3\u0391\u03a3", "", " \n"]:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids

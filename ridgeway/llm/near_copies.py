@@ -5,22 +5,26 @@ with a common prefix meet the prefix's leader, first at full depth and then at e
 shorter prefixes, down to the depth at which the trees together reach the target recall.
 Pairs found so are verified on their exact n-gram sets, and verified links form classes.
 
-Texts that met a leader which others did not resemble may still resemble each other.
-They are joined by their rarest n-grams: two similar texts must share one near the
+Texts that met in no tree, or only a leader unlike them, may still resemble each other.
+So all texts are joined by their rarest n-grams: two similar texts must share one near the
 start of their n-grams in order of frequency, while the n-grams of a common template
 come late.  First, in a few turns, each text is compared with one member of the main class
 around each of its n-grams, at a cost in proportion to the texts.  What this joins needs no
-more comparing.  Then all pairs that still are in different classes are compared.
+more comparing.  Then all pairs that still are in different classes are compared, so that
+no similar pair is left apart.
+
+Similar texts are always in one class, so links are counted within classes.  A large class is
+dealt into blocks, and each pair of blocks is compared at once by a matrix product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeway.llm.storage import written
@@ -32,7 +36,14 @@ DEPTH = 6
 # Counters among which n-grams are spread to tell rare ones from common ones.
 COUNTERS = 1 << 20
 # Turns in which texts are compared with single members of other classes before all pairs are.
-HEAD_TURNS = 4
+HEAD_TURNS = 2
+# Most texts and bytes of text in a block of a large class, about.
+BLOCK_TEXTS = 1024
+BLOCK_BYTES = 1 << 24
+# Columns of a matrix of texts and n-grams that are multiplied at once.
+COLUMNS_AT_ONCE = 4096
+# 64-bit words of the parity bits that a text has in place of its n-grams.
+PARITY = [f"parity{i}" for i in range(8)]
 # Allowance for rounding when shares of n-grams are compared.
 ROUNDING = 1e-6
 
@@ -198,17 +209,58 @@ def _rarest_grams(texts: DataFrame, words: int, similarity: float) -> DataFrame:
     return texts.select("node", "text").mapInArrow(scan, "gram bigint, node bigint, place bigint, size bigint")
 
 
+def _grams_between_classes(grams: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of ``grams`` whose n-gram stands in texts of more than one class."""
+    same = Window.partitionBy("gram")
+    shared = written(grams.withColumn("other", F.min("node").over(same) != F.max("node").over(same)).where("other").drop("other"), "rarest-grams")
+    placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = placed.withColumn("apart", F.min("root").over(same) != F.max("root").over(same)).where("apart")
+    return written(apart.select(grams.columns), "open-grams")
+
+
+def _with_parity(grams: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Add ``PARITY``: for each bit, whether an odd number of the text's n-grams fall on it.
+
+    Two texts differ in at least as many n-grams as they differ in bits.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch.column(0).to_numpy(zero_copy_only=False)
+            for row, data, offsets in text_slices(batch.column(1)):
+                hashes, owner = _distinct_shingles(*shingles(data, offsets, words))
+                if len(owner):
+                    # In order of hash, the n-grams of a word stand together.
+                    word = owner * len(PARITY) + (hashes >> np.uint64(61)).astype(np.int64)
+                    filled, begun = np.unique(word, return_index=True)
+                    bits = np.zeros((len(offsets) - 1) * len(PARITY), np.uint64)
+                    bits[filled] = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), begun)
+                    columns = [nodes[row : row + len(offsets) - 1], *bits.view(np.int64).reshape(-1, len(PARITY)).T.copy()]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["node", *PARITY])
+
+    parity = texts.select("node", "text").mapInArrow(scan, "node bigint, " + ", ".join(f"{c} bigint" for c in PARITY))
+    return written(grams.join(parity, "node"), "parity")
+
+
+def _near(other: Callable[[str], str], similarity: float) -> Column:
+    """Whether two texts may be similar, by their sizes and parity bits; ``other`` names the second one's columns."""
+    size, size_b = F.col("size"), F.col(other("size"))
+    bits = reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(other(c)))) for c in PARITY])
+    return (F.least(size, size_b) + ROUNDING >= F.greatest(size, size_b) * similarity) & (
+        bits <= (size + size_b) * ((1 - similarity) / (1 + similarity)) + ROUNDING
+    )
+
+
 def _pairs_with_heads(grams: DataFrame, roots: DataFrame, similarity: float, turn: int) -> DataFrame:
     """Pairs (``a``, ``b``) of texts and one member of another class for each of their rarest n-grams.
 
     The member differs from turn to turn.  There are no more pairs than rows in ``grams``.
     """
     placed = grams.join(roots, "node")
-    head = F.min(F.struct("root", F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "size")).alias("head")
-    fits = F.least("size", "head.size") + ROUNDING >= F.greatest("size", "head.size") * similarity
+    head = F.min(F.struct("root", F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "size", *PARITY)).alias("head")
     return (
         placed.join(placed.groupBy("gram").agg(head), "gram")
-        .where((F.col("root") != F.col("head.root")) & fits)
+        .where((F.col("root") != F.col("head.root")) & _near("head.{}".format, similarity))
         .select(F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b"))
         .distinct()
     )
@@ -236,11 +288,12 @@ def _pairs_between_classes(grams: DataFrame, roots: DataFrame, similarity: float
     )
     # Of a pair, the text with fewer n-grams has the common one this early.
     early = F.col("place") <= F.col("size") * ((1 - similarity) / (1 + similarity)) + ROUNDING
-    short = members.where(early).select("gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "place", "size", "root", "in_main")])
+    short = members.where(early).select("gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "place", "size", "root", "in_main", *PARITY)])
     needed = F.col("size") + F.col("size_a")
     fits = (
         (F.col("root") != F.col("root_a"))
         & (F.struct("size_a", "node_a") < F.struct("size", "node"))
+        & _near("{}_a".format, similarity)
         & (F.least(F.col("size") - F.col("place"), F.col("size_a") - F.col("place_a")) + ROUNDING >= needed * (similarity / (1 + similarity)))
     )
     joined = [short.where("NOT in_main_a").join(members, "gram"), short.where("in_main_a").join(members.where("NOT in_main"), "gram")]
@@ -258,55 +311,119 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int, similarity: float)
     )
 
 
-def text_classes(docs: DataFrame, similarity: float = 0.8, words: int = WORDS, recall: float = 0.995) -> DataFrame:
-    """Classes of the different texts of ``docs``: ``node``, ``root`` and ``n_links``.
+def _class_links(texts: DataFrame, roots: DataFrame, words: int, similarity: float) -> DataFrame:
+    """``node``, ``root`` and ``n_links``, the number of texts similar to it, for the texts of each class."""
+    members = written(
+        texts.join(roots.union(roots.select("root", "root").distinct()), "node").select("node", "root", "text"), "members"
+    )
+    sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    parts = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).cast("int")
+    sized = members.join(sizes.select("root", "n", parts.alias("parts")), "root")
+    # Each text meets every block of its class.
+    blocks = (
+        sized.where("n > 2")
+        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "text")
+    )
 
-    Only texts with a link to another one are listed.
-    """
+    def count(table: pa.Table) -> pa.Table:
+        similar = _similar_texts(table["text"].combine_chunks(), words, similarity)
+        part = table["part"].to_numpy()
+        if part.min() < part.max():
+            similar &= part[:, None] != part
+        elif table["low"][0] != table["high"][0]:
+            similar[:] = False
+        return pa.table({"node": table["node"], "root": table["root"], "n_links": similar.sum(axis=1)})
+
+    counted = blocks.groupBy("root", "low", "high").applyInArrow(count, "node bigint, root bigint, n_links bigint")
+    # The two texts of a class of two are linked.
+    twos = sized.where("n = 2").select("node", "root", F.lit(1).cast("long").alias("n_links"))
+    return counted.groupBy("node", "root").agg(F.sum("n_links").alias("n_links")).union(twos)
+
+
+def _similar_texts(texts: pa.Array, words: int, similarity: float) -> np.ndarray:
+    """A square table that tells which of ``texts`` are similar to which others."""
+    found = []
+    for row, data, offsets in text_slices(texts):
+        hashes, owner = _distinct_shingles(*shingles(data, offsets, words))
+        found.append((hashes, owner + row))
+    hashes, owner = (np.concatenate(c) for c in zip(*found))
+    sizes = np.bincount(owner, minlength=len(texts))
+    order = np.argsort(hashes, kind="stable")
+    hashes, owner = hashes[order], owner[order]
+    begun = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    times = np.diff(np.append(begun, len(hashes)))
+    # N-grams that stand in the same texts share a column.
+    places = np.add.reduceat(mix(owner.astype(np.uint64) + np.uint64(1)), begun)
+    _, first, weights = np.unique(np.where(times > 1, places, 0), return_index=True, return_counts=True)
+    weights, first = weights[times[first] > 1], first[times[first] > 1]
+    both = np.zeros((len(texts), len(texts)))
+    for start in range(0, len(first), COLUMNS_AT_ONCE):
+        grams = first[start : start + COLUMNS_AT_ONCE]
+        column = np.repeat(np.arange(len(grams)), times[grams])
+        entry = np.arange(len(column)) - np.repeat(np.cumsum(times[grams]) - times[grams], times[grams]) + np.repeat(begun[grams], times[grams])
+        stands = np.zeros((len(texts), len(grams)), np.float32)
+        stands[owner[entry], column] = 1
+        both += (stands * weights[start : start + COLUMNS_AT_ONCE].astype(np.float32)) @ stands.T
+    similar = both >= similarity * (sizes[:, None] + sizes - both)
+    np.fill_diagonal(similar, False)
+    return similar
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the different texts with words."""
     nodes = text_node(docs.select("text")).where("node IS NOT NULL")
-    texts = written(nodes.groupBy("node").agg(F.first("text").alias("text")), "texts")
+    return written(nodes.groupBy("node").agg(F.first("text").alias("text")), "texts")
+
+
+def _text_roots(texts: DataFrame, similarity: float, words: int = WORDS, recall: float = 0.995) -> DataFrame:
+    """``node`` and ``root``, the least node of its class, for texts that are not the root of theirs."""
     depths = range(DEPTH, least_depth(similarity, recall) - 1, -1)
     prefixes = _prefixes(texts, words, depths)
     leaders = (
         prefixes.groupBy("prefix", "turn")
         .agg(F.min(F.expr("node ^ turn")).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
-        .select("prefix", F.expr("first ^ turn").alias("leader"), (F.col("n") > 2).alias("others"))
+        .select("prefix", F.expr("first ^ turn").alias("leader"))
     )
-    # A leader that meets several texts leaves pairs among them open.
     pairs = (
         prefixes.join(leaders, "prefix")
         .where("node <> leader")
-        .groupBy(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        .agg(
-            F.coalesce(F.bool_or(F.expr("others AND leader < node")), F.lit(False)).alias("a_leads"),
-            F.coalesce(F.bool_or(F.expr("others AND leader > node")), F.lit(False)).alias("b_leads"),
-        )
+        .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+        .distinct()
     )
-    met = written(_compared(pairs, texts, words, similarity), "pairs")
-    links = met.where("similar").select("a", "b")
+    links = written(_compared(pairs, texts, words, similarity).where("similar").select("a", "b"), "links")
     roots = connected(links)
 
-    led = met.where("a_leads").select(F.col("a").alias("leader"), F.col("b").alias("node"), "similar").union(
-        met.where("b_leads").select(F.col("b").alias("leader"), F.col("a").alias("node"), "similar")
-    )
-    unlike = led.where("NOT similar").select("leader").distinct()
-    unsettled = led.join(unlike, "leader").select(F.explode(F.array("leader", "node")).alias("node")).distinct()
-    some = written(texts.join(unsettled, "node", "left_semi"), "unsettled")
-    if not some.isEmpty():
-        grams = written(_rarest_grams(some, words, similarity), "rarest-grams")
-        own = some.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
-        for turn in range(HEAD_TURNS):
-            tried = _compared(_pairs_with_heads(grams, own, similarity, turn), some, words, similarity)
-            found = written(tried.where("similar").select("a", "b"), "head-links")
-            if found.isEmpty():
-                break
-            links, own = links.union(found), _merged(own, found)
-        more = written(_compared(_pairs_between_classes(grams, own, similarity), some, words, similarity), "more-pairs")
-        links = links.union(more.where("similar").select("a", "b"))
-        roots = connected(links)
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    return counts.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "n_links")
+    grams = _grams_between_classes(_rarest_grams(texts, words, similarity), roots)
+    nodes = grams.select("node").distinct()
+    some = written(texts.join(nodes, "node", "left_semi"), "open-texts")
+    grams = _with_parity(grams, some, words)
+    own = written(nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")), "roots")
+    more = []
+    for turn in range(HEAD_TURNS):
+        tried = _compared(_pairs_with_heads(grams, own, similarity, turn), some, words, similarity)
+        found = written(tried.where("similar").select("a", "b"), "head-links")
+        if found.isEmpty():
+            break
+        more.append(found)
+        own = _merged(own, found)
+    last = _compared(_pairs_between_classes(grams, own, similarity), some, words, similarity)
+    more.append(written(last.where("similar").select("a", "b"), "more-links"))
+    added = reduce(DataFrame.union, more)
+    return roots if added.isEmpty() else connected(links.union(added))
+
+
+def text_classes(docs: DataFrame, similarity: float = 0.8, words: int = WORDS, recall: float = 0.995) -> DataFrame:
+    """Classes of the different texts of ``docs``: ``node``, ``root`` and ``n_links``.
+
+    ``n_links`` is the number of different texts that are similar.  Only texts with a link to
+    another one are listed.  ``recall`` is the share of barely similar pairs that should meet in
+    the forest; it changes only the cost, as the others are found by their rarest n-grams.
+    """
+    texts = _distinct_texts(docs)
+    return _class_links(texts, _text_roots(texts, similarity, words, recall), words, similarity)
 
 
 def near_copy_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -315,9 +432,7 @@ def near_copy_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Texts are linked if the Jaccard similarity of their sets of five-word n-grams, with
     A-Z lower-cased, is at least ``similarity``.  Returns ``doc_id``, ``class_id`` (the
     smallest ``doc_id`` of the class), ``n_copies`` (other rows with the same text) and
-    ``n_links`` (verified links of the text to different ones).  In a large class a text
-    is linked to the leaders it meets and to texts that no leader had joined with it, not
-    to every other member.
+    ``n_links`` (different texts that the text is linked to).
 
     A text of fewer than five words is one n-gram.  Null texts and those without words
     are classes of their own.  Repeated rows are copies, other columns are ignored, and
@@ -339,8 +454,7 @@ def near_copy_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 def without_near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Keep one row of each class of near copies, and every row without words."""
-    classes = text_classes(docs, similarity)
     nodes = text_node(docs)
-    others = classes.where("node <> root").select("node")
+    others = _text_roots(_distinct_texts(docs), similarity).select("node")
     one = nodes.where("node IS NOT NULL").join(others, "node", "left_anti").dropDuplicates(["node"])
     return one.unionByName(nodes.where("node IS NULL")).select(docs.columns)

@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+from ridgeway.llm import near_copies
 from ridgeway.llm.near_copies import near_copy_classes, without_near_copies
 
 
@@ -51,3 +52,35 @@ def test_pairs_within_a_large_template_group_are_found(spark):
     assert len(x & y) >= 0.8 * len(x | y) and len(x & z) < 0.76 * len(x | z)
     found = {r.doc_id: r.class_id for r in near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {i: i - i % 2 for i, _ in rows}
+
+
+def test_every_link_of_a_text_is_counted(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(near_copies, "COLUMNS_AT_ONCE", 32)
+    rng = random.Random(5)
+    rows = [(0, "alone"), (1, None)]
+    for size, changes in ((60, 4), (3, 2), (2, 1), (40, 7)):
+        words = [f"w{rng.random()}" for _ in range(200)]
+        for _ in range(size):
+            changed = list(words)
+            for _ in range(rng.randint(1, changes)):
+                changed[rng.randrange(200)] = f"new{rng.random()}"
+            rows.append((len(rows), " ".join(changed)))
+    rows.append((len(rows), rows[2][1]))
+    expected = dict.fromkeys([i for i, _ in rows], 0)
+    for i, a in rows:
+        others = {b for _, b in rows if b and b != a}
+        expected[i] = sum(len(grams(a) & grams(b)) >= 0.8 * len(grams(a) | grams(b)) for b in others)
+    found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in found} == expected
+
+
+def test_pairs_that_meet_in_no_tree_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TREES", 1)
+    rng = random.Random(7)
+    rows = []
+    for pair in range(100):
+        words = [f"p{pair}x{i}" for i in range(100)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:90] + [f"q{rng.random()}" for _ in range(10)]))]
+    found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (i - i % 2, 1) for i, _ in rows}

@@ -11,16 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgeway.operators.cleaning import Fence, present, remove_outliers
-from ridgeway.operators.features import complete_trips, with_trip_features
+from ridgeway.operators.features import TREE_FEATURES, complete_trips, with_trip_features
 from ridgeway.operators.trees import RegressionTree
 from ridgeway.plans.card import screened
 from ridgeway.plans.lines import TRAIN_PREFIX, TRIP_LINES_TABLE, TRIP_PARSED_COLUMNS, line_table, training_lines
-from ridgeway.plans.trip import EXACT_FENCE_ORDER, cleaned_trip_rows, exact_tree, score_requests
+from ridgeway.plans.trip import EXACT_FENCE_ORDER, LABEL, cleaned_trip_rows, exact_tree, score_requests
 from ridgeway.session import fresh_path, join_small
 from ridgeway.sources.csv_lines import (
     card_line_records,
@@ -265,8 +266,13 @@ def trip_request_stream_predictions(spark: SparkSession, data_dir: str) -> DataF
 def trip_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily error of the exact tree, grown on the training CSV lines, on trips as they arrive."""
     lines = training_lines(line_table(spark, data_dir, TRIP_LINES_TABLE))
-    kept, fences = remove_outliers(valid_records(trip_line_records(lines)), EXACT_FENCE_ORDER, "exact")
-    tree = exact_tree(kept)
+    # The fences and the tree read the rows many times; parsing them costs more than keeping them.
+    rows = valid_records(trip_line_records(lines)).select(*TREE_FEATURES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept, fences = remove_outliers(rows, EXACT_FENCE_ORDER, "exact")
+        tree = exact_tree(kept)
+    finally:
+        rows.unpersist()
     base = fresh_path(spark, "trip-error-stream")
     source = arriving_files(spark, data_dir, "taxi_trips*.parquet", TAXI_TRIPS_SCHEMA)
     _await(trip_error_query(source, tree, fences, f"{base}/days", f"{base}/checkpoint"))

@@ -209,3 +209,16 @@ def test_daily_errors_count_each_trip_once(spark, small_dir, scratch):
     assert found["outliers"].tolist() == (days.size() - days["inside"].sum()).tolist()
     assert found["bias"].tolist() == pytest.approx(error.mean().tolist(), nan_ok=True)
     assert found["rmse"].tolist() == pytest.approx((error.apply(lambda e: (e**2).mean()) ** 0.5).tolist(), nan_ok=True)
+
+
+def test_training_lines_of_the_error_stream_are_parsed_once(spark, small_dir, monkeypatch):
+    kept = []
+
+    def watched(rows, *args):
+        kept.append((rows, rows.storageLevel.useMemory))
+        return remove_outliers(rows, *args)
+
+    monkeypatch.setattr(jobs, "remove_outliers", watched)
+    assert jobs.trip_error_stream(spark, small_dir).count() > 0
+    assert [in_memory for _, in_memory in kept] == [True]
+    assert not kept[0][0].storageLevel.useMemory

@@ -146,14 +146,17 @@ def _cutter(width: int):
 
 def _shared_runs(runs: DataFrame) -> DataFrame:
     """``runs`` whose seed also stands in another document."""
-    seeds = runs.groupBy("seed").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-    # Written first, so that its shuffle files are gone when all runs are shuffled.
-    shared = written(seeds.where("low < high").select("seed"), "shared-seeds")
-    # In parts, so that only a share of the runs lies in shuffle files at a time.
-    own = [runs.where(F.pmod("seed", F.lit(SHUFFLED_PARTS)) == i) for i in range(SHUFFLED_PARTS)]
-    met = reduce(DataFrame.union, [written(part.join(shared, "seed"), "shared-runs") for part in own])
-    discard(runs, shared)
-    return met
+    met = []
+    # In parts, so that only a share of the runs and of their seeds lies in shuffle files at a time.
+    for i in range(SHUFFLED_PARTS):
+        part = runs.where(F.pmod("seed", F.lit(SHUFFLED_PARTS)) == i)
+        seeds = part.groupBy("seed").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+        # Written first, so that its shuffle files are gone when the runs are shuffled.
+        shared = written(seeds.where("low < high").select("seed"), "shared-seeds")
+        met.append(written(part.join(shared, "seed"), "shared-runs"))
+        discard(shared)
+    discard(runs)
+    return reduce(DataFrame.union, met)
 
 
 def _repeated_runs(runs: DataFrame) -> DataFrame:

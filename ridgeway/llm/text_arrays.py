@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text that are scanned at once; a longer text is scanned on its own.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 19
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)

@@ -1,7 +1,12 @@
 import hashlib
 import random
+import tracemalloc
 
+import pyarrow as pa
+
+from ridgeway.llm import span_dedup, storage
 from ridgeway.llm.span_dedup import remove_repeated_spans
+from ridgeway.llm.text_arrays import text_slices
 from ridgeway.sources.tables import read_table
 
 
@@ -44,3 +49,31 @@ def test_odd_and_random_texts(spark):
 def test_table(spark, odd_dir):
     docs = read_table(spark, odd_dir, "documents").select("doc_id", "text")
     assert found_spans(docs) == slow_spans([tuple(r) for r in docs.collect()])
+
+
+def test_seeds_are_shuffled_in_parts(spark, monkeypatch):
+    tables = []
+
+    def kept(df, label):
+        tables.append((label, df.count()))
+        return storage.written(df, label)
+
+    monkeypatch.setattr(span_dedup, "written", kept)
+    rng = random.Random(5)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(20_000))
+    cut = remove_repeated_spans(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"))
+    assert [r.spans.n_removed for r in cut.orderBy("doc_id").collect()] == [0, len(text)]
+    first = [n for label, n in tables if label == "shared-seeds"][: span_dedup.SHUFFLED_PARTS]
+    assert max(first) < sum(first) / 2
+
+
+def test_memory_of_a_scan_is_bounded():
+    rng = random.Random(6)
+    texts = pa.array(["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(3000)])
+    hasher = span_dedup.SubstringHasher()
+    tracemalloc.start()
+    for _, data, offsets in text_slices(texts):
+        span_dedup.seed_runs(hasher, data, offsets, 50, 24)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgeway.llm.storage import written
+from ridgeway.llm.storage import discard, written
 from ridgeway.llm.text_arrays import BYTE_CODES, LOWER, WHITE_SPACE, mix, span_hashes, spans, text_slices, window_hashes
 
 WORDS = 5
@@ -140,11 +140,13 @@ def connected(links: DataFrame) -> DataFrame:
         below = joined.where("b > a" if larger_only else "b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
         return below if larger_only else below.union(least.select("a", F.col("root").alias("b")))
 
-    state, seen = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), None
+    state, seen, before = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), None, []
     while True:
         both = state.union(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = hung(both, True).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         state = written(hung(large.where("a <> b").distinct(), False).where("a <> b").distinct(), "stars")
+        discard(*before)
+        before = [state]
         now = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == seen:
             return state.select(F.col("a").alias("node"), F.col("b").alias("root"))
@@ -175,13 +177,17 @@ def _gram_counts(texts: DataFrame, words: int) -> np.ndarray:
                 hashes, _ = _distinct_shingles(*shingles(data, offsets, words))
                 total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["counter", "n"])
 
-    counted = texts.select("text").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
-    table = counted.toArrow()
+    counted = texts.select("text").mapInArrow(count, "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    # Written first, so that its shuffle files are gone when the texts are scanned again.
+    kept = written(counted, "gram-counts")
+    table = kept.toArrow()
+    discard(kept)
     counts = np.zeros(COUNTERS, np.int64)
     counts[table["counter"].to_numpy()] = table["n"].to_numpy()
-    return counts
+    # Every task gets a copy, so it is as narrow as the counts allow.
+    return counts.astype(np.min_scalar_type(counts.max()))
 
 
 def _rarest_grams(texts: DataFrame, words: int, similarity: float) -> DataFrame:
@@ -215,7 +221,9 @@ def _grams_between_classes(grams: DataFrame, roots: DataFrame) -> DataFrame:
     shared = written(grams.withColumn("other", F.min("node").over(same) != F.max("node").over(same)).where("other").drop("other"), "rarest-grams")
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = placed.withColumn("apart", F.min("root").over(same) != F.max("root").over(same)).where("apart")
-    return written(apart.select(grams.columns), "open-grams")
+    found = written(apart.select(grams.columns), "open-grams")
+    discard(shared)
+    return found
 
 
 def _with_parity(grams: DataFrame, texts: DataFrame, words: int) -> DataFrame:
@@ -271,11 +279,13 @@ def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
     ends = links.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
     moved = connected(ends.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct())
     joined = roots.join(moved.toDF("root", "new_root"), "root", "left")
-    return written(joined.select("node", F.coalesce("new_root", "root").alias("root")), "roots")
+    merged = written(joined.select("node", F.coalesce("new_root", "root").alias("root")), "roots")
+    discard(roots, moved)
+    return merged
 
 
-def _pairs_between_classes(grams: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (``a``, ``b``) from different classes that may be similar, by their rarest common n-gram.
+def _links_between_classes(grams: DataFrame, roots: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Similar pairs (``a``, ``b``) from different classes, found by their rarest common n-gram.
 
     The least root of an n-gram is mostly that of its largest class.  Members of that
     class are only joined with the others, so that a large class costs no pairs.
@@ -298,7 +308,10 @@ def _pairs_between_classes(grams: DataFrame, roots: DataFrame, similarity: float
     )
     joined = [short.where("NOT in_main_a").join(members, "gram"), short.where("in_main_a").join(members.where("NOT in_main"), "gram")]
     pairs = [j.where(fits).select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b")) for j in joined]
-    return reduce(DataFrame.union, pairs).distinct()
+    tried = _compared(reduce(DataFrame.union, pairs).distinct(), texts, words, similarity)
+    links = written(tried.where("similar").select("a", "b"), "more-links")
+    discard(members)
+    return links
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
@@ -316,6 +329,7 @@ def _class_links(texts: DataFrame, roots: DataFrame, words: int, similarity: flo
     members = written(
         texts.join(roots.union(roots.select("root", "root").distinct()), "node").select("node", "root", "text"), "members"
     )
+    discard(texts, roots)
     sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
     parts = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).cast("int")
     sized = members.join(sizes.select("root", "n", parts.alias("parts")), "root")
@@ -380,7 +394,8 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
 def _text_roots(texts: DataFrame, similarity: float, words: int = WORDS, recall: float = 0.995) -> DataFrame:
     """``node`` and ``root``, the least node of its class, for texts that are not the root of theirs."""
     depths = range(DEPTH, least_depth(similarity, recall) - 1, -1)
-    prefixes = _prefixes(texts, words, depths)
+    # Written, as the leaders are found among them before they are joined with these.
+    prefixes = written(_prefixes(texts, words, depths), "prefixes")
     leaders = (
         prefixes.groupBy("prefix", "turn")
         .agg(F.min(F.expr("node ^ turn")).alias("first"), F.count(F.lit(1)).alias("n"))
@@ -394,25 +409,31 @@ def _text_roots(texts: DataFrame, similarity: float, words: int = WORDS, recall:
         .distinct()
     )
     links = written(_compared(pairs, texts, words, similarity).where("similar").select("a", "b"), "links")
+    discard(prefixes)
     roots = connected(links)
 
-    grams = _grams_between_classes(_rarest_grams(texts, words, similarity), roots)
-    nodes = grams.select("node").distinct()
+    rarest = _grams_between_classes(_rarest_grams(texts, words, similarity), roots)
+    nodes = rarest.select("node").distinct()
     some = written(texts.join(nodes, "node", "left_semi"), "open-texts")
-    grams = _with_parity(grams, some, words)
+    grams = _with_parity(rarest, some, words)
     own = written(nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")), "roots")
+    discard(rarest)
     more = []
     for turn in range(HEAD_TURNS):
         tried = _compared(_pairs_with_heads(grams, own, similarity, turn), some, words, similarity)
         found = written(tried.where("similar").select("a", "b"), "head-links")
+        more.append(found)
         if found.isEmpty():
             break
-        more.append(found)
         own = _merged(own, found)
-    last = _compared(_pairs_between_classes(grams, own, similarity), some, words, similarity)
-    more.append(written(last.where("similar").select("a", "b"), "more-links"))
+    more.append(_links_between_classes(grams, own, some, words, similarity))
+    discard(grams, own, some)
     added = reduce(DataFrame.union, more)
-    return roots if added.isEmpty() else connected(links.union(added))
+    if not added.isEmpty():
+        before, roots = roots, connected(links.union(added))
+        discard(before)
+    discard(links, *more)
+    return roots
 
 
 def text_classes(docs: DataFrame, similarity: float = 0.8, words: int = WORDS, recall: float = 0.995) -> DataFrame:
@@ -455,6 +476,8 @@ def near_copy_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 def without_near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Keep one row of each class of near copies, and every row without words."""
     nodes = text_node(docs)
-    others = _text_roots(_distinct_texts(docs), similarity).select("node")
+    texts = _distinct_texts(docs)
+    others = _text_roots(texts, similarity).select("node")
+    discard(texts)
     one = nodes.where("node IS NOT NULL").join(others, "node", "left_anti").dropDuplicates(["node"])
     return one.unionByName(nodes.where("node IS NULL")).select(docs.columns)

@@ -1,7 +1,7 @@
 import random
 from itertools import combinations
 
-from ridgeway.llm import near_copies
+from ridgeway.llm import near_copies, storage
 from ridgeway.llm.near_copies import near_copy_classes, without_near_copies
 
 
@@ -84,3 +84,15 @@ def test_pairs_that_meet_in_no_tree_are_linked(spark, monkeypatch):
         rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:90] + [f"q{rng.random()}" for _ in range(10)]))]
     found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (i - i % 2, 1) for i, _ in rows}
+
+
+def test_tables_are_deleted_once_read(spark):
+    # Made-up texts: three variants each of forty texts.
+    rng = random.Random(8)
+    texts = [[rng.choice("abcdefghijklmnop") * 3 + str(rng.randint(0, 99)) for _ in range(60)] for _ in range(40)]
+    rows = [(3 * i + k, " ".join([*t, *["more"] * k])) for i, t in enumerate(texts) for k in range(3)]
+    before = set(storage._own_folders)
+    kept = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.count() == 40
+    left = {path.split("/")[-1].rsplit("-", 1)[0] for path in storage._own_folders - before}
+    assert left == {"stars"}

@@ -127,26 +127,28 @@ def fill_sequences(
     fill another one are returned, or, if ``last``, packed into one shorter sequence.
     """
     scale = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
-    sizes = np.array([[p.length, 1, p.length - 1] for p in pieces], float).reshape(-1, 3)
-    weights = sizes / scale**2
+    lengths = np.array([p.length for p in pieces], float)
+    # One row for each limit, as all pieces are held against one limit at a time.
+    sizes = np.stack([lengths, np.ones(len(pieces)), lengths - 1])
+    weights = sizes / scale[:, None] ** 2
     free = np.ones(len(pieces), bool)
-    waiting = float(sizes[:, 0].sum())
+    left, waiting = len(pieces), float(lengths.sum())
     done: list[list[Piece]] = []
-    while free.any() and (last or waiting >= limits.tokens):
+    while left and (last or waiting >= limits.tokens):
         room, sequence = scale.copy(), []
-        while room.min() >= 0 and room[0] >= 1 and room[1] >= 1 and free.any():
-            fits = free & (sizes <= room).all(axis=1)
-            if fits.any():
-                gain = np.where(fits, weights @ room, -1.0)
-                best = int(gain.argmax())
+        while room.min() >= 0 and room[0] >= 1 and room[1] >= 1 and left:
+            fits = free & (sizes[0] <= room[0]) & (sizes[1] <= room[1]) & (sizes[2] <= room[2])
+            best = int(np.where(fits, room @ weights, -1.0).argmax())
+            if fits[best]:
                 free[best] = False
+                left -= 1
                 taken = pieces[best]
             else:
                 length = int(min(room[0], room[2] + 1))
-                best = int(np.where(free, sizes[:, 0], -1.0).argmax())
+                best = int(np.where(free, sizes[0], -1.0).argmax())
                 taken, pieces[best] = pieces[best].cut(length)
-                sizes[best] = pieces[best].length, 1, pieces[best].length - 1
-                weights[best] = sizes[best] / scale**2
+                sizes[:, best] = pieces[best].length, 1, pieces[best].length - 1
+                weights[:, best] = sizes[:, best] / scale**2
             sequence.append(taken)
             room -= taken.length, 1, taken.length - 1
             waiting -= taken.length

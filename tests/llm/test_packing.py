@@ -79,6 +79,26 @@ def test_limits_hold_together():
         assert sum(p.length - 1 for p in sequence) <= 90
 
 
+def test_each_place_takes_the_piece_with_the_largest_dot_product():
+    limits = Limits(tokens=64, segments=5, loss_tokens=60)
+    scale = np.array([64, 5, 60])
+    pieces = [piece(i, int(n)) for i, n in enumerate(np.random.default_rng(7).integers(1, 40, 200))]
+    free = {p.doc_id: np.array([p.length, 1, p.length - 1]) for p in pieces}
+    done, _ = fill_sequences(pieces, limits, last=False)
+    for sequence in done:
+        room = scale.astype(float)
+        for taken in sequence:
+            fits = {i: float(size / scale**2 @ room) for i, size in free.items() if (size <= room).all()}
+            if not fits or taken.start or taken.length < free[taken.doc_id][0]:
+                break  # From here on, pieces are cut to fill the rest.
+            assert fits[taken.doc_id] == pytest.approx(max(fits.values()))
+            del free[taken.doc_id]
+            room -= taken.length, 1, taken.length - 1
+        else:
+            continue
+        break
+
+
 def test_short_sequence_is_cut_to_powers_of_two():
     parts = split_to_powers([piece(1, 30), piece(2, 21)])
     assert [sum(p.length for p in part) for part in parts] == [32, 16, 2, 1]

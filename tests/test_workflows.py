@@ -164,3 +164,17 @@ def test_error_by_vendor_covers_validation_rows(spark, folder):
     rows = trip.split_rows(trip.cleaned_trip_rows(spark, folder)).filter("split = 'validation'").count()
     by_vendor = trip.trip_exact_tree_error_by_vendor(spark, folder).collect()
     assert sum(r["rows"] for r in by_vendor) == rows
+
+
+def test_variant_comparison_computes_features_once_for_all_fences(spark, small_dir, monkeypatch):
+    kept = []
+    remove = workflows.remove_outliers
+
+    def watched(df, *args):
+        kept.append(df)
+        assert df.storageLevel.useMemory
+        return remove(df, *args)
+
+    monkeypatch.setattr(workflows, "remove_outliers", watched)
+    workflows.trip_variant_comparison(spark, small_dir)
+    assert len(kept) == 1 and not kept[0].storageLevel.useMemory

@@ -10,12 +10,14 @@ rest.  Every task packs a bounded buffer of pieces; texts are never shuffled.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from pyspark.sql import DataFrame
 
 # Distinct words whose ids a worker process remembers at most, twice over.
 CACHED_WORDS = 250_000
+# Latin letters, of which most words are made.
+LATIN = [c for c in map(chr, range(0x250)) if c.isalpha()]
 # Pieces waiting to be packed in one task.
 BUFFERED_PIECES = 4096
 
@@ -66,8 +70,10 @@ class WordEncoder:
     """Token ids of texts, remembering those of each word.
 
     No token of the vocabulary crosses ASCII white space, so a text's ids are those
-    of its white-space-separated parts in turn.  New words are encoded together, which
-    costs a third of encoding each, and told apart by where their tokens begin.
+    of its white-space-separated parts in turn.  A new word of Latin letters goes straight
+    to the tokenizer's model, and punctuation after it has ids of its own, unless the
+    tokenizer treats them otherwise.  Other new words are encoded together, which costs
+    a third of encoding each, and told apart by where their tokens begin.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -79,26 +85,76 @@ class WordEncoder:
         self._lower = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
         # Tokens that are only found as they are spelled.
         self._exact = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._letters = self._plain_letters()
+        self._plain = re.compile(f"([{''.join(map(chr, self._letters))}]+)([{re.escape(punctuation)}]*)") if self._letters else None
         # Words used since the last change of memories, and those from before.
         self._ids: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
+    def _plain_letters(self) -> dict[int, str]:
+        """How the model gets each letter that the tokenizer treats alike wherever it stands.
+
+        There are none if punctuation after a letter may share a token with it.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if splitter is None:
+            return {}
+
+        def parts(text: str) -> list[str]:
+            return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
+        found = {ord(c): both[0][1:-1] for c in LATIN if len(both := parts(f"a{c}a")) == 1 and parts(f"a{c},") == [both[0][:-1], ","]}
+        plain = re.compile(f"[{''.join(map(chr, found))}]*[{re.escape(punctuation)}]*")
+        if any(parts(f"a{mark}")[0] != "a" for mark in punctuation) or any(plain.fullmatch(token.decode()) for token in self._exact):
+            return {}
+        return found
+
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         data = text.encode("utf-8", "surrogatepass")
         lower = data.lower() if self._lower else data
         words = (data if any(token in lower for token in self._exact) else lower).split()
-        known, older = self._ids, self._older
-        unseen = set(words).difference(known)
-        if unseen:
-            if len(known) + len(unseen) > CACHED_WORDS:
-                older = self._older = known
-                known = self._ids = {}
-                unseen = set(words)
-            known.update((w, older[w]) for w in unseen if w in older)
-            new = list(unseen.difference(older))
-            known.update(zip(new, self._encode_words(new)))
-        return b"".join(map(known.__getitem__, words))
+        found = list(map(self._ids.get, words))
+        if None in found:
+            self._remember({word for word, ids in zip(words, found) if ids is None}, words)
+            found = map(self._ids.__getitem__, words)
+        return b"".join(found)
+
+    def _remember(self, unseen: set[bytes], words: list[bytes]) -> None:
+        """Add ``unseen`` to the memory, or all ``words`` to a new one if it is full."""
+        if len(self._ids) + len(unseen) > CACHED_WORDS:
+            self._older, self._ids = self._ids, {}
+            unseen = set(words)
+        known, older, whole = self._ids, self._older, []
+        for word in unseen:
+            ids = older.get(word)
+            if ids is None:
+                parts = self._plain and self._plain.fullmatch(word.decode("utf-8", "replace"))
+                if not parts:
+                    whole.append(word)
+                    continue
+                ids = self._part(parts[1], self._encode_letters)
+                if parts[2]:
+                    ids += self._part(parts[2], self._encode_marks)
+            known[word] = ids
+        if whole:
+            known.update(zip(whole, self._encode_words(whole)))
+
+    def _part(self, part: str, encode: Callable[[str], bytes]) -> bytes:
+        """The remembered ids of a part of a word, or new ones."""
+        key = part.encode()
+        ids = self._ids.get(key)
+        if ids is None:
+            ids = self._older.get(key)
+            ids = self._ids[key] = encode(part) if ids is None else ids
+        return ids
+
+    def _encode_letters(self, letters: str) -> bytes:
+        ids = [token.id for token in self._tokenizer.model.tokenize(letters.translate(self._letters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_marks(self, marks: str) -> bytes:
+        return next(self._encode_words([marks.encode()]))
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         parts = [w.decode("utf-8", "replace") for w in words]

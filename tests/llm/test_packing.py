@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ridgeway.llm.packing import Limits, Piece, WordEncoder, fill_sequences, pack_documents, split_to_powers
+from ridgeway.llm.packing import LATIN, Limits, Piece, WordEncoder, fill_sequences, pack_documents, split_to_powers
 from ridgeway.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, length string"
@@ -111,3 +111,21 @@ def test_remembered_words_have_the_ids_of_whole_texts():
     for text in ["It's, IT'S it's.", "<|ENDOFTEXT|> a", "<|endoftext|> A", "\u0301 e\u0301 \u0130 \u03a3\u0391\u03a3", "", " \n"]:
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
+
+
+def test_letters_of_a_known_word_are_not_encoded_again(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    encoder, tokenizer = WordEncoder(vocabulary), Tokenizer.from_str(vocabulary)
+    encoder.encode("harbour other, other.")
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    for text in ["Harbour, harbour.", "harbour, OTHER"]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_punctuation_joins_no_letters_before_it():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    encoder, tokenizer = WordEncoder(vocabulary), Tokenizer.from_str(vocabulary)
+    for text in ["a' b's dogs' I'M,", "a<|endoftext|>. b<|endoftext|", "snake_case_ snake_ a.b. end...\"'", "a\u0338, a,\u0338 \u00e9.", " ".join(f"b{c}{c}b, {c}." for c in LATIN)]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids

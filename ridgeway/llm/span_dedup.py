@@ -15,17 +15,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeway.llm.storage import discard, written
-from ridgeway.llm.text_arrays import BYTE_CODES, mix, text_slices
+from ridgeway.llm.text_arrays import BYTE_CODES, SLICE_BYTES, mix, text_slices
 
 WIDTH = 50
 # Lengths at which strings are compared; those of ``WIDTH`` bytes follow.
 SEEDS = (24, 37)
 # Turns in which all runs are shuffled, to bound the disk that this takes.
-SHUFFLED_PARTS = 3
+SHUFFLED_PARTS = 5
 # Odd, and 5 modulo 8, so that its powers repeat as late as possible.
 BASE = 0x9E3779B97F4A7C15
 RUNS = "place bigint, text_key bigint, start bigint, n bigint, seed bigint, run bigint"
@@ -84,6 +85,33 @@ def seed_runs(
     return text[begin], begin - offsets[text[begin]], n, seeds[at[begin]], mix(run + n.astype(np.uint64))
 
 
+def open_ranges(
+    texts: pa.Array, runs: pa.ListArray, width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The bytes of all ``runs`` of strings in ``texts``, many texts at once.
+
+    Yields bytes, offsets, and the row and place in its text of each range between offsets.
+    """
+    texts = texts.cast(pa.large_string())
+    begun = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)
+    rows = np.repeat(np.arange(len(runs)), pc.list_value_length(runs).to_numpy())
+    starts, counts = (runs.flatten().field(name).to_numpy() for name in ("start", "n"))
+    order = np.lexsort((starts, rows))
+    rows, starts, ends = rows[order], starts[order], (starts + counts)[order]
+    apart = (starts[1:] != ends[:-1]) | (rows[1:] != rows[:-1])
+    first, last = np.append(True, apart), np.append(apart, True)
+    rows, starts, ends = rows[first], starts[first], ends[last] + width - 1
+    total = np.append(0, np.cumsum(ends - starts))
+    low = 0
+    while low < len(rows):
+        high = max(low + 1, int(np.searchsorted(total, total[low] + SLICE_BYTES, "right")) - 1)
+        some = slice(low, high)
+        joined = np.concatenate([data[s:e] for s, e in zip(begun[rows[some]] + starts[some], begun[rows[some]] + ends[some])])
+        yield joined, total[low : high + 1] - total[low], rows[some], starts[some]
+        low = high
+
+
 def _runs(texts: DataFrame, width: int, seed: int) -> DataFrame:
     """The runs of whole texts, or of the strings that ``open`` lists for each text."""
     parts = "open" in texts.columns
@@ -94,15 +122,7 @@ def _runs(texts: DataFrame, width: int, seed: int) -> DataFrame:
             for row, data, offsets in text_slices(batch.column(2)):
                 yield data, offsets, row + np.arange(len(offsets) - 1), np.zeros(len(offsets) - 1, np.int64)
             return
-        for row, (text, runs) in enumerate(zip(batch.column(2), batch.column(3))):
-            starts, counts = _piece_arrays(runs)
-            order = np.argsort(starts)
-            starts, ends = starts[order], (starts + counts)[order]
-            apart = starts[1:] != ends[:-1]
-            starts, ends = starts[np.append(True, apart)], ends[np.append(apart, True)] + width - 1
-            data = np.frombuffer(text.as_py().encode(), np.uint8)
-            joined = np.concatenate([data[s:e] for s, e in zip(starts, ends)])
-            yield joined, np.append(0, np.cumsum(ends - starts)), np.full(len(starts), row), starts
+        yield from open_ranges(batch.column(2), batch.column(3), width)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SubstringHasher()
@@ -131,9 +151,13 @@ def _cutter(width: int):
     def cut(text: pa.Array, runs: pa.Array) -> pa.Array:
         out = []
         for t, r in zip(text, runs):
-            data = np.frombuffer((t.as_py() or "").encode(), np.uint8)
-            edges = np.zeros(len(data) + 1, np.int64)
+            whole = (t.as_py() or "").encode()
             starts, counts = _piece_arrays(r)
+            if not len(starts):
+                out.append({"kept": whole, "n_removed": 0, "n_spans": 0})
+                continue
+            data = np.frombuffer(whole, np.uint8)
+            edges = np.zeros(len(data) + 1, np.int64)
             np.add.at(edges, starts, 1)
             np.add.at(edges, starts + counts - 1 + width, -1)
             gone = np.cumsum(edges)[:-1] > 0
@@ -153,7 +177,8 @@ def _shared_runs(runs: DataFrame) -> DataFrame:
         seeds = part.groupBy("seed").agg(F.min("place").alias("low"), F.max("place").alias("high"))
         # Written first, so that its shuffle files are gone when the runs are shuffled.
         shared = written(seeds.where("low < high").select("seed"), "shared-seeds")
-        met.append(written(part.join(shared, "seed"), "shared-runs"))
+        # Hashing the few shared seeds saves sorting all runs.
+        met.append(written(part.join(shared.hint("shuffle_hash"), "seed"), "shared-runs"))
         discard(shared)
     discard(runs)
     return reduce(DataFrame.union, met)

@@ -77,3 +77,14 @@ def test_memory_of_a_scan_is_bounded():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 100 << 20
+
+
+def test_open_ranges_of_many_texts_are_scanned_at_once():
+    texts = pa.array(["left out", *(f"{i:04}" + "abcdefghij" * 10 for i in range(2000))])[1:]
+    runs = pa.array([[{"start": 9, "n": 2}, {"start": 2, "n": 3}, {"start": 5, "n": 1}]] * 2000)
+    slices = list(span_dedup.open_ranges(texts, runs, 50))
+    assert len(slices) == 1
+    data, offsets, rows, starts = slices[0]
+    assert rows.tolist() == [i for i in range(2000) for _ in range(2)] and starts.tolist() == [2, 9] * 2000
+    found = [data[a:b].tobytes().decode() for a, b in zip(offsets, offsets[1:])]
+    assert found == [t[a:b] for t in texts.to_pylist() for a, b in [(2, 55), (9, 60)]]

@@ -35,6 +35,9 @@ TREES = 12
 DEPTH = 6
 # Counters among which n-grams are spread to tell rare ones from common ones.
 COUNTERS = 1 << 20
+# Counters that are shuffled as one value, and where each of them stops.
+COUNTERS_AT_ONCE = 1 << 12
+MOST_COUNTED = (1 << 32) - 1
 # Turns in which texts are compared with single members of other classes before all pairs are.
 HEAD_TURNS = 2
 # Most texts and bytes of text in a block of a large class, about.
@@ -176,16 +179,26 @@ def _gram_counts(texts: DataFrame, words: int) -> np.ndarray:
             for _, data, offsets in text_slices(batch.column(0)):
                 hashes, _ = _distinct_shingles(*shingles(data, offsets, words))
                 total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["counter", "n"])
-
-    counted = texts.select("text").mapInArrow(count, "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+        blocks = np.minimum(total, MOST_COUNTED).astype("<u4").reshape(-1, COUNTERS_AT_ONCE)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([blocks[i].tobytes() for i in used], pa.binary())], names=["block", "counts"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = np.zeros(COUNTERS_AT_ONCE, np.int64)
+        for counts in parts["counts"]:
+            total += np.frombuffer(counts.as_py(), "<u4")
+        summed = np.minimum(total, MOST_COUNTED).astype("<u4").tobytes()
+        return pa.table({"block": parts["block"][:1], "counts": pa.array([summed], pa.binary())})
+
+    columns = "block int, counts binary"
     # Written first, so that its shuffle files are gone when the texts are scanned again.
-    kept = written(counted, "gram-counts")
+    kept = written(texts.select("text").mapInArrow(count, columns).groupBy("block").applyInArrow(add, columns), "gram-counts")
     table = kept.toArrow()
     discard(kept)
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[table["counter"].to_numpy()] = table["n"].to_numpy()
+    counts = np.zeros((COUNTERS // COUNTERS_AT_ONCE, COUNTERS_AT_ONCE), np.uint32)
+    for block, found in zip(table["block"].to_pylist(), table["counts"].to_pylist()):
+        counts[block] = np.frombuffer(found, "<u4")
+    counts = counts.ravel()
     # Every task gets a copy, so it is as narrow as the counts allow.
     return counts.astype(np.min_scalar_type(counts.max()))
 

@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+
 from ridgeway.llm import near_copies, storage
 from ridgeway.llm.near_copies import near_copy_classes, without_near_copies
 
@@ -96,3 +98,23 @@ def test_tables_are_deleted_once_read(spark):
     assert kept.count() == 40
     left = {path.split("/")[-1].rsplit("-", 1)[0] for path in storage._own_folders - before}
     assert left == {"stars"}
+
+
+def test_counters_are_summed_in_blocks(spark, monkeypatch):
+    rows = []
+
+    def kept(df, label):
+        rows.append(df.count())
+        return storage.written(df, label)
+
+    monkeypatch.setattr(near_copies, "written", kept)
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randint(0, 9)}" for _ in range(3000)) for _ in range(20)]
+    counts = near_copies._gram_counts(spark.createDataFrame([(t,) for t in texts], "text string").repartition(4), 5)
+    assert rows[0] <= near_copies.COUNTERS // near_copies.COUNTERS_AT_ONCE
+    expected = np.zeros(near_copies.COUNTERS, int)
+    for text in texts:
+        data = np.frombuffer(text.encode(), np.uint8)
+        found = np.unique(near_copies.shingles(data, np.array([0, len(data)]), 5)[0])
+        np.add.at(expected, (found % np.uint64(near_copies.COUNTERS)).astype(int), 1)
+    assert counts.tolist() == expected.tolist()
